@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from headwise.backends import BackendFactory
+from headwise.runtime import ship_code
 
 CALL_COLUMNS = T.StructType(
     [
@@ -205,6 +206,7 @@ def complete_chat(
     Rows with null messages are not called (status null). Filter incomplete rows
     out before this step: Spark does not push a later filter below it.
     """
+    ship_code()
     clash = [f.name for f in CALL_COLUMNS.fields if f.name in df.columns]
     if clash:
         df = df.drop(*clash)

@@ -3,77 +3,95 @@
 ``label_articles`` is the flagship. Its plan is:
 
     scan -> require columns -> add label columns -> keep complete rows
-         -> render messages + request hash -> stage requests by chunk
-         -> per chunk: round-robin to P tasks -> model call (Arrow, one client
-            per task) -> parse replies (JVM) -> attach labels -> append to store
-
-Everything except the model call is a built-in expression fused into the scan's
-codegen stage. The model call is the only Python step and sees each row once.
+         -> request hash -> stage requests by chunk (one write, one scan)
+         -> per chunk: round-robin to P tasks -> render messages -> model call
+            (Arrow, one client per task) -> parse replies (JVM) -> attach labels
+         -> append the chunk to the store (one commit per chunk)
+
+Everything except the model call is a built-in expression fused into whole-stage
+codegen. The model call is the only Python step and sees each row once; every
+result is read back from the store, never recomputed, so no call is paid twice.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headwise.backends import BackendFactory
-from headwise.functions.messages import user_message
-from headwise.functions.text import hex_md5
-from headwise.operators.chat import CallPolicy, complete_chat, paced_completion
+from headwise.functions.messages import chat_messages, request_md5, user_message
+from headwise.operators.chat import CallPolicy, complete_chat
 from headwise.operators.labels import attach_labels
 from headwise.operators.missing import filter_complete
-from headwise.operators.prompts import build_messages
 from headwise.operators.schema import ensure_label_columns, require_columns
-from headwise.sources.store import (
-    commit_in_chunks,
-    new_run_id,
-    new_work_dir,
-    read_store,
-)
+from headwise.sources.store import commit_in_chunks, new_run_id, new_work_dir, read_store
 from headwise.task import LabelTask
 
-REQUEST_COLUMNS = ("system", "user", "messages")
+CALL_LOG_COLUMNS = ("reply", "error", "n_choices", "requested_at", "latency_ms", "attempts")
+STORE_TAIL = ("status", "request_md5", "model")
+
+
+def text_inputs(task: LabelTask) -> list[str]:
+    """Columns that must be present for a row to be sent: the template's inputs."""
+    return list(task.placeholders()) or ["title", "content"]
 
 
 def prepare_requests(df: DataFrame, task: LabelTask) -> DataFrame:
-    """Validated, complete rows with their messages and request hash."""
+    """Validated, complete rows with the hash of the message each would send."""
     require_columns(df, task.required_columns)
     df = ensure_label_columns(df, task.label_columns)
-    text_inputs = [c for c in task.placeholders() if c in ("title", "content")] or ["title", "content"]
-    return build_messages(filter_complete(df, text_inputs), task)
+    return filter_complete(df, text_inputs(task)).withColumn("request_md5", request_md5(task))
 
 
 def call_and_label(
     requests: DataFrame,
     task: LabelTask,
     backend_factory: BackendFactory,
+    policy: CallPolicy | None = None,
     partitions: int | None = None,
-    rate_per_second: float | None = None,
-    error_pause: float = 0.0,
-    max_attempts: int = 1,
     keep_call_log: bool = False,
 ) -> DataFrame:
-    """Call the model for each request row and attach the final labels in place."""
-    if rate_per_second or partitions:
-        p = partitions or requests.sparkSession.sparkContext.defaultParallelism
-        called = paced_completion(
-            requests, backend_factory, task.model, rate_per_second, error_pause, p,
-            max_attempts=max_attempts,
-        )
-    else:
-        called = complete_chat(
-            requests, backend_factory, task.model,
-            policy=CallPolicy(error_pause=error_pause, max_attempts=max_attempts),
-        )
+    """Call the model for each request row and overwrite its label columns.
+
+    Rows are spread round-robin over ``partitions`` tasks (default: the cluster's
+    parallelism), so the calls run in parallel whatever the input layout, and a
+    hot source or one large input file cannot pin the calls on one task. The
+    messages are rendered after that shuffle, so the shuffle carries the article
+    once, not three times.
+    """
+    p = partitions or requests.sparkSession.sparkContext.defaultParallelism
+    policy = policy or CallPolicy()
+    policy = CallPolicy(
+        rate_per_second=policy.rate_per_second,
+        slots=p,
+        error_pause=policy.error_pause,
+        max_attempts=policy.max_attempts,
+        start_time=policy.start_time,
+    )
+    spread = requests.repartition(p).withColumn(
+        "_messages", chat_messages(F.lit(task.system_prompt), user_message(task))
+    )
+    called = complete_chat(spread, backend_factory, task.model, "_messages", policy)
     labelled = attach_labels(called, task, processed="status", reply_col="reply")
-    drop = list(REQUEST_COLUMNS)
-    if not keep_call_log:
-        drop += ["reply", "error", "n_choices", "requested_at", "latency_ms", "attempts"]
+    drop = ["_messages"] + ([] if keep_call_log else list(CALL_LOG_COLUMNS))
     return labelled.drop(*drop)
 
 
+def run_policy(
+    rate_per_second: float | None = None, error_pause: float = 0.0, max_attempts: int = 1
+) -> CallPolicy:
+    """One call policy per run: all chunks share its start time and slot grid."""
+    return CallPolicy(
+        rate_per_second=rate_per_second,
+        error_pause=error_pause,
+        max_attempts=max_attempts,
+        start_time=time.time() if rate_per_second else None,
+    )
+
+
 def label_articles(
     df: DataFrame,
     backend_factory: BackendFactory,
@@ -93,8 +111,9 @@ def label_articles(
     """Label every complete row once and return the rows this run committed.
 
     The store receives all input columns, with the label columns overwritten,
-    then ``status``, ``request_md5``, ``model`` and the commit bookkeeping. With
-    ``resume=True`` rows already committed for the same request hash are skipped.
+    then ``status``, ``request_md5``, ``model`` and the commit bookkeeping
+    (``run_id``, ``chunk``, ``committed_at``). With ``resume=True`` rows already
+    committed for the same request hash are not sent again.
     """
     spark = df.sparkSession
     store_path = store_path or new_work_dir(spark, "labels")
@@ -104,16 +123,14 @@ def label_articles(
         done = read_store(spark, store_path)
         if done is not None:
             requests = requests.join(
-                done.select(key, "request_md5").distinct(), [key, "request_md5"], "left_anti"
+                done.select(key, "request_md5"), [key, "request_md5"], "left_anti"
             )
+    policy = run_policy(rate_per_second, error_pause, max_attempts)
 
     def process(chunk: DataFrame) -> DataFrame:
-        out = call_and_label(
-            chunk, task, backend_factory, partitions, rate_per_second, error_pause,
-            max_attempts, keep_call_log,
-        )
-        ordered = [c for c in out.columns if c not in ("status", "request_md5", "model")]
-        return out.select(*ordered, "status", "request_md5", "model")
+        out = call_and_label(chunk, task, backend_factory, policy, partitions, keep_call_log)
+        ordered = [c for c in out.columns if c not in STORE_TAIL]
+        return out.select(*ordered, *STORE_TAIL)
 
     commit_in_chunks(spark, requests, process, store_path, key=key, chunks=chunks,
                      run_id=run_id, fail_after=fail_after)
@@ -121,23 +138,21 @@ def label_articles(
 
 
 def latest_valid_commits(
-    committed: DataFrame, current: DataFrame, key: str = "row_id",
+    committed: DataFrame,
+    current: DataFrame,
+    key: str = "row_id",
     label_columns: Sequence[str] = ("coarse", "fine", "reason", "multi"),
 ) -> DataFrame:
     """Latest committed row per key whose request hash matches the current request.
 
     ``current`` holds (key, request_md5). Latest means greatest committed_at,
-    then run_id, then chunk. The reduction is a partial (map-side) aggregation,
-    so a key committed many times never gathers its rows in one place.
+    then run_id, then chunk. ``max_by`` is a partial (map-side) aggregation, so
+    a key committed many times never gathers its rows in one place.
     """
     valid = committed.join(current.select(key, "request_md5"), [key, "request_md5"], "left_semi")
     order = F.struct("committed_at", "run_id", "chunk")
     payload = F.struct("status", *label_columns, "run_id", "committed_at")
-    return (
-        valid.groupBy(key)
-        .agg(F.max_by(payload, order).alias("c"))
-        .select(key, "c.*")
-    )
+    return valid.groupBy(key).agg(F.max_by(payload, order).alias("c")).select(key, "c.*")
 
 
 def resume_labelling(
@@ -149,6 +164,7 @@ def resume_labelling(
     chunks: int = 8,
     key: str = "row_id",
     fail_after: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Finish a labelling run after a stop, paying only for work not yet committed.
 
@@ -156,7 +172,7 @@ def resume_labelling(
     example a read-only log of earlier runs). A committed row counts for an
     article when its request hash matches the article's current message; any
     status counts as done. Returns one row per complete article with
-    ``origin`` 'committed' or 'new'.
+    ``origin`` 'committed' (already paid for) or 'new' (called by this run).
     """
     spark = articles.sparkSession
     labels = list(task.label_columns)
@@ -176,26 +192,22 @@ def resume_labelling(
             out = out.unionByName(p)
         return out
 
-    current = prepare_requests(articles, task).select(key, "request_md5")
+    requests = prepare_requests(articles, task)
     before = committed_rows()
+    todo = requests
     if before is not None:
-        todo = articles.join(
-            before.join(current, [key, "request_md5"], "left_semi").select(key).distinct(),
-            key, "left_anti",
-        )
-    else:
-        todo = articles
+        todo = requests.join(before.select(key, "request_md5"), [key, "request_md5"], "left_anti")
     run_id = new_run_id()
-    requests = prepare_requests(todo, task).withColumn("model", F.lit(task.model))
+    todo = todo.withColumn("model", F.lit(task.model))
 
     def process(chunk: DataFrame) -> DataFrame:
-        out = call_and_label(chunk, task, backend_factory)
+        out = call_and_label(chunk, task, backend_factory, partitions=partitions)
         return out.select(*[c for c in commit_cols if c not in ("run_id", "chunk", "committed_at")])
 
-    commit_in_chunks(spark, requests, process, store_path, key=key, chunks=chunks,
+    commit_in_chunks(spark, todo, process, store_path, key=key, chunks=chunks,
                      run_id=run_id, fail_after=fail_after)
     after = committed_rows()
-    latest = latest_valid_commits(after, current, key, labels)
+    latest = latest_valid_commits(after, requests.select(key, "request_md5"), key, labels)
     return latest.select(
         key,
         F.when(F.col("run_id") == run_id, F.lit("new")).otherwise(F.lit("committed")).alias("origin"),
@@ -211,40 +223,31 @@ def label_distinct_messages(
     store_path: str | None = None,
     chunks: int = 8,
     key: str = "row_id",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Label rows calling the model once per distinct request, sharing the answer.
 
     Requests are reduced to one representative per hash (smallest key) before
     the call; the stored answers are then joined back to every row with that
-    hash. Both steps shuffle on the hash, which spreads evenly even when one
-    message is repeated across a third of the rows, because the reduction is a
-    partial aggregation and the join side holds one row per hash.
+    hash. The reduction is a partial aggregation and the stored side holds one
+    row per hash, so a message repeated across a third of the rows costs one
+    call and no oversized task: its rows are joined where they already sit.
     """
     spark = df.sparkSession
     store_path = store_path or new_work_dir(spark, "distinct-labels")
     requests = prepare_requests(df, task)
     reps = requests.groupBy("request_md5").agg(F.min(key).alias(key))
     unique = requests.join(reps, ["request_md5", key], "left_semi").withColumn("model", F.lit(task.model))
-
     labels = list(task.label_columns)
 
     def process(chunk: DataFrame) -> DataFrame:
-        out = call_and_label(chunk, task, backend_factory)
+        out = call_and_label(chunk, task, backend_factory, partitions=partitions)
         return out.select("request_md5", "status", *labels)
 
     run_id = commit_in_chunks(spark, unique, process, store_path, key="request_md5", chunks=chunks)
-    answers = spark.read.parquet(store_path).where(F.col("run_id") == run_id).drop(
-        "run_id", "chunk", "committed_at"
+    answers = (
+        spark.read.parquet(store_path)
+        .where(F.col("run_id") == run_id)
+        .select("request_md5", "status", *labels)
     )
-    base = requests.drop(*labels, *REQUEST_COLUMNS)
-    return base.join(answers, "request_md5", "inner")
-
-
-def message_md5_column(task: LabelTask):
-    return hex_md5(user_message(task))
-
-
-def first_by_order(df: DataFrame, partition: Sequence[str], order: Sequence) -> DataFrame:
-    """Keep the first row per partition key under ``order`` (a window, one shuffle)."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return requests.drop(*labels).join(answers, "request_md5", "inner")

@@ -69,6 +69,11 @@ def read_store(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write a new table at ``path``; refuses to overwrite an existing one."""
+    df.write.mode("errorifexists").format(fmt).save(path)
+
+
 def chunk_of(key: str | Sequence[str], chunks: int):
     keys = [key] if isinstance(key, str) else list(key)
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(chunks)).cast("int")
