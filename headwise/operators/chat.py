@@ -54,7 +54,9 @@ class CallPolicy:
     ``rate_per_second`` is the budget for the whole job (None: unpaced).
     ``slots`` is the number of parallel tasks sharing it. ``error_pause`` is the
     least time between a raising call and the next call of the same task.
-    ``max_attempts`` counts the first call; only raising calls are retried.
+    ``max_attempts`` counts the first call; only raising calls are retried, each
+    at least ``retry_delay`` seconds (default: ``error_pause``) after the
+    attempt before it. The task keeps calling other rows while a retry waits.
     """
 
     rate_per_second: float | None = None
@@ -62,6 +64,11 @@ class CallPolicy:
     error_pause: float = 0.0
     max_attempts: int = 1
     start_time: float | None = None
+    retry_delay: float | None = None
+
+    @property
+    def retry_wait(self) -> float:
+        return self.error_pause if self.retry_delay is None else self.retry_delay
 
 
 class _Pacer:
@@ -174,7 +181,7 @@ def _partition_caller(
                 if status == "call_error":
                     pacer.after_error()
                     if attempts[i] < policy.max_attempts:
-                        heapq.heappush(retry_heap, (clock() + policy.error_pause, i))
+                        heapq.heappush(retry_heap, (end + policy.retry_wait, i))
             extra = [
                 pa.array(replies, pa.string()),
                 pa.array(statuses, pa.string()),

@@ -224,7 +224,7 @@ def label_with_retries_job(spark: SparkSession, folder: str) -> DataFrame:
     """Raising calls are tried again, up to three attempts, at least 5 s apart."""
     task = clickbait_task(spark, folder)
     out = labelled_run(
-        spark, folder, task=task, error_pause=task.error_pause_seconds, max_attempts=3,
+        spark, folder, task=task, max_attempts=3, retry_delay=task.error_pause_seconds,
         keep_call_log=True,
     )
     return out.select("row_id", "attempts", *LABELS, "status")

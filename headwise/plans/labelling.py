@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,13 +65,7 @@ def call_and_label(
     """
     p = partitions or requests.sparkSession.sparkContext.defaultParallelism
     policy = policy or CallPolicy()
-    policy = CallPolicy(
-        rate_per_second=policy.rate_per_second,
-        slots=p,
-        error_pause=policy.error_pause,
-        max_attempts=policy.max_attempts,
-        start_time=policy.start_time,
-    )
+    policy = replace(policy, slots=p)
     spread = requests.repartition(p).withColumn(
         "_messages", chat_messages(F.lit(task.system_prompt), user_message(task))
     )
@@ -81,13 +76,17 @@ def call_and_label(
 
 
 def run_policy(
-    rate_per_second: float | None = None, error_pause: float = 0.0, max_attempts: int = 1
+    rate_per_second: float | None = None,
+    error_pause: float = 0.0,
+    max_attempts: int = 1,
+    retry_delay: float | None = None,
 ) -> CallPolicy:
     """One call policy per run: all chunks share its start time and slot grid."""
     return CallPolicy(
         rate_per_second=rate_per_second,
         error_pause=error_pause,
         max_attempts=max_attempts,
+        retry_delay=retry_delay,
         start_time=time.time() if rate_per_second else None,
     )
 
@@ -104,17 +103,20 @@ def label_articles(
     rate_per_second: float | None = None,
     error_pause: float = 0.0,
     max_attempts: int = 1,
-    key: str = "row_id",
+    key: str | Sequence[str] = "row_id",
     fail_after: int | None = None,
     keep_call_log: bool = False,
+    retry_delay: float | None = None,
 ) -> DataFrame:
     """Label every complete row once and return the rows this run committed.
 
     The store receives all input columns, with the label columns overwritten,
     then ``status``, ``request_md5``, ``model`` and the commit bookkeeping
     (``run_id``, ``chunk``, ``committed_at``). With ``resume=True`` rows already
-    committed for the same request hash are not sent again.
+    committed for the same request hash are not sent again. ``key`` names the
+    column (or columns) that identify a row.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     spark = df.sparkSession
     store_path = store_path or new_work_dir(spark, "labels")
     run_id = run_id or new_run_id()
@@ -123,16 +125,16 @@ def label_articles(
         done = read_store(spark, store_path)
         if done is not None:
             requests = requests.join(
-                done.select(key, "request_md5"), [key, "request_md5"], "left_anti"
-            )
-    policy = run_policy(rate_per_second, error_pause, max_attempts)
+                done.select(*keys, "request_md5"), [*keys, "request_md5"], "left_anti"
+            ).select(*requests.columns)
+    policy = run_policy(rate_per_second, error_pause, max_attempts, retry_delay)
 
     def process(chunk: DataFrame) -> DataFrame:
         out = call_and_label(chunk, task, backend_factory, policy, partitions, keep_call_log)
         ordered = [c for c in out.columns if c not in STORE_TAIL]
         return out.select(*ordered, *STORE_TAIL)
 
-    commit_in_chunks(spark, requests, process, store_path, key=key, chunks=chunks,
+    commit_in_chunks(spark, requests, process, store_path, key=keys, chunks=chunks,
                      run_id=run_id, fail_after=fail_after)
     return spark.read.parquet(store_path).where(F.col("run_id") == run_id)
 

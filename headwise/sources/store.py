@@ -69,9 +69,9 @@ def read_store(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a new table at ``path``; refuses to overwrite an existing one."""
-    df.write.mode("errorifexists").format(fmt).save(path)
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
+    """Write a table at ``path``; by default refuses to overwrite an existing one."""
+    df.write.mode(mode).format(fmt).save(path)
 
 
 def chunk_of(key: str | Sequence[str], chunks: int):

@@ -11,3 +11,19 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def stream_path(spark: SparkSession, folder: str, name: str) -> str:
+    """A path that a streaming file source accepts for the table.
+
+    Streaming file sources read folders (new files in them are new data) or
+    globs. A table stored as a folder of parts is streamed as it is; a table
+    stored as a single file is named through a glob that matches only it.
+    """
+    path = table_path(folder, name)
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jpath).isDirectory():
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
