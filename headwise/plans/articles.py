@@ -193,7 +193,7 @@ def complete_chat_job(spark: SparkSession, folder: str) -> DataFrame:
         )
         return complete_chat(msgs, digest_stub_factory, task.model).select("row_id", "reply", "status")
 
-    run_id = commit_in_chunks(spark, requests, process, store, chunks=4)
+    run_id = commit_in_chunks(spark, requests, process, store)
     return spark.read.parquet(store).where(F.col("run_id") == run_id).select("row_id", "reply", "status")
 
 

@@ -96,7 +96,7 @@ def label_articles(
     backend_factory: BackendFactory,
     task: LabelTask,
     store_path: str | None = None,
-    chunks: int = 8,
+    chunks: int | None = None,
     run_id: str | None = None,
     resume: bool = False,
     partitions: int | None = None,
@@ -163,7 +163,7 @@ def resume_labelling(
     task: LabelTask,
     store_path: str,
     prior: DataFrame | None = None,
-    chunks: int = 8,
+    chunks: int | None = None,
     key: str = "row_id",
     fail_after: int | None = None,
     partitions: int | None = None,
@@ -223,7 +223,7 @@ def label_distinct_messages(
     backend_factory: BackendFactory,
     task: LabelTask,
     store_path: str | None = None,
-    chunks: int = 8,
+    chunks: int | None = None,
     key: str = "row_id",
     partitions: int | None = None,
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from headwise.operators.schema import check_same_columns
 from headwise.plans.articles import articles, labelled_run
 from headwise.plans.common import LABELS
 from headwise.sources.csv_output import read_csv_dataset, write_csv_dataset
-from headwise.sources.store import chunk_of, new_work_dir, read_store
+from headwise.sources.store import chunk_of, new_work_dir, plan_chunks, read_store
 
 
 def write_snapshot(df: DataFrame, path: str, part: str | None = None) -> bool:
@@ -34,16 +34,18 @@ def append_results(
     batch: DataFrame,
     path: str,
     key: str | Sequence[str] = "row_id",
-    chunks: int = 4,
+    chunks: int | None = None,
     fmt: str = "parquet",
     fail_after: int | None = None,
+    rows_per_chunk: int = 1_000_000,
 ) -> None:
     """Append labelled rows to the store at ``path``, one commit per chunk.
 
     The batch's column names and order must equal the store's; a batch that
     differs is refused before anything is written. Rows are split into chunks
     by a hash of ``key``; each chunk is its own write, so a crash keeps every
-    chunk committed before it. ``fail_after`` stops after that many chunks, to
+    chunk committed before it. ``chunks=None`` sizes chunks near
+    ``rows_per_chunk`` rows. ``fail_after`` stops after that many chunks, to
     exercise recovery.
     """
     spark = batch.sparkSession
@@ -51,6 +53,8 @@ def append_results(
     if existing is not None:
         check_same_columns(existing.columns, batch.columns)
     keys = [key] if isinstance(key, str) else list(key)
+    if chunks is None:
+        chunks = plan_chunks(batch.count(), rows_per_chunk, 64)
     tagged = batch.withColumn("_chunk", chunk_of(keys, chunks))
     for k in range(chunks):
         if fail_after is not None and k >= fail_after:

@@ -22,6 +22,7 @@ unless the caller configured one.
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 from collections.abc import Callable, Sequence
@@ -87,40 +88,70 @@ def append_checked(spark: SparkSession, batch: DataFrame, path: str, fmt: str =
     batch.write.mode("append").format(fmt).save(path)
 
 
+def plan_chunks(rows: int, rows_per_chunk: int, max_chunks: int) -> int:
+    """Number of commit chunks for ``rows`` requests: enough to keep each near
+    ``rows_per_chunk``, at least one, at most ``max_chunks``."""
+    return max(1, min(max_chunks, math.ceil(rows / max(rows_per_chunk, 1))))
+
+
+STAGE_BUCKETS = 1024
+
+
 def commit_in_chunks(
     spark: SparkSession,
     requests: DataFrame,
     process: Callable[[DataFrame], DataFrame],
     store_path: str,
     key: str | Sequence[str] = "row_id",
-    chunks: int = 16,
+    chunks: int | None = None,
     run_id: str | None = None,
     stage_path: str | None = None,
     fail_after: int | None = None,
+    rows_per_chunk: int = 50_000,
 ) -> str:
     """Run ``process`` (for example, the model call) chunk by chunk, committing each.
 
-    ``requests`` must be cheap to recompute or already stored; it is written to a
-    staging table once. ``process`` receives one chunk and returns the rows to
-    store; ``run_id``, ``chunk`` and ``committed_at`` are added to them.
-    ``fail_after`` stops the run after that many chunks, to exercise recovery.
-    Returns the run id.
+    ``requests`` is written once to a staging table with a ``bucket`` column,
+    a hash of ``key`` into ``STAGE_BUCKETS`` values, each file sorted by it. The
+    input is scanned once and every later step reads a fixed set of rows. With
+    ``chunks=None`` the number of chunks follows the staged row count (read
+    from Parquet metadata): about ``rows_per_chunk`` rows each, so a crash
+    loses at most that much paid work while a small run is a single job.
+    Chunk ``k`` is a contiguous range of buckets; the range filter is pushed
+    into the Parquet scan, whose row-group statistics skip the other buckets.
+
+    ``process`` receives one chunk and returns the rows to store; ``run_id``,
+    ``chunk`` and ``committed_at`` are added to them. The store's columns are
+    checked once, before any call is made. ``fail_after`` stops the run after
+    that many chunks, to exercise recovery. Returns the run id.
     """
     run_id = run_id or new_run_id()
     stage_path = stage_path or new_work_dir(spark, "requests")
     (
-        requests.withColumn("chunk", chunk_of(key, chunks))
-        .write.mode("overwrite")
-        .partitionBy("chunk")
+        requests.withColumn("bucket", chunk_of(key, STAGE_BUCKETS))
+        .sortWithinPartitions("bucket")
+        .write.mode("errorifexists")
         .parquet(stage_path)
     )
     staged = spark.read.parquet(stage_path)
+    if chunks is None:
+        chunks = plan_chunks(staged.count(), rows_per_chunk, STAGE_BUCKETS)
+    chunks = max(1, min(chunks, STAGE_BUCKETS))
+
+    def committed(part: DataFrame, k: int) -> DataFrame:
+        return process(part).withColumns(
+            {"run_id": F.lit(run_id), "chunk": F.lit(k), "committed_at": F.current_timestamp()}
+        )
+
+    existing = read_store(spark, store_path)
+    if existing is not None:
+        check_same_columns(existing.columns, committed(staged.drop("bucket").limit(0), 0).columns)
     for k in range(chunks):
         if fail_after is not None and k >= fail_after:
             raise RuntimeError(f"stopped after {fail_after} committed chunks")
-        part = staged.where(F.col("chunk") == k).drop("chunk")
-        out = process(part).withColumns(
-            {"run_id": F.lit(run_id), "chunk": F.lit(k), "committed_at": F.current_timestamp()}
-        )
-        append_checked(spark, out, store_path)
+        lo, hi = k * STAGE_BUCKETS // chunks, (k + 1) * STAGE_BUCKETS // chunks
+        part = staged
+        if chunks > 1:
+            part = staged.where((F.col("bucket") >= lo) & (F.col("bucket") < hi))
+        committed(part.drop("bucket"), k).write.mode("append").parquet(store_path)
     return run_id
