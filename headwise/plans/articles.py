@@ -10,10 +10,12 @@ digest stub; pass a real backend factory to the operator-level functions.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwise.backends import BackendFactory, digest_stub_factory
+from headwise.backends import BackendFactory, OpenAICompatibleFactory, digest_stub_factory
 from headwise.functions.messages import render_template, request_md5
 from headwise.functions.text import is_missing, is_present
 from headwise.operators.missing import filter_complete, missing_reason, normalize_missing, null_token_profile
@@ -293,3 +295,53 @@ def run_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
 def run_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """How many articles a run skipped, labelled, or failed on, by kind."""
     return run_outcomes_job(spark, folder).groupBy("status").agg(F.count(F.lit(1)).alias("articles"))
+
+
+# --- against a hosted model -----------------------------------------------------------
+
+
+LIVE_ENDPOINT_CONF = "spark.headwise.chat.baseUrl"
+LIVE_KEY_ENV_CONF = "spark.headwise.chat.apiKeyEnv"
+
+
+def label_articles_live(
+    df: DataFrame,
+    base_url: str,
+    system_prompt: str,
+    task: LabelTask | None = None,
+    api_key_env: str = "CHAT_API_KEY",
+    **options,
+) -> DataFrame:
+    """The flagship against a hosted chat model with a caller's system prompt.
+
+    The model is reached over HTTP by an OpenAI-style chat-completions
+    endpoint at ``base_url``. Each executor reads the key from its own
+    environment variable ``api_key_env``; the key never travels with the task.
+    ``options`` are those of ``label_articles`` (budget, error pause, retries,
+    chunks, store path, resume).
+    """
+    task = replace(task or clickbait_task(df.sparkSession), system_prompt=system_prompt)
+    return label_articles(df, OpenAICompatibleFactory(base_url, api_key_env), task, **options)
+
+
+def label_articles_live_job(spark: SparkSession, folder: str, system_prompt: str = "\n\n") -> DataFrame:
+    """Label the folder's articles with the hosted model named in the session's settings.
+
+    The endpoint comes from ``spark.headwise.chat.baseUrl`` and the name of the
+    key's environment variable from ``spark.headwise.chat.apiKeyEnv``. The run
+    follows the task's request budget and error pause.
+    """
+    base_url = spark.conf.get(LIVE_ENDPOINT_CONF, None)
+    if not base_url:
+        raise ValueError(f"set {LIVE_ENDPOINT_CONF} to the chat model's base URL")
+    task = clickbait_task(spark, folder)
+    out = label_articles_live(
+        articles(spark, folder),
+        base_url,
+        system_prompt,
+        task=task,
+        api_key_env=spark.conf.get(LIVE_KEY_ENV_CONF, "CHAT_API_KEY"),
+        rate_per_second=task.rate_per_second,
+        error_pause=task.error_pause_seconds,
+    )
+    return out.select(*OUTPUT)

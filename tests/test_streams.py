@@ -7,7 +7,7 @@ import os
 from pyspark import cloudpickle
 
 import tests.test_labelling as labelling
-from headwise.plans.streams import stream_label_articles
+from headwise.streaming.labelling import stream_label_articles
 from headwise.task import NEWS_CLICKBAIT_ARTICLES
 from tests.helpers import missing, stub_outcome
 from tests.test_labelling import CountingFactory
