@@ -68,7 +68,8 @@ def repeated_links_job(spark: SparkSession, folder: str) -> DataFrame:
 
     A hot link is aggregated map-side (count, min) and its distinct contents
     are counted by Spark's two-level distinct aggregation, so a link on a third
-    of all rows never lands whole in one task.
+    of all rows never lands whole in one task. Contents are compared by their
+    SHA-256 digest, so the shuffle carries 32 bytes per row, not the text.
     """
     return (
         articles(spark, folder)
@@ -76,7 +77,7 @@ def repeated_links_job(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("link")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("content").alias("distinct_contents"),
+            F.count_distinct(F.sha2("content", 256)).alias("distinct_contents"),
             F.min("row_id").alias("first_row_id"),
         )
         .where(F.col("rows") >= 2)

@@ -1,8 +1,12 @@
 """Jobs over the call log: one row per model call attempt, as the labeller logs it.
 
-The log is at-least-once: a call may be logged twice, identical in every column.
-Each job removes those copies by ``call_id`` first. Reply text is parsed with
-built-in array expressions (``headwise.functions.replies``), never in Python.
+The log is at least once: a call may be logged twice, identical in every
+column. No job removes those copies from the raw rows, which would shuffle
+every reply text by call id. Each job instead parses or projects first, on
+the map side, and removes copies over the narrow result: distinct
+(call_id, key, value) pairs, distinct (call_id, labels), or distinct call ids
+counted per group. Reply text is parsed with built-in array expressions
+(``headwise.functions.replies``), never in Python.
 """
 
 from __future__ import annotations
@@ -17,11 +21,9 @@ from headwise.task import CLICKBAIT_FIELDS
 
 
 def calls(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct calls of the log with their outcome ``status``."""
-    return (
-        load_table(spark, folder, "replies")
-        .dropDuplicates(["call_id"])
-        .withColumn("status", call_status("error", "n_choices", "content"))
+    """Rows of the call log, copies included, with their outcome ``status``."""
+    return load_table(spark, folder, "replies").withColumn(
+        "status", call_status("error", "n_choices", "content")
     )
 
 
@@ -31,6 +33,7 @@ def parse_replies_job(spark: SparkSession, folder: str) -> DataFrame:
         calls(spark, folder)
         .where(F.col("content").isNotNull())
         .select("call_id", F.inline(last_entries(reply_entries("content"))))
+        .distinct()
     )
 
 
@@ -41,14 +44,17 @@ def extract_labels_job(spark: SparkSession, folder: str) -> DataFrame:
         calls(spark, folder)
         .where(F.col("content").isNotNull())
         .select("call_id", *[v.alias(k) for k, v in reply_labels("content", task).items()])
+        .distinct()
     )
 
 
 def apply_fallbacks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Status and final labels for every call; failed calls get the fixed fallbacks."""
     task = clickbait_task(spark)
-    return calls(spark, folder).select(
-        "call_id", "status", *[v.alias(k) for k, v in final_labels("status", "content", task).items()]
+    return (
+        calls(spark, folder)
+        .select("call_id", "status", *[v.alias(k) for k, v in final_labels("status", "content", task).items()])
+        .distinct()
     )
 
 
@@ -56,13 +62,15 @@ def final_attempt_outcome_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per called article: attempts made and the outcome of the last one.
 
     ``max_by`` over (attempt, call_id) is a partial aggregation: an article
-    called many times is reduced map-side before the shuffle.
+    called many times is reduced map-side before the shuffle. A logged copy
+    of the winning row is identical to it, so it cannot change the pick.
     """
     last = F.max_by(F.struct("call_id", "model", "status"), F.struct("attempt", "call_id"))
     return (
         calls(spark, folder)
+        .select("row_id", "call_id", "attempt", "model", "status")
         .groupBy("row_id")
-        .agg(F.count(F.lit(1)).alias("attempts"), last.alias("last"))
+        .agg(F.count_distinct("call_id").alias("attempts"), last.alias("last"))
         .select("row_id", "attempts", F.col("last.call_id").alias("last_call_id"),
                 "last.model", "last.status")
     )
@@ -85,7 +93,11 @@ def relabel_from_replies_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def call_outcome_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Calls per model and outcome, with each outcome's share of the model's calls."""
-    counts = calls(spark, folder).groupBy("model", "status").agg(F.count(F.lit(1)).alias("calls"))
+    counts = (
+        calls(spark, folder)
+        .groupBy("model", "status")
+        .agg(F.count_distinct("call_id").alias("calls"))
+    )
     return with_share(counts, "calls", "share", over=["model"])
 
 
@@ -98,7 +110,7 @@ def unknown_reply_keys_job(spark: SparkSession, folder: str) -> DataFrame:
         .select("call_id", F.explode(keys).alias("key"))
         .where(~F.col("key").isin(*CLICKBAIT_FIELDS))
         .groupBy("key")
-        .agg(F.count(F.lit(1)).alias("calls"))
+        .agg(F.count_distinct("call_id").alias("calls"))
     )
 
 
@@ -113,12 +125,14 @@ def missing_field_rate_job(spark: SparkSession, folder: str) -> DataFrame:
     entries = reply_entries("content")
     from headwise.functions.replies import entry_value
 
+    flags = []
     aggs = [F.count(F.lit(1)).alias("ok_calls")]
     for i, key in enumerate(task.fields):
         value = entry_value(entries, key)
-        aggs.append(F.count(F.when(value.isNull(), 1)).alias(f"absent_{i}"))
-        aggs.append(F.count(F.when(value == "", 1)).alias(f"empty_{i}"))
-    totals = ok.agg(*aggs)
+        flags += [value.isNull().alias(f"a{i}"), (value == "").alias(f"e{i}")]
+        aggs.append(F.count(F.when(F.col(f"a{i}"), 1)).alias(f"absent_{i}"))
+        aggs.append(F.count(F.when(F.col(f"e{i}"), 1)).alias(f"empty_{i}"))
+    totals = ok.select("call_id", *flags).distinct().agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(key).alias("field"), F.col(f"absent_{i}").alias("absent"),
                  F.col(f"empty_{i}").alias("empty"))
@@ -141,11 +155,10 @@ def calls_per_minute_job(spark: SparkSession, folder: str) -> DataFrame:
     """Calls started in each minute (by request time, not log time), and how many failed."""
     return (
         calls(spark, folder)
-        .groupBy(_minute("requested_at").alias("minute"))
-        .agg(
-            F.count(F.lit(1)).alias("calls"),
-            F.count(F.when(F.col("error").isNotNull(), 1)).alias("failed"),
-        )
+        .select("call_id", _minute("requested_at").alias("minute"), F.col("error").isNotNull().alias("f"))
+        .distinct()
+        .groupBy("minute")
+        .agg(F.count(F.lit(1)).alias("calls"), F.count(F.when(F.col("f"), 1)).alias("failed"))
     )
 
 
@@ -156,7 +169,7 @@ def rate_limit_breaches_job(spark: SparkSession, folder: str) -> DataFrame:
     counts = (
         calls(spark, folder)
         .groupBy("model", _minute("requested_at").alias("minute"))
-        .agg(F.count(F.lit(1)).alias("calls"))
+        .agg(F.count_distinct("call_id").alias("calls"))
     )
     if not task.rate_per_second:
         return counts.where(F.lit(False)).withColumn("excess", F.lit(0).cast("bigint"))
@@ -175,7 +188,9 @@ def latency_percentiles_job(spark: SparkSession, folder: str, accuracy: int = 10
     return (
         calls(spark, folder)
         .where(F.col("latency_ms").isNotNull())
-        .groupBy("model", F.col("error").isNotNull().alias("failed"))
+        .select("call_id", "model", F.col("error").isNotNull().alias("failed"), "latency_ms")
+        .distinct()
+        .groupBy("model", "failed")
         .agg(F.count(F.lit(1)).alias("calls"), q.alias("q"))
         .select("model", "failed", "calls",
                 F.col("q")[0].cast("int").alias("p50_ms"), F.col("q")[1].cast("int").alias("p95_ms"))

@@ -1,9 +1,13 @@
 """Jobs over the committed-results store: one row per article per run that committed it.
 
 The store is append-only and written at least once, so a chunk may be
-committed twice; those copies are equal in (row_id, run_id) and are removed
-first. "Latest" always means greatest ``committed_at``, then ``run_id``, then
-``chunk``, picked with ``max_by`` so the reduction is partial and map-side.
+committed twice; those copies are identical in every column. Every job here
+is insensitive to such copies (a "latest" pick takes one of two identical
+rows, counts are of distinct ids, a change between two identical rows is no
+change), so no job shuffles the whole store just to remove them; only
+``duplicate_commits``, which measures them, looks at every row. "Latest"
+always means greatest ``committed_at``, then ``run_id``, then ``chunk``,
+picked with ``max_by`` so the reduction is partial and map-side.
 """
 
 from __future__ import annotations
@@ -24,8 +28,8 @@ COMMIT_COLUMNS = ("row_id", "run_id", "chunk", "committed_at", "model", "request
 
 
 def commits(spark: SparkSession, folder: str) -> DataFrame:
-    """Committed rows with repeated commits of the same (row_id, run_id) removed."""
-    return load_table(spark, folder, "label_log").dropDuplicates(["row_id", "run_id"])
+    """Committed rows of the store; exact copies of a commit may be among them."""
+    return load_table(spark, folder, "label_log")
 
 
 def latest_commits(committed: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def run_history_job(spark: SparkSession, folder: str) -> DataFrame:
         commits(spark, folder)
         .groupBy("run_id", "status")
         .agg(
-            F.count(F.lit(1)).alias("articles"),
+            F.count_distinct("row_id").alias("articles"),
             F.min("committed_at").alias("first_commit"),
             F.max("committed_at").alias("last_commit"),
         )
