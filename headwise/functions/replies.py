@@ -60,14 +60,22 @@ def label_value(entries: Column, key: str, default: str) -> Column:
     return F.coalesce(entry_value(entries, key), F.lit(default))
 
 
-def reply_labels(reply: str | Column, task: LabelTask) -> dict[str, Column]:
-    """One column per task field, parsed from the reply, keyed by output column name."""
-    entries = reply_entries(reply)
+def entry_labels(entries: Column, task: LabelTask) -> dict[str, Column]:
+    """One column per task field, read from parsed entries, keyed by output column name."""
     return {
         task.column_for(k): label_value(entries, k, task.default_value) for k in task.fields
     }
 
 
+def reply_labels(reply: str | Column, task: LabelTask) -> dict[str, Column]:
+    """One column per task field, parsed from the reply, keyed by output column name.
+
+    The reply is parsed once per field here; DataFrame steps that produce
+    several fields use ``with_parsed_entries`` to parse it once per row.
+    """
+    return entry_labels(reply_entries(reply), task)
+
+
 def call_status(error: str | Column, n_choices: str | Column, content: str | Column) -> Column:
     """Outcome of one recorded call.
 
@@ -83,10 +91,16 @@ def call_status(error: str | Column, n_choices: str | Column, content: str | Col
     )
 
 
-def final_labels(status: str | Column, reply: str | Column, task: LabelTask) -> dict[str, Column]:
-    """Labels for every outcome: parsed for ``ok``, fixed fallbacks for failures."""
+def final_labels(
+    status: str | Column, reply: str | Column, task: LabelTask, entries: Column | None = None
+) -> dict[str, Column]:
+    """Labels for every outcome: parsed for ``ok``, fixed fallbacks for failures.
+
+    ``entries`` is the reply already parsed (see ``with_parsed_entries``);
+    without it the reply is parsed inside each label expression.
+    """
     status = col_of(status)
-    parsed = reply_labels(reply, task)
+    parsed = entry_labels(entries if entries is not None else reply_entries(reply), task)
     out: dict[str, Column] = {}
     for key in task.fields:
         name = task.column_for(key)
@@ -100,3 +114,17 @@ def final_labels(status: str | Column, reply: str | Column, task: LabelTask) ->
             )
         out[name] = F.when(status == "ok", parsed[name]).otherwise(fallback)
     return out
+
+
+ENTRIES_COL = "_reply_entries"
+
+
+def with_parsed_entries(df, reply: str | Column):
+    """The DataFrame with the reply's entries parsed once per row, repeats kept.
+
+    Label columns derived from ``F.col(ENTRIES_COL)`` share the one parse (each
+    takes the last entry of its key); Spark keeps a non-cheap expression that
+    several columns reference in its own projection rather than copying it
+    into each of them.
+    """
+    return df.withColumn(ENTRIES_COL, reply_entries(reply))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headwise.functions.replies import (
+    ENTRIES_COL,
     call_status,
+    entry_labels,
     final_labels,
     last_entries,
     reply_entries,
-    reply_labels,
+    with_parsed_entries,
 )
 from headwise.task import LabelTask
 
@@ -27,7 +29,8 @@ def explode_entries(df: DataFrame, keys: list[str], entries_col: str = "entries"
 
 def extract_labels(df: DataFrame, task: LabelTask, reply_col: str = "reply") -> DataFrame:
     """Add one column per task field read from the reply; absent keys take the default."""
-    return df.withColumns(reply_labels(reply_col, task))
+    parsed = with_parsed_entries(df, reply_col)
+    return parsed.withColumns(entry_labels(F.col(ENTRIES_COL), task)).drop(ENTRIES_COL)
 
 
 def with_call_status(df: DataFrame, error="error", n_choices="n_choices", content="content",
@@ -39,7 +42,9 @@ def with_call_status(df: DataFrame, error="error", n_choices="n_choices", conten
 def apply_fallbacks(df: DataFrame, task: LabelTask, status_col: str = "status",
                     reply_col: str = "reply") -> DataFrame:
     """Final labels for every call: parsed when ok, fixed fallback text when failed."""
-    return df.withColumns(final_labels(status_col, reply_col, task))
+    parsed = with_parsed_entries(df, reply_col)
+    labels = final_labels(status_col, reply_col, task, entries=F.col(ENTRIES_COL))
+    return parsed.withColumns(labels).drop(ENTRIES_COL)
 
 
 def attach_labels(df: DataFrame, task: LabelTask, processed: str = "status",
@@ -48,9 +53,10 @@ def attach_labels(df: DataFrame, task: LabelTask, processed: str = "status",
 
     Rows without a status keep their own label values. Column order is kept.
     """
-    new = final_labels(processed, reply_col, task)
+    parsed = with_parsed_entries(df, reply_col)
+    new = final_labels(processed, reply_col, task, entries=F.col(ENTRIES_COL))
     cond = F.col(processed).isNotNull()
-    return df.withColumns(
+    return parsed.withColumns(
         {c: F.when(cond, v).otherwise(F.col(c) if c in df.columns else F.lit(None).cast("string"))
          for c, v in new.items()}
-    )
+    ).drop(ENTRIES_COL)

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwise.functions.replies import call_status, final_labels, last_entries, reply_entries, reply_labels
+from headwise.functions.replies import call_status, last_entries, reply_entries
+from headwise.operators.labels import apply_fallbacks, extract_labels
 from headwise.plans.common import LABELS, clickbait_task, with_share
 from headwise.sources.tables import load_table
 from headwise.task import CLICKBAIT_FIELDS
@@ -41,9 +42,8 @@ def extract_labels_job(spark: SparkSession, folder: str) -> DataFrame:
     """The four label fields of every reply text, 未知 for an absent key."""
     task = clickbait_task(spark)
     return (
-        calls(spark, folder)
-        .where(F.col("content").isNotNull())
-        .select("call_id", *[v.alias(k) for k, v in reply_labels("content", task).items()])
+        extract_labels(calls(spark, folder).where(F.col("content").isNotNull()), task, "content")
+        .select("call_id", *task.label_columns)
         .distinct()
     )
 
@@ -52,8 +52,8 @@ def apply_fallbacks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Status and final labels for every call; failed calls get the fixed fallbacks."""
     task = clickbait_task(spark)
     return (
-        calls(spark, folder)
-        .select("call_id", "status", *[v.alias(k) for k, v in final_labels("status", "content", task).items()])
+        apply_fallbacks(calls(spark, folder), task, "status", "content")
+        .select("call_id", "status", *task.label_columns)
         .distinct()
     )
 
@@ -86,8 +86,8 @@ def relabel_from_replies_job(spark: SparkSession, folder: str) -> DataFrame:
     last = F.max_by(F.struct("status", "content"), F.struct("attempt", "call_id"))
     latest = calls(spark, folder).groupBy("row_id").agg(last.alias("r")).select("row_id", "r.*")
     known = load_table(spark, folder, "articles").select("row_id")
-    return latest.join(known, "row_id", "left_semi").select(
-        "row_id", *[v.alias(k) for k, v in final_labels("status", "content", task).items()], "status"
+    return apply_fallbacks(latest.join(known, "row_id", "left_semi"), task, "status", "content").select(
+        "row_id", *task.label_columns, "status"
     )
 
 
