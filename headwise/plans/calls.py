@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from headwise.functions.replies import call_status, last_entries, reply_entries
 from headwise.operators.labels import apply_fallbacks, extract_labels
-from headwise.plans.common import LABELS, clickbait_task, with_share
+from headwise.plans.common import clickbait_task, with_share
 from headwise.sources.tables import load_table
 from headwise.task import CLICKBAIT_FIELDS
 
