@@ -12,13 +12,21 @@ from headwise.functions.text import NULL_TOKENS, is_missing, is_present, null_if
 NULL_VALUE_TOKEN = "NULL_VALUE"
 
 
-def normalize_missing(df: DataFrame, columns: Sequence[str] = ("title", "link", "content")) -> DataFrame:
+def normalize_missing(
+    df: DataFrame,
+    columns: Sequence[str] = ("title", "link", "content"),
+    tokens: Sequence[str] = NULL_TOKENS,
+) -> DataFrame:
     """Turn null tokens and empty text into null in the given text columns.
 
     CSV readers map only one token to null; this applies the whole list, exactly
     and case-sensitively, so ``' NA'`` or ``'na'`` stay as they are.
     """
-    return df.withColumns({c: null_if_missing(c) for c in columns})
+    if tuple(tokens) == NULL_TOKENS:
+        return df.withColumns({c: null_if_missing(c) for c in columns})
+    return df.withColumns(
+        {c: F.when(~(F.col(c).isNull() | (F.col(c) == "") | F.col(c).isin(*tokens)), F.col(c)) for c in columns}
+    )
 
 
 def complete_condition(required: Sequence[str] = ("title", "content")):

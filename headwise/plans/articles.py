@@ -281,21 +281,34 @@ def overwritten_labels_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- run reports ----------------------------------------------------------------------
 
 
-def run_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-article outcome of a run: the call status, or 'skipped' and what was missing."""
-    df = articles(spark, folder)
-    skipped = df.where(is_missing("title") | is_missing("content")).select(
-        "row_id", F.lit("skipped").alias("status"), missing_reason().alias("missing")
+def run_outcomes(articles_df: DataFrame, labelled: DataFrame, key: str = "row_id") -> DataFrame:
+    """Per input row: 'skipped' with the missing text column, or the run's call status.
+
+    The skipped rows come from the input and the called rows from the stored
+    run, so the two sides are unioned, not joined.
+    """
+    skipped = articles_df.where(is_missing("title") | is_missing("content")).select(
+        key, F.lit("skipped").alias("status"), missing_reason().alias("missing")
     )
-    labelled = labelled_run(spark, folder).select(
-        "row_id", "status", F.lit(None).cast("string").alias("missing")
+    called = labelled.select(key, "status", F.lit(None).cast("string").alias("missing"))
+    return skipped.unionByName(called)
+
+
+def run_report(articles_df: DataFrame, labelled: DataFrame, key: str = "row_id") -> DataFrame:
+    """How many rows a run skipped, labelled, or failed on, by kind (a partial count)."""
+    return run_outcomes(articles_df, labelled, key).groupBy("status").agg(
+        F.count(F.lit(1)).alias("articles")
     )
-    return skipped.unionByName(labelled)
+
+
+def run_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-article outcome of a run: the call status, or 'skipped' and what was missing."""
+    return run_outcomes(articles(spark, folder), labelled_run(spark, folder))
 
 
 def run_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """How many articles a run skipped, labelled, or failed on, by kind."""
-    return run_outcomes_job(spark, folder).groupBy("status").agg(F.count(F.lit(1)).alias("articles"))
+    return run_report(articles(spark, folder), labelled_run(spark, folder))
 
 
 # --- against a hosted model -----------------------------------------------------------
