@@ -11,7 +11,7 @@ import os
 
 import duckdb
 
-PLAN_MODULES = ("articles", "calls", "commits", "files", "outputs", "streams")
+PLAN_MODULES = ("articles", "calls", "commits", "files", "monitoring", "outputs", "streams")
 
 
 def job(name: str):
