@@ -50,3 +50,22 @@ def with_share(df: DataFrame, count_col: str, out_col: str, over: Sequence[str]
 def latest_first(order: Sequence[str]) -> Column:
     """Ordering struct for "latest" picks: compare fields left to right."""
     return F.struct(*[F.col(c) for c in order])
+
+
+def join_checked(
+    big: DataFrame,
+    small: DataFrame,
+    on,
+    how: str = "inner",
+    max_broadcast_rows: int = 2_000_000,
+) -> DataFrame:
+    """Join, broadcasting ``small`` only when a count proves it small enough.
+
+    ``small`` should be cheap to count (a stored table or a narrow projection of
+    one). At or under ``max_broadcast_rows`` rows it is broadcast, so a key
+    that holds a third of ``big`` is joined where its rows already sit. Above
+    it, the join shuffles both sides and adaptive execution splits skewed keys.
+    """
+    if small.count() <= max_broadcast_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

@@ -29,6 +29,7 @@ from headwise.operators.labels import attach_labels
 from headwise.operators.missing import filter_complete
 from headwise.operators.schema import ensure_label_columns, require_columns
 from headwise.sources.store import commit_in_chunks, new_run_id, new_work_dir, read_store
+from headwise.plans.common import join_checked
 from headwise.task import LabelTask
 
 CALL_LOG_COLUMNS = ("reply", "error", "n_choices", "requested_at", "latency_ms", "attempts")
@@ -232,8 +233,10 @@ def label_distinct_messages(
     Requests are reduced to one representative per hash (smallest key) before
     the call; the stored answers are then joined back to every row with that
     hash. The reduction is a partial aggregation and the stored side holds one
-    row per hash, so a message repeated across a third of the rows costs one
-    call and no oversized task: its rows are joined where they already sit.
+    row per hash. It is broadcast when its counted size allows, so a message
+    repeated across a third of the rows costs one call and no oversized task:
+    its rows are joined where they already sit. Past that size the join
+    shuffles and adaptive execution splits the hot key.
     """
     spark = df.sparkSession
     store_path = store_path or new_work_dir(spark, "distinct-labels")
@@ -252,4 +255,4 @@ def label_distinct_messages(
         .where(F.col("run_id") == run_id)
         .select("request_md5", "status", *labels)
     )
-    return requests.drop(*labels).join(answers, "request_md5", "inner")
+    return join_checked(requests.drop(*labels), answers, "request_md5")
