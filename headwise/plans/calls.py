@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from headwise.functions.replies import call_status, last_entries, reply_entries
 from headwise.operators.labels import apply_fallbacks, extract_labels
 from headwise.plans.common import clickbait_task, with_share
-from headwise.sources.tables import load_table
+from headwise.sources.tables import load_table, spread
 from headwise.task import CLICKBAIT_FIELDS
 
 
@@ -28,11 +28,15 @@ def calls(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def calls_to_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Call-log rows with reply text, spread over the task slots for parsing."""
+    return spread(calls(spark, folder).where(F.col("content").isNotNull()))
+
+
 def parse_replies_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``key：value`` pair of every reply, the last line winning per key."""
     return (
-        calls(spark, folder)
-        .where(F.col("content").isNotNull())
+        calls_to_parse(spark, folder)
         .select("call_id", F.inline(last_entries(reply_entries("content"))))
         .distinct()
     )
@@ -42,7 +46,7 @@ def extract_labels_job(spark: SparkSession, folder: str) -> DataFrame:
     """The four label fields of every reply text, 未知 for an absent key."""
     task = clickbait_task(spark)
     return (
-        extract_labels(calls(spark, folder).where(F.col("content").isNotNull()), task, "content")
+        extract_labels(calls_to_parse(spark, folder), task, "content")
         .select("call_id", *task.label_columns)
         .distinct()
     )
@@ -52,7 +56,7 @@ def apply_fallbacks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Status and final labels for every call; failed calls get the fixed fallbacks."""
     task = clickbait_task(spark)
     return (
-        apply_fallbacks(calls(spark, folder), task, "status", "content")
+        apply_fallbacks(spread(calls(spark, folder)), task, "status", "content")
         .select("call_id", "status", *task.label_columns)
         .distinct()
     )
@@ -105,8 +109,7 @@ def unknown_reply_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     """Reply keys outside the four label fields, with how many calls used each."""
     keys = F.array_distinct(F.transform(reply_entries("content"), lambda e: e["key"]))
     return (
-        calls(spark, folder)
-        .where(F.col("content").isNotNull())
+        calls_to_parse(spark, folder)
         .select("call_id", F.explode(keys).alias("key"))
         .where(~F.col("key").isin(*CLICKBAIT_FIELDS))
         .groupBy("key")
@@ -121,7 +124,7 @@ def missing_field_rate_job(spark: SparkSession, folder: str) -> DataFrame:
     then unpivoted from that single row.
     """
     task = clickbait_task(spark)
-    ok = calls(spark, folder).where(F.col("status") == "ok")
+    ok = calls_to_parse(spark, folder).where(F.col("status") == "ok")
     entries = reply_entries("content")
     from headwise.functions.replies import entry_value
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from headwise.functions.messages import user_message
 from headwise.functions.replies import reply_entries
 from headwise.functions.text import is_present, strip_unicode
-from headwise.plans.calls import calls
+from headwise.plans.calls import calls, calls_to_parse
 from headwise.plans.common import clickbait_task
 from headwise.sources.tables import load_table
 from headwise.task import CLICKBAIT_FIELDS, KEY_SEPARATOR
@@ -63,8 +63,7 @@ def reply_shapes(content: Column, fields=CLICKBAIT_FIELDS) -> Column:
 def reply_shape_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per model and reply shape, how many calls with reply text had that shape."""
     return (
-        calls(spark, folder)
-        .where(F.col("content").isNotNull())
+        calls_to_parse(spark, folder)
         .select("call_id", "model", F.explode(reply_shapes(F.col("content"))).alias("shape"))
         .groupBy("model", "shape")
         .agg(F.count_distinct("call_id").alias("calls"))

@@ -27,3 +27,18 @@ def stream_path(spark: SparkSession, folder: str, name: str) -> str:
     if fs.getFileStatus(jpath).isDirectory():
         return path
     return path[:-1] + "[" + path[-1] + "]"
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin rows over the cluster's task slots before CPU-heavy per-row work.
+
+    A table kept in a few small files is scanned by a few tasks, so parsing
+    every row of it would use a few cores. When the scan has fewer partitions
+    than ``partitions`` (default: the cluster's parallelism) the rows are
+    spread evenly; a large table, scanned by many tasks already, is returned
+    unchanged and costs no shuffle.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
