@@ -24,6 +24,7 @@ from __future__ import annotations
 import heapq
 import math
 import time
+import warnings
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -214,6 +215,12 @@ def complete_chat(
     out before this step: Spark does not push a later filter below it.
     """
     ship_code()
+    if df.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
+        warnings.warn(
+            "spark.speculation is on: a speculative copy of a call task calls the model again "
+            "for its rows; only one copy's results are committed, but both are paid for",
+            stacklevel=2,
+        )
     clash = [f.name for f in CALL_COLUMNS.fields if f.name in df.columns]
     if clash:
         df = df.drop(*clash)

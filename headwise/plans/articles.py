@@ -41,7 +41,7 @@ def labelled_run(
     **options,
 ) -> DataFrame:
     """One labelling run over the folder's article table; the committed rows."""
-    task = task or clickbait_task(spark)
+    task = task or clickbait_task(spark, folder)
     return label_articles(articles(spark, folder), backend_factory, task, **options)
 
 
@@ -136,7 +136,7 @@ def task_messages_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     """User messages that two or more complete articles would send: repeated paid calls."""
-    task = clickbait_task(spark)
+    task = clickbait_task(spark, folder)
     return (
         filter_complete(articles(spark, folder))
         .select("row_id", request_md5(task).alias("message_md5"))
@@ -185,7 +185,7 @@ def complete_chat_job(spark: SparkSession, folder: str) -> DataFrame:
     from headwise.functions.messages import chat_messages, user_message
     from headwise.operators.chat import complete_chat
 
-    task = clickbait_task(spark)
+    task = clickbait_task(spark, folder)
     requests = prepare_requests(articles(spark, folder), task).select("row_id", "title", "content")
     store = new_work_dir(spark, "replies")
 
@@ -235,7 +235,7 @@ def label_with_retries_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_distinct_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship paying one call per distinct user message, shared by repeats."""
-    task = clickbait_task(spark)
+    task = clickbait_task(spark, folder)
     return label_distinct_messages(articles(spark, folder), digest_stub_factory, task).select(*OUTPUT)
 
 
@@ -260,7 +260,7 @@ def overwritten_labels_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     df = articles(spark, folder)
     kept = df.withColumns({f"prior_{c}": F.col(c) for c in LABELS})
-    task = clickbait_task(spark)
+    task = clickbait_task(spark, folder)
     run = label_articles(kept, digest_stub_factory, task)
     fields = {col: key for key, col in CLICKBAIT_COLUMNS.items()}
     pairs = F.array(*[

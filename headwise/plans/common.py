@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headwise.sources.tables import load_table
+from headwise.sources.store import path_exists
+from headwise.sources.tables import load_table, table_path
 from headwise.task import CLICKBAIT_COLUMNS, LabelTask, NEWS_CLICKBAIT_ARTICLES, tasks_from_table
 
 LABELS = ("coarse", "fine", "reason", "multi")
@@ -15,12 +16,13 @@ FAILED_STATUSES = ("call_error", "empty_response", "parse_error")
 
 
 def clickbait_task(spark, folder: str | None = None) -> LabelTask:
-    """The news clickbait task, from the folder's ``label_tasks`` table when present."""
-    if folder is not None:
-        try:
-            tasks = tasks_from_table(load_table(spark, folder, "label_tasks"))
-        except Exception:  # no task table in this folder: use the built-in preset
-            tasks = {}
+    """The news clickbait task, from the folder's ``label_tasks`` table when it has one.
+
+    Without a folder, or when the folder has no task table or no such task,
+    the built-in preset is used.
+    """
+    if folder is not None and path_exists(spark, table_path(folder, "label_tasks")):
+        tasks = tasks_from_table(load_table(spark, folder, "label_tasks"))
         if NEWS_CLICKBAIT_ARTICLES.name in tasks:
             return tasks[NEWS_CLICKBAIT_ARTICLES.name].with_columns(CLICKBAIT_COLUMNS)
     return NEWS_CLICKBAIT_ARTICLES
