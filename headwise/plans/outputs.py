@@ -117,7 +117,7 @@ def reference_output_file_job(spark: SparkSession, folder: str) -> DataFrame:
     data set back gives the ``copy`` column from those folders.
     """
     df, labelled = labelled_rows(spark, folder)
-    path = new_work_dir(spark, "reference-layout")
+    path = new_work_dir(spark, "single-output-layout")
     write_snapshot(df, path, part="copy=snapshot")
     write_csv_dataset(labelled.select(*df.columns), path, part="copy=labelled")
     return read_csv_dataset(spark, path).select("row_id", "copy", *LABELS)
