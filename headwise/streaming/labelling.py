@@ -172,7 +172,7 @@ def stream_results(spark: SparkSession, work: str) -> DataFrame:
     return store.drop("file_id").join(owner, "content_key").withColumnRenamed("owner_id", "file_id")
 
 
-def landed_files_stream(spark: SparkSession, landing: str, files_per_trigger: int = 8) -> DataFrame:
+def landed_files_stream(spark: SparkSession, landing: str, files_per_trigger: int = 32) -> DataFrame:
     """Files of a landing folder as a stream of (file_id, body), oldest first."""
     return (
         spark.readStream.format("text")
