@@ -15,6 +15,7 @@ result is read back from the store, never recomputed, so no call is paid twice.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Sequence
 from dataclasses import replace
@@ -58,14 +59,14 @@ def call_and_label(
 ) -> DataFrame:
     """Call the model for each request row and overwrite its label columns.
 
-    Rows are spread round-robin over ``partitions`` tasks (default: the cluster's
-    parallelism), so the calls run in parallel whatever the input layout, and a
-    hot source or one large input file cannot pin the calls on one task. The
+    Rows are spread round-robin over ``partitions`` tasks (default: see
+    ``call_tasks``), so the calls run in parallel whatever the input layout, and
+    a hot source or one large input file cannot pin the calls on one task. The
     messages are rendered after that shuffle, so the shuffle carries the article
     once, not three times.
     """
-    p = partitions or requests.sparkSession.sparkContext.defaultParallelism
     policy = policy or CallPolicy()
+    p = partitions or call_tasks(requests.sparkSession, policy.rate_per_second)
     policy = replace(policy, slots=p)
     spread = requests.repartition(p).withColumn(
         "_messages", chat_messages(F.lit(task.system_prompt), user_message(task))
@@ -76,6 +77,20 @@ def call_and_label(
     return labelled.drop(*drop)
 
 
+def call_tasks(spark, rate_per_second: float | None, latency_allowance: float = 30.0) -> int:
+    """How many parallel call tasks a run uses.
+
+    Unpaced runs use the cluster's parallelism. A paced run needs only enough
+    tasks to keep its budget busy while calls take up to ``latency_allowance``
+    seconds each: ``rate * allowance``. More tasks would each sit on an
+    executor slot, sleeping between their rare turns.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    if not rate_per_second:
+        return slots
+    return max(1, min(slots, math.ceil(rate_per_second * latency_allowance)))
+
+
 def run_policy(
     rate_per_second: float | None = None,
     error_pause: float = 0.0,
