@@ -40,3 +40,56 @@ def test_stream_restart_makes_no_new_calls(spark, data_dir, scratch):
     run()
     assert len(factory.calls()) == calls
     assert spark.read.parquet(store).count() == len(want)
+
+
+def test_stream_resumes_when_more_rows_land(spark, data_dir, scratch):
+    df = spark.read.parquet(os.path.join(data_dir, "odd", "articles.parquet"))
+    landing = os.path.join(scratch, "landing")
+    first, second = df.where("row_id % 2 = 0"), df.where("row_id % 2 = 1")
+    factory = CountingFactory(os.path.join(scratch, "calls.log"))
+    store, checkpoint = os.path.join(scratch, "store"), os.path.join(scratch, "checkpoint")
+
+    def run():
+        stream = spark.readStream.schema(df.schema).parquet(landing)
+        stream_label_articles(stream, factory, NEWS_CLICKBAIT_ARTICLES, store, checkpoint)
+
+    first.write.mode("append").parquet(landing)
+    run()
+    second.write.mode("append").parquet(landing)
+    run()
+    want = {
+        r.row_id: stub_outcome(r.title, r.content)
+        for r in df.collect() if not missing(r.title) and not missing(r.content)
+    }
+    out = spark.read.parquet(store)
+    assert out.count() == len(want)
+    assert {r.row_id: (r.coarse, r.fine, r.reason, r.multi, r.status) for r in out.collect()} == want
+    assert len(factory.calls()) == len(want)
+
+
+def test_call_outcome_stream_keeps_counts_across_restarts(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from headwise.functions.replies import call_status
+    from headwise.streaming.labelling import latest_epoch, stream_call_outcomes
+
+    replies = spark.read.parquet(os.path.join(data_dir, "odd", "replies.parquet"))
+    landing = os.path.join(scratch, "landing")
+    out, checkpoint = os.path.join(scratch, "counts"), os.path.join(scratch, "checkpoint")
+    cut = replies.agg(F.percentile_approx("logged_at", 0.5)).first()[0]
+
+    def run():
+        stream = spark.readStream.schema(replies.schema).parquet(landing)
+        stream_call_outcomes(stream, out, checkpoint)
+
+    replies.where(F.col("logged_at") <= cut).write.mode("append").parquet(landing)
+    run()
+    replies.where(F.col("logged_at") > cut).write.mode("append").parquet(landing)
+    run()
+    want = {
+        (r.model, r.status): r.calls
+        for r in replies.withColumn("status", call_status("error", "n_choices", "content"))
+        .groupBy("model", "status").agg(F.count_distinct("call_id").alias("calls")).collect()
+    }
+    got = {(r.model, r.status): r.calls for r in latest_epoch(spark, out).collect()}
+    assert got == want
