@@ -59,16 +59,28 @@ def call_and_label(
 ) -> DataFrame:
     """Call the model for each request row and overwrite its label columns.
 
-    Rows are spread round-robin over ``partitions`` tasks (default: see
-    ``call_tasks``), so the calls run in parallel whatever the input layout, and
-    a hot source or one large input file cannot pin the calls on one task. The
-    messages are rendered after that shuffle, so the shuffle carries the article
-    once, not three times.
+    The calls run in ``partitions`` tasks (default: see ``call_tasks``). The
+    staged chunks arrive in evenly sized splits (the staging is range-partitioned
+    on a hash of the key), so a hot source or one large input file cannot pin
+    the calls on one task, and at scale no further shuffle is needed. A chunk
+    with fewer splits than tasks is spread round-robin first. A paced run gets
+    exactly one task per slot of its budget's grid, coalescing splits when it
+    has more. Messages are rendered after any shuffle, so it carries the
+    article once, not three times.
     """
     policy = policy or CallPolicy()
     p = partitions or call_tasks(requests.sparkSession, policy.rate_per_second)
-    policy = replace(policy, slots=p)
-    spread = requests.repartition(p).withColumn(
+    have = requests.rdd.getNumPartitions()
+    if policy.rate_per_second:
+        # Each paced task owns one slot index of the budget's grid: exactly p tasks.
+        tasks, slots = (requests.coalesce(p) if have > p else requests.repartition(p)), p
+    elif have >= p:
+        # Staged chunks come in evenly sized splits; at scale they need no shuffle.
+        tasks, slots = requests, have
+    else:
+        tasks, slots = requests.repartition(p), p
+    policy = replace(policy, slots=slots)
+    spread = tasks.withColumn(
         "_messages", chat_messages(F.lit(task.system_prompt), user_message(task))
     )
     called = complete_chat(spread, backend_factory, task.model, "_messages", policy)

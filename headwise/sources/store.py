@@ -95,6 +95,18 @@ def plan_chunks(rows: int, rows_per_chunk: int, max_chunks: int) -> int:
 
 
 STAGE_BUCKETS = 1024
+STAGE_FILE_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan (from file sizes; an upper bound after filters)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) if isinstance(size, int) else int(size.toString())
+
+
+def stage_files(df: DataFrame, bytes_per_file: int = STAGE_FILE_BYTES) -> int:
+    """Number of staging files: about ``bytes_per_file`` each, at most one per bucket."""
+    return max(1, min(STAGE_BUCKETS, math.ceil(estimated_bytes(df) / bytes_per_file)))
 
 
 def commit_in_chunks(
@@ -111,14 +123,19 @@ def commit_in_chunks(
 ) -> str:
     """Run ``process`` (for example, the model call) chunk by chunk, committing each.
 
-    ``requests`` is written once to a staging table with a ``bucket`` column,
-    a hash of ``key`` into ``STAGE_BUCKETS`` values, each file sorted by it. The
-    input is scanned once and every later step reads a fixed set of rows. With
-    ``chunks=None`` the number of chunks follows the staged row count (read
-    from Parquet metadata): about ``rows_per_chunk`` rows each, so a crash
-    loses at most that much paid work while a small run is a single job.
-    Chunk ``k`` is a contiguous range of buckets; the range filter is pushed
-    into the Parquet scan, whose row-group statistics skip the other buckets.
+    Staging: ``requests`` gets a ``bucket`` column, a hash of ``key`` into
+    ``STAGE_BUCKETS`` values, and is written once, range-partitioned by bucket
+    into evenly sized files (about 256 MB each, from Catalyst's size estimate)
+    under ``part=`` folders that each hold a contiguous bucket range. The
+    input is scanned once, row ids and messages are fixed before any call, and
+    every file holds a narrow bucket range; keys are hashed, so no file is hot.
+
+    Chunks: with ``chunks=None`` their number follows the staged row count
+    (read from Parquet metadata): about ``rows_per_chunk`` rows each, so a crash
+    loses at most that much paid work while a small run is a single job. Chunk
+    ``k`` is a contiguous bucket range; its ``part`` range prunes whole folders
+    when the files are listed, so a chunk job schedules only the files it
+    needs, and the bucket filter skips row groups within them.
 
     ``process`` receives one chunk and returns the rows to store; ``run_id``,
     ``chunk`` and ``committed_at`` are added to them. The store's columns are
@@ -127,13 +144,22 @@ def commit_in_chunks(
     """
     run_id = run_id or new_run_id()
     stage_path = stage_path or new_work_dir(spark, "requests")
-    (
-        requests.withColumn("bucket", chunk_of(key, STAGE_BUCKETS))
-        .sortWithinPartitions("bucket")
-        .write.mode("errorifexists")
-        .parquet(stage_path)
-    )
-    staged = spark.read.parquet(stage_path)
+    files = stage_files(requests)
+    bucketed = requests.withColumn("bucket", chunk_of(key, STAGE_BUCKETS))
+    if files > 1:
+        bucketed = (
+            bucketed.repartitionByRange(files, "bucket")
+            .sortWithinPartitions("bucket")
+            .withColumn("part", (F.col("bucket") * F.lit(files) / F.lit(STAGE_BUCKETS)).cast("int"))
+        )
+        bucketed.write.mode("errorifexists").partitionBy("part").parquet(stage_path)
+    else:
+        # A small input stays in its scan partitions: no shuffle and no part folders.
+        bucketed = bucketed.sortWithinPartitions("bucket")
+        bucketed.write.mode("errorifexists").parquet(stage_path)
+    # Read with the known schema: an empty request set may write no files at all.
+    staged = spark.read.schema(bucketed.schema).parquet(stage_path)
+    bookkeeping = ["bucket", "part"] if files > 1 else ["bucket"]
     if chunks is None:
         chunks = plan_chunks(staged.count(), rows_per_chunk, STAGE_BUCKETS)
     chunks = max(1, min(chunks, STAGE_BUCKETS))
@@ -145,7 +171,9 @@ def commit_in_chunks(
 
     existing = read_store(spark, store_path)
     if existing is not None:
-        check_same_columns(existing.columns, committed(staged.drop("bucket").limit(0), 0).columns)
+        check_same_columns(
+            existing.columns, committed(staged.drop(*bookkeeping).limit(0), 0).columns
+        )
     for k in range(chunks):
         if fail_after is not None and k >= fail_after:
             raise RuntimeError(f"stopped after {fail_after} committed chunks")
@@ -153,5 +181,8 @@ def commit_in_chunks(
         part = staged
         if chunks > 1:
             part = staged.where((F.col("bucket") >= lo) & (F.col("bucket") < hi))
-        committed(part.drop("bucket"), k).write.mode("append").parquet(store_path)
+            if files > 1:
+                first_part, last_part = lo * files // STAGE_BUCKETS, (hi - 1) * files // STAGE_BUCKETS
+                part = part.where(F.col("part").between(first_part, last_part))
+        committed(part.drop(*bookkeeping), k).write.mode("append").parquet(store_path)
     return run_id
