@@ -120,6 +120,7 @@ def commit_in_chunks(
     stage_path: str | None = None,
     fail_after: int | None = None,
     rows_per_chunk: int = 50_000,
+    stage_file_bytes: int = STAGE_FILE_BYTES,
 ) -> str:
     """Run ``process`` (for example, the model call) chunk by chunk, committing each.
 
@@ -144,7 +145,7 @@ def commit_in_chunks(
     """
     run_id = run_id or new_run_id()
     stage_path = stage_path or new_work_dir(spark, "requests")
-    files = stage_files(requests)
+    files = stage_files(requests, stage_file_bytes)
     bucketed = requests.withColumn("bucket", chunk_of(key, STAGE_BUCKETS))
     if files > 1:
         bucketed = (
