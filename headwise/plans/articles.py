@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwise.backends import BackendFactory, OpenAICompatibleFactory, digest_stub_factory
-from headwise.functions.messages import render_template, request_md5
+from headwise.functions.messages import chat_messages, render_template, request_md5, user_message
 from headwise.functions.text import is_missing, is_present
+from headwise.operators.chat import complete_chat
 from headwise.operators.missing import filter_complete, missing_reason, normalize_missing, null_token_profile
 from headwise.plans.common import LABELS, clickbait_task
 from headwise.plans.labelling import label_articles, label_distinct_messages, prepare_requests
 from headwise.sources.store import commit_in_chunks, new_work_dir
-from headwise.sources.tables import load_table
+from headwise.sources.tables import load_table, spread
 from headwise.task import CLICKBAIT_COLUMNS, LabelTask, tasks_from_table
 
 TEXT_COLUMNS = ("title", "link", "content")
@@ -69,7 +70,7 @@ def repeated_links_job(spark: SparkSession, folder: str) -> DataFrame:
     A hot link is aggregated map-side (count, min) and its distinct contents
     are counted by Spark's two-level distinct aggregation, so a link on a third
     of all rows never lands whole in one task. Contents are compared by their
-    SHA-256 digest, so the shuffle carries 32 bytes per row, not the text.
+    SHA-256 digest, so the shuffle carries 64 hex characters per row, not the text.
     """
     return (
         articles(spark, folder)
@@ -90,8 +91,6 @@ def repeated_links_job(spark: SparkSession, folder: str) -> DataFrame:
 def build_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     """System and user message of every complete article under the clickbait task."""
     task = clickbait_task(spark, folder)
-    from headwise.functions.messages import user_message
-
     return filter_complete(articles(spark, folder)).select(
         "row_id", F.lit(task.system_prompt).alias("system"), user_message(task).alias("user")
     )
@@ -150,8 +149,6 @@ def duplicate_requests_job(spark: SparkSession, folder: str) -> DataFrame:
 def request_volume_job(spark: SparkSession, folder: str) -> DataFrame:
     """Calls, message characters and hours under the task budget, per source site."""
     task = clickbait_task(spark, folder)
-    from headwise.functions.messages import user_message
-
     complete = is_present("title") & is_present("content")
     chars = F.when(complete, F.length(user_message(task)))
     rate = task.rate_per_second
@@ -182,16 +179,12 @@ def label_articles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def complete_chat_job(spark: SparkSession, folder: str) -> DataFrame:
     """The raw call step alone: first choice text and call status per complete article."""
-    from headwise.functions.messages import chat_messages, user_message
-    from headwise.operators.chat import complete_chat
-
     task = clickbait_task(spark, folder)
     requests = prepare_requests(articles(spark, folder), task).select("row_id", "title", "content")
     store = new_work_dir(spark, "replies")
 
     def process(chunk: DataFrame) -> DataFrame:
-        p = spark.sparkContext.defaultParallelism
-        msgs = chunk.repartition(p).select(
+        msgs = spread(chunk).select(
             "row_id", chat_messages(F.lit(task.system_prompt), user_message(task)).alias("messages")
         )
         return complete_chat(msgs, digest_stub_factory, task.model).select("row_id", "reply", "status")

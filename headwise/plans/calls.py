@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwise.functions.replies import call_status, last_entries, reply_entries
+from headwise.functions.replies import call_status, entry_value, last_entries, reply_entries
 from headwise.operators.labels import apply_fallbacks, extract_labels
 from headwise.plans.common import clickbait_task, with_share
 from headwise.sources.tables import load_table, spread
@@ -126,8 +126,6 @@ def missing_field_rate_job(spark: SparkSession, folder: str) -> DataFrame:
     task = clickbait_task(spark, folder)
     ok = calls_to_parse(spark, folder).where(F.col("status") == "ok")
     entries = reply_entries("content")
-    from headwise.functions.replies import entry_value
-
     flags = []
     aggs = [F.count(F.lit(1)).alias("ok_calls")]
     for i, key in enumerate(task.fields):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headwise.sources.store import path_exists
@@ -36,8 +36,6 @@ def with_share(df: DataFrame, count_col: str, out_col: str, over: Sequence[str]
     totals use a window over the already-aggregated (small) result.
     """
     if over:
-        from pyspark.sql import Window
-
         total = F.sum(count_col).over(Window.partitionBy(*over))
         return df.withColumn(out_col, F.col(count_col) / total)
     totals = df.agg(F.sum(count_col).alias("_total")).withColumn("_k", F.lit(1))
