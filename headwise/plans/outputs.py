@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from headwise.operators.schema import check_same_columns
 from headwise.plans.articles import articles, labelled_run
 from headwise.plans.common import LABELS
-from headwise.sources.csv_output import read_csv_dataset, write_csv_dataset
+from headwise.sources.csv_output import dataset_exists, dataset_schema, read_csv_dataset, write_csv_dataset
 from headwise.sources.store import chunk_of, new_work_dir, plan_chunks, read_store
 
 
@@ -41,6 +41,9 @@ def append_results(
 ) -> None:
     """Append labelled rows to the store at ``path``, one commit per chunk.
 
+    ``fmt`` is a Spark data source name; ``"csv"`` writes the CSV data set of
+    ``headwise.sources.csv_output`` (one BOM header, exact round trip).
+
     The batch's column names and order must equal the store's; a batch that
     differs is refused before anything is written. Rows are split into chunks
     by a hash of ``key``; each chunk is its own write, so a crash keeps every
@@ -49,9 +52,13 @@ def append_results(
     exercise recovery.
     """
     spark = batch.sparkSession
-    existing = read_store(spark, path, fmt)
-    if existing is not None:
-        check_same_columns(existing.columns, batch.columns)
+    if fmt == "csv":
+        if dataset_exists(spark, path):
+            check_same_columns(dataset_schema(spark, path).fieldNames(), batch.columns)
+    else:
+        existing = read_store(spark, path, fmt)
+        if existing is not None:
+            check_same_columns(existing.columns, batch.columns)
     keys = [key] if isinstance(key, str) else list(key)
     if chunks is None:
         chunks = plan_chunks(batch.count(), rows_per_chunk, 64)
@@ -60,7 +67,10 @@ def append_results(
         if fail_after is not None and k >= fail_after:
             raise RuntimeError(f"stopped after {fail_after} committed chunks")
         part = tagged.where(F.col("_chunk") == k).drop("_chunk")
-        part.write.mode("append").format(fmt).save(path)
+        if fmt == "csv":
+            write_csv_dataset(part, path)
+        else:
+            part.write.mode("append").format(fmt).save(path)
 
 
 def labelled_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -67,3 +67,14 @@ def test_append_results_in_chunks_survives_a_crash(spark, scratch):
         append_results(df, store, chunks=4, fail_after=2)
     kept = spark.read.parquet(store).count()
     assert 0 < kept < 100
+
+
+def test_append_results_to_a_csv_data_set(spark, scratch):
+    df = spark.createDataFrame(AWKWARD, SCHEMA)
+    path = os.path.join(scratch, "csv-store")
+    append_results(df, path, fmt="csv", chunks=3)
+    append_results(df, path, fmt="csv", chunks=3)
+    back = read_csv_dataset(spark, path)
+    assert sorted(back.collect()) == sorted(df.collect() + df.collect())
+    with pytest.raises(ValueError, match="column mismatch"):
+        append_results(df.drop("title"), path, fmt="csv")
