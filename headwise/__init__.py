@@ -7,6 +7,9 @@ Subpackages:
 - ``sources``: landed CSV files, snapshots, CSV export and the chunked results store.
 - ``plans``: whole jobs and reports over articles, call logs and committed results.
 - ``streaming``: the same jobs over growing inputs with Structured Streaming.
+
+``python -m headwise list`` shows every job; ``python -m headwise run JOB
+--tables FOLDER --out PATH`` runs one (see ``headwise.cli``).
 """
 
 from headwise.task import LabelTask, NEWS_CLICKBAIT, NEWS_CLICKBAIT_ARTICLES

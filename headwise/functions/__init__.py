@@ -1,0 +1 @@
+"""Column expressions: null tokens and Unicode stripping, prompt templates, reply parsing."""

@@ -1,0 +1 @@
+"""DataFrame steps: schema checks, missing values, messages, the model call, labels."""
