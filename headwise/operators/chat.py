@@ -25,6 +25,7 @@ import heapq
 import math
 import time
 import warnings
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -58,6 +59,9 @@ class CallPolicy:
     ``max_attempts`` counts the first call; only raising calls are retried, each
     at least ``retry_delay`` seconds (default: ``error_pause``) after the
     attempt before it. The task keeps calling other rows while a retry waits.
+    ``concurrency`` lets an unpaced task keep that many calls in flight on a
+    thread pool, since a call mostly waits on the network; the backend must
+    then be safe to share between threads.
     """
 
     rate_per_second: float | None = None
@@ -66,6 +70,16 @@ class CallPolicy:
     max_attempts: int = 1
     start_time: float | None = None
     retry_delay: float | None = None
+    concurrency: int = 1
+
+    @property
+    def threaded(self) -> bool:
+        """Whether a task may have several calls in flight.
+
+        Only unpaced runs without a per-task error pause are: a budget slot
+        and a pause both belong to the task, so paced tasks call one at a time.
+        """
+        return self.concurrency > 1 and not self.rate_per_second and not self.error_pause
 
     @property
     def retry_wait(self) -> float:
@@ -134,6 +148,20 @@ def _partition_caller(
     clock: Callable[[], float],
     sleep: Callable[[float], None],
 ):
+    def call_with_retries(backend, value) -> tuple:
+        """One row on a worker thread: its attempts, each retry after ``retry_wait``."""
+        attempts = 0
+        while True:
+            start = clock()
+            reply, status, err, nc = _call_once(backend, model, _messages_of(value))
+            end = clock()
+            attempts += 1
+            if status == "call_error" and attempts < policy.max_attempts:
+                sleep(policy.retry_wait)
+                continue
+            latency = None if status == "call_error" else int(round((end - start) * 1000))
+            return reply, status, attempts, err, nc, int(start * 1_000_000), latency
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -141,16 +169,29 @@ def _partition_caller(
         slot = ctx.partitionId() if ctx is not None else 0
         backend = backend_factory()
         pacer = _Pacer(policy, slot, clock, sleep)
-        for batch in batches:
-            msgs = batch.column(batch.schema.get_field_index(messages_col)).to_pylist()
-            n = len(msgs)
-            replies: list = [None] * n
-            statuses: list = [None] * n
-            attempts = [0] * n
-            errors: list = [None] * n
-            n_choices: list = [None] * n
-            started: list = [None] * n
-            latencies: list = [None] * n
+        pool = ThreadPoolExecutor(max_workers=policy.concurrency) if policy.threaded else None
+        try:
+            for batch in batches:
+                yield call_batch(batch, backend, pacer, pool)
+        finally:
+            if pool is not None:
+                pool.shutdown(wait=True)
+
+    def call_batch(batch: pa.RecordBatch, backend, pacer, pool) -> pa.RecordBatch:
+        msgs = batch.column(batch.schema.get_field_index(messages_col)).to_pylist()
+        n = len(msgs)
+        replies: list = [None] * n
+        statuses: list = [None] * n
+        attempts = [0] * n
+        errors: list = [None] * n
+        n_choices: list = [None] * n
+        started: list = [None] * n
+        latencies: list = [None] * n
+        if pool is not None:
+            rows = [i for i in range(n) if msgs[i] is not None]
+            for i, out in zip(rows, pool.map(lambda i: call_with_retries(backend, msgs[i]), rows)):
+                replies[i], statuses[i], attempts[i], errors[i], n_choices[i], started[i], latencies[i] = out
+        else:
             # Rows whose call raised wait in a heap until their pause is over, while the
             # task keeps calling fresh rows, so a retry pause never idles the task.
             retry_heap: list[tuple[float, int]] = []
@@ -183,19 +224,19 @@ def _partition_caller(
                     pacer.after_error()
                     if attempts[i] < policy.max_attempts:
                         heapq.heappush(retry_heap, (end + policy.retry_wait, i))
-            extra = [
-                pa.array(replies, pa.string()),
-                pa.array(statuses, pa.string()),
-                pa.array(attempts, pa.int32()),
-                pa.array(errors, pa.string()),
-                pa.array(n_choices, pa.int32()),
-                pa.array(started, pa.timestamp("us", tz="UTC")),
-                pa.array(latencies, pa.int32()),
-            ]
-            yield pa.RecordBatch.from_arrays(
-                list(batch.columns) + extra,
-                names=list(batch.schema.names) + [f.name for f in CALL_COLUMNS.fields],
-            )
+        extra = [
+            pa.array(replies, pa.string()),
+            pa.array(statuses, pa.string()),
+            pa.array(attempts, pa.int32()),
+            pa.array(errors, pa.string()),
+            pa.array(n_choices, pa.int32()),
+            pa.array(started, pa.timestamp("us", tz="UTC")),
+            pa.array(latencies, pa.int32()),
+        ]
+        return pa.RecordBatch.from_arrays(
+            list(batch.columns) + extra,
+            names=list(batch.schema.names) + [f.name for f in CALL_COLUMNS.fields],
+        )
 
     return run
 

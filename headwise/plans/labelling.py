@@ -108,6 +108,7 @@ def run_policy(
     error_pause: float = 0.0,
     max_attempts: int = 1,
     retry_delay: float | None = None,
+    concurrency: int = 1,
 ) -> CallPolicy:
     """One call policy per run: all chunks share its start time and slot grid."""
     return CallPolicy(
@@ -116,6 +117,7 @@ def run_policy(
         max_attempts=max_attempts,
         retry_delay=retry_delay,
         start_time=time.time() if rate_per_second else None,
+        concurrency=concurrency,
     )
 
 
@@ -135,6 +137,7 @@ def label_articles(
     fail_after: int | None = None,
     keep_call_log: bool = False,
     retry_delay: float | None = None,
+    concurrency: int = 1,
 ) -> DataFrame:
     """Label every complete row once and return the rows this run committed.
 
@@ -142,7 +145,8 @@ def label_articles(
     then ``status``, ``request_md5``, ``model`` and the commit bookkeeping
     (``run_id``, ``chunk``, ``committed_at``). With ``resume=True`` rows already
     committed for the same request hash are not sent again. ``key`` names the
-    column (or columns) that identify a row.
+    column (or columns) that identify a row. ``concurrency`` keeps that many
+    calls in flight per task in an unpaced run (see ``CallPolicy``).
     """
     keys = [key] if isinstance(key, str) else list(key)
     spark = df.sparkSession
@@ -155,7 +159,7 @@ def label_articles(
             requests = requests.join(
                 done.select(*keys, "request_md5"), [*keys, "request_md5"], "left_anti"
             ).select(*requests.columns)
-    policy = run_policy(rate_per_second, error_pause, max_attempts, retry_delay)
+    policy = run_policy(rate_per_second, error_pause, max_attempts, retry_delay, concurrency)
 
     def process(chunk: DataFrame) -> DataFrame:
         out = call_and_label(chunk, task, backend_factory, policy, partitions, keep_call_log)

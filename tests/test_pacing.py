@@ -123,3 +123,66 @@ def test_unpaced_policy_never_sleeps():
     caller = _partition_caller(lambda: backend, "m", "messages", policy, clock, slept.append)
     next(caller(iter([batch_of(["a", "b", "c"])])))
     assert slept == []
+
+
+class InFlightBackend:
+    """Real-time backend that records how many calls overlap; 'x' messages raise."""
+
+    def __init__(self):
+        import threading
+
+        self.lock = threading.Lock()
+        self.in_flight = 0
+        self.peak = 0
+        self.calls = 0
+
+    def complete(self, model, messages):
+        import time
+
+        with self.lock:
+            self.in_flight += 1
+            self.calls += 1
+            self.peak = max(self.peak, self.in_flight)
+        time.sleep(0.02)
+        with self.lock:
+            self.in_flight -= 1
+        text = messages[-1]["content"]
+        if text.startswith("x"):
+            raise RuntimeError("made-up failure for the test")
+        return ["原因：" + text]
+
+
+def test_threaded_calls_keep_row_order_and_retries():
+    import time
+
+    backend = InFlightBackend()
+    policy = CallPolicy(concurrency=4, max_attempts=2, retry_delay=0.01)
+    assert policy.threaded
+    texts = [f"r{i}" for i in range(12)] + ["x1"]
+    caller = _partition_caller(lambda: backend, "m", "messages", policy, time.time, time.sleep)
+    out = next(caller(iter([batch_of(texts)]))).to_pydict()
+    assert out["reply"][:12] == [f"原因：r{i}" for i in range(12)]
+    assert out["status"] == ["ok"] * 12 + ["call_error"]
+    assert out["attempts"] == [1] * 12 + [2]
+    assert backend.calls == 14
+    assert backend.peak > 1
+
+
+def test_paced_or_pausing_runs_never_thread():
+    assert not CallPolicy(concurrency=8, rate_per_second=1.0).threaded
+    assert not CallPolicy(concurrency=8, error_pause=5.0).threaded
+
+
+def test_concurrent_run_end_to_end(spark, data_dir, scratch):
+    import tests.helpers as helpers
+
+    df = spark.read.parquet(os.path.join(data_dir, "sf0.001", "articles.parquet"))
+    out = label_articles(
+        df, digest_stub_factory, NEWS_CLICKBAIT_ARTICLES,
+        store_path=os.path.join(scratch, "store"), concurrency=4,
+    )
+    want = {
+        r.row_id: helpers.stub_outcome(r.title, r.content)
+        for r in df.collect() if not helpers.missing(r.title) and not helpers.missing(r.content)
+    }
+    assert {r.row_id: (r.coarse, r.fine, r.reason, r.multi, r.status) for r in out.collect()} == want
