@@ -218,3 +218,56 @@ def label_articles_resume_job(spark: SparkSession, folder: str) -> DataFrame:
     return resume_labelling(
         load_table(spark, folder, "articles"), digest_stub_factory, task, store, prior=prior
     )
+
+
+def label_agreement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of models: over article messages both labelled successfully, how often
+    their latest coarse and fine labels agree, to compare models before switching.
+
+    The latest successful labels per (article, message, model) are a partial
+    ``max_by`` aggregation. They are pivoted on the model, whose values come
+    from the store (a handful of configured models), so each article message
+    becomes one row with a column per model. One aggregation then counts, per
+    pair of models, the messages both labelled and those they agree on; no
+    row is ever paired with another, and the pair counts are unpivoted last.
+    """
+    ok = commits(spark, folder).where(F.col("status") == "ok")
+    latest = ok.groupBy("row_id", "request_md5", "model").agg(
+        F.max_by(F.struct("coarse", "fine"), F.struct(*ORDER)).alias("labels")
+    )
+    models = sorted(r.model for r in latest.select("model").distinct().collect())
+    wide = latest.groupBy("row_id", "request_md5").pivot("model", models).agg(F.first("labels"))
+    pairs = [(a, b) for i, a in enumerate(models) for b in models[i + 1:]]
+    if not pairs:
+        return spark.createDataFrame(
+            [], "model_a string, model_b string, articles bigint, coarse_agree bigint, "
+            "fine_agree bigint, agree_share double"
+        )
+    aggs = []
+    for i, (a, b) in enumerate(pairs):
+        both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
+        same_coarse = F.col(f"`{a}`.coarse") == F.col(f"`{b}`.coarse")
+        same_fine = F.col(f"`{a}`.fine") == F.col(f"`{b}`.fine")
+        aggs += [
+            F.count(F.when(both, 1)).alias(f"n{i}"),
+            F.count(F.when(both & same_coarse, 1)).alias(f"c{i}"),
+            F.count(F.when(both & same_fine, 1)).alias(f"f{i}"),
+            F.count(F.when(both & same_coarse & same_fine, 1)).alias(f"a{i}"),
+        ]
+    counts = wide.agg(*aggs)
+    rows = F.array(*[
+        F.struct(
+            F.lit(a).alias("model_a"), F.lit(b).alias("model_b"), F.col(f"n{i}").alias("articles"),
+            F.col(f"c{i}").alias("coarse_agree"), F.col(f"f{i}").alias("fine_agree"),
+            F.col(f"a{i}").alias("both_agree"),
+        )
+        for i, (a, b) in enumerate(pairs)
+    ])
+    return (
+        counts.select(F.inline(rows))
+        .where(F.col("articles") > 0)
+        .select(
+            "model_a", "model_b", "articles", "coarse_agree", "fine_agree",
+            (F.col("both_agree") / F.col("articles")).alias("agree_share"),
+        )
+    )
