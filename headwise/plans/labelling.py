@@ -3,14 +3,18 @@
 ``label_articles`` is the flagship. Its plan is:
 
     scan -> require columns -> add label columns -> keep complete rows
-         -> request hash -> stage requests by chunk (one write, one scan)
-         -> per chunk: round-robin to P tasks -> render messages -> model call
-            (Arrow, one client per task) -> parse replies (JVM) -> attach labels
+         -> request hash -> stage requests with a hash bucket (one write, one scan;
+            range-partitioned into part folders when the input is large)
+         -> per chunk (a bucket range): read its folders -> P call tasks (staged
+            splits as they are, spread round-robin only when too few; exactly P for
+            a paced run) -> render messages -> model call (Arrow, one client per
+            task) -> parse replies (JVM) -> attach labels
          -> append the chunk to the store (one commit per chunk)
 
-Everything except the model call is a built-in expression fused into whole-stage
-codegen. The model call is the only Python step and sees each row once; every
-result is read back from the store, never recomputed, so no call is paid twice.
+Everything except the model call is a built-in expression, and the parse, codegen
+aside from its higher-order functions, runs in the JVM. The model call is the
+only Python step and sees each row once; every result is read back from the
+store, never recomputed, so no call is paid twice.
 """
 
 from __future__ import annotations
