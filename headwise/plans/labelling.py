@@ -11,10 +11,11 @@
             task) -> parse replies (JVM) -> attach labels
          -> append the chunk to the store (one commit per chunk)
 
-Everything except the model call is a built-in expression, and the parse, codegen
-aside from its higher-order functions, runs in the JVM. The model call is the
-only Python step and sees each row once; every result is read back from the
-store, never recomputed, so no call is paid twice.
+Everything except the model call is a built-in expression evaluated in the JVM;
+the reply parse uses higher-order array functions, which Spark interprets rather
+than compiles, but never leaves the JVM. The model call is the only Python step
+and sees each row once; every result is read back from the store, never
+recomputed, so no call is paid twice.
 """
 
 from __future__ import annotations
