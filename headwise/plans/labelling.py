@@ -143,6 +143,7 @@ def label_articles(
     keep_call_log: bool = False,
     retry_delay: float | None = None,
     concurrency: int = 1,
+    resume_run: str | None = None,
 ) -> DataFrame:
     """Label every complete row once and return the rows this run committed.
 
@@ -152,6 +153,10 @@ def label_articles(
     committed for the same request hash are not sent again. ``key`` names the
     column (or columns) that identify a row. ``concurrency`` keeps that many
     calls in flight per task in an unpaced run (see ``CallPolicy``).
+    ``resume_run`` limits the resume to rows committed under that run id: a
+    replay of the same input (a stream's micro-batch after a crash) can only
+    repeat its own rows, and every stored file holds one run id, so the check
+    reads little more than that run's files however large the store grows.
     """
     keys = [key] if isinstance(key, str) else list(key)
     spark = df.sparkSession
@@ -160,6 +165,8 @@ def label_articles(
     requests = prepare_requests(df, task).withColumn("model", F.lit(task.model))
     if resume:
         done = read_store(spark, store_path)
+        if done is not None and resume_run is not None:
+            done = done.where(F.col("run_id") == resume_run)
         if done is not None:
             requests = requests.join(
                 done.select(*keys, "request_md5"), [*keys, "request_md5"], "left_anti"

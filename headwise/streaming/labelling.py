@@ -40,16 +40,18 @@ def stream_label_articles(
 ) -> None:
     """Label every complete article of a stream as it arrives; resumable.
 
-    Each micro-batch goes through the batch job with ``resume=True`` against
-    the same store, so a replayed batch calls the model only for rows whose
-    request is not yet committed. Arrival lateness plays no part: no row is
-    dropped for its timestamps.
+    Each micro-batch goes through the batch job under the run id of its epoch,
+    resuming against that run's committed rows only: a batch replayed after a
+    crash holds the same rows as before and calls the model only for those not
+    yet committed, while a new batch never pays for a look at the whole store.
+    Arrival lateness plays no part: no row is dropped for its timestamps.
     """
 
     def label_batch(batch: DataFrame, epoch_id: int) -> None:
+        run_id = f"epoch-{epoch_id:08d}"
         label_articles(
             batch, backend_factory, task, store_path=store_path, chunks=chunks, resume=True,
-            run_id=f"epoch-{epoch_id:08d}",
+            run_id=run_id, resume_run=run_id,
         )
 
     query = (
@@ -141,6 +143,7 @@ def stream_label_files(
         write_table(quarantine(fresh), f"{work}/quarantine/epoch={epoch_id}", mode="overwrite")
         records = data_records_of(valid_files(fresh).select("file_id", "body"))
         owners = fresh.select("file_id", "content_key")
+        run_id = f"epoch-{epoch_id:08d}"
         label_articles(
             file_articles(records).join(owners, "file_id"),
             backend_factory,
@@ -148,7 +151,8 @@ def stream_label_files(
             store_path=store_path,
             resume=True,
             key=["content_key", "record_no"],
-            run_id=f"epoch-{epoch_id:08d}",
+            run_id=run_id,
+            resume_run=run_id,
         )
         landed_now.write.mode("append").parquet(landings_path)
 

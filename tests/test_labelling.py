@@ -139,3 +139,18 @@ def test_header_only_input_makes_no_calls(spark, scratch):
     out = label_articles(df, factory, TASK, store_path=os.path.join(scratch, "store"))
     assert out.count() == 0
     assert factory.calls() == []
+
+
+def test_replay_resumes_against_its_own_run(spark, data_dir, scratch):
+    df = articles(spark, data_dir)
+    factory = CountingFactory(os.path.join(scratch, "calls.log"))
+    store = os.path.join(scratch, "store")
+    label_articles(df.where("row_id % 2 = 0"), factory, TASK, store_path=store, run_id="r0")
+    with pytest.raises(RuntimeError):
+        label_articles(df.where("row_id % 2 = 1"), factory, TASK, store_path=store, chunks=4,
+                       fail_after=1, run_id="r1")
+    label_articles(df.where("row_id % 2 = 1"), factory, TASK, store_path=store, chunks=4,
+                   resume=True, resume_run="r1", run_id="r1")
+    stored = spark.read.parquet(store)
+    assert stored.count() == stored.select("row_id").distinct().count() == len(expected(df))
+    assert len(factory.calls()) == len(expected(df))
