@@ -144,6 +144,7 @@ def label_articles(
     retry_delay: float | None = None,
     concurrency: int = 1,
     resume_run: str | None = None,
+    redo_failed: bool = False,
 ) -> DataFrame:
     """Label every complete row once and return the rows this run committed.
 
@@ -157,6 +158,8 @@ def label_articles(
     replay of the same input (a stream's micro-batch after a crash) can only
     repeat its own rows, and every stored file holds one run id, so the check
     reads little more than that run's files however large the store grows.
+    ``redo_failed`` makes a resume count only successful commits as done, so a
+    follow-up run calls again for rows whose committed call failed.
     """
     keys = [key] if isinstance(key, str) else list(key)
     spark = df.sparkSession
@@ -167,6 +170,8 @@ def label_articles(
         done = read_store(spark, store_path)
         if done is not None and resume_run is not None:
             done = done.where(F.col("run_id") == resume_run)
+        if done is not None and redo_failed:
+            done = done.where(F.col("status") == "ok")
         if done is not None:
             requests = requests.join(
                 done.select(*keys, "request_md5"), [*keys, "request_md5"], "left_anti"

@@ -154,3 +154,14 @@ def test_replay_resumes_against_its_own_run(spark, data_dir, scratch):
     stored = spark.read.parquet(store)
     assert stored.count() == stored.select("row_id").distinct().count() == len(expected(df))
     assert len(factory.calls()) == len(expected(df))
+
+
+def test_follow_up_run_calls_again_only_for_failures(spark, data_dir, scratch):
+    df = articles(spark, data_dir)
+    store = os.path.join(scratch, "store")
+    first = CountingFactory(os.path.join(scratch, "first.log"))
+    label_articles(df, first, TASK, store_path=store)
+    failed = [s for s in (v[4] for v in expected(df).values()) if s != "ok"]
+    follow_up = CountingFactory(os.path.join(scratch, "follow-up.log"))
+    again = label_articles(df, follow_up, TASK, store_path=store, resume=True, redo_failed=True)
+    assert len(follow_up.calls()) == len(failed) == again.count()
