@@ -93,16 +93,18 @@ def append_results_job(spark: SparkSession, folder: str) -> DataFrame:
     """The store after appending one run's labelled rows twice: two copies of each row.
 
     The run is paid for once; its stored rows are appended twice, chunk by
-    chunk. Copies are counted per row with a partial aggregation.
+    chunk. Copies are counted per row and its labels with a partial hash
+    aggregation; copies that disagreed would show as separate rows.
     """
     _, labelled = labelled_rows(spark, folder)
     path = new_work_dir(spark, "appended")
     append_results(labelled, path)
     append_results(labelled, path)
     stored = spark.read.parquet(path)
-    return stored.groupBy("row_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.min(c).alias(c) for c in (*LABELS, "status")],
+    return (
+        stored.groupBy("row_id", *LABELS, "status")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .select("row_id", "copies", *LABELS, "status")
     )
 
 
