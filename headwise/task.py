@@ -49,7 +49,7 @@ class LabelTask:
     """
 
     name: str = "news_clickbait"
-    model: str = "chat-model-a"
+    model: str = "chat-model"
     system_prompt: str = CLICKBAIT_SYSTEM
     user_template: str = CLICKBAIT_TEMPLATE
     required_columns: tuple[str, ...] = ("title", "link", "content")
