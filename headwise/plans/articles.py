@@ -352,3 +352,33 @@ def label_articles_live_job(spark: SparkSession, folder: str, system_prompt: str
         error_pause=task.error_pause_seconds,
     )
     return out.select(*OUTPUT)
+
+
+def source_quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source site, before paying for a run: rows, rows lacking a usable title or content,
+    their share, and how many calls would go to messages another row of the site already sends.
+
+    One pass with a partial aggregation per site; the distinct messages of a
+    site are counted by Spark's two-level distinct aggregation over their MD5,
+    so a site holding a third of all rows is never gathered in one task.
+    """
+    task = clickbait_task(spark, folder)
+    complete = is_present("title") & is_present("content")
+    digest = F.when(complete, request_md5(task))
+    return (
+        articles(spark, folder)
+        .groupBy("source")
+        .agg(
+            F.count(F.lit(1)).alias("articles"),
+            F.count(F.when(~complete, 1)).alias("incomplete"),
+            F.count(digest).alias("calls"),
+            F.count_distinct(digest).alias("distinct_messages"),
+        )
+        .select(
+            "source",
+            "articles",
+            "incomplete",
+            (F.col("incomplete") / F.col("articles")).alias("incomplete_share"),
+            (F.col("calls") - F.col("distinct_messages")).alias("repeat_calls"),
+        )
+    )
