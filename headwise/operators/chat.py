@@ -1,7 +1,9 @@
 """The model call: one chat completion per row, run inside Spark tasks.
 
 ``complete_chat`` is a narrow ``mapInArrow`` step. Each task builds one backend
-from a picklable factory and calls it for every row of its partition, in order.
+from a picklable factory and calls it for every row of its partition, in order,
+or, for an unpaced run with ``concurrency`` above one, with that many calls in
+flight on a thread pool (results keep row order).
 Input columns pass through untouched as Arrow arrays; the step appends the
 reply text, an outcome status and a small call log (attempts, start time,
 latency, error text).
