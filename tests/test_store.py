@@ -41,3 +41,41 @@ def test_crash_keeps_finished_chunks_in_the_many_files_layout(spark, scratch):
     kept = spark.read.parquet(store)
     assert kept.select("chunk").distinct().count() == 2
     assert kept.count() == kept.select("row_id").distinct().count()
+
+
+def test_call_step_shuffles_only_small_chunks(spark, scratch):
+    from headwise.backends import digest_stub_factory
+    from headwise.plans.labelling import call_and_label, prepare_requests
+    from headwise.task import NEWS_CLICKBAIT_ARTICLES
+
+    rows = spark.range(4000).select(
+        F.col("id").alias("row_id"),
+        F.concat(F.lit("title "), F.col("id")).alias("title"),
+        F.lit("l").alias("link"),
+        F.concat(F.lit("body "), F.col("id"), F.lit(" " * 200)).alias("content"),
+    )
+    requests_df = prepare_requests(rows, NEWS_CLICKBAIT_ARTICLES)
+
+    def call_plan(stage_file_bytes: int) -> str:
+        plans = []
+
+        def process(part):
+            out = call_and_label(part, NEWS_CLICKBAIT_ARTICLES, digest_stub_factory, partitions=16)
+            plans.append(out._jdf.queryExecution().executedPlan().toString())
+            return out
+
+        store = os.path.join(scratch, f"store-{stage_file_bytes}")
+        commit_in_chunks(spark, requests_df, process, store, chunks=1, stage_file_bytes=stage_file_bytes)
+        assert spark.read.parquet(store).count() == 4000
+        return plans[0]
+
+    # A small input stays in its few scan splits, so the calls are spread over 16 tasks.
+    assert "RoundRobinPartitioning" in call_plan(256 * 1024 * 1024)
+    # A large input is staged in many files, each read by tasks of its own; a small split
+    # size makes these small files behave that way here. The calls then need no shuffle.
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        assert "RoundRobinPartitioning" not in call_plan(20_000)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
