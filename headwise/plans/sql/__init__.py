@@ -3,8 +3,9 @@
 Each ``<job>.sql`` file is one self-contained query over the input tables,
 registered as views under their table names. The test suite runs it in DuckDB
 and compares its rows with the Spark job's. Jobs whose result depends on CSV
-parsing of file bodies, or on timing, have no file here and are tested against
-brute-force Python instead.
+parsing of file bodies, or is approximate (latency percentiles), have no file
+here and are tested against brute-force Python instead. Pacing changes only
+when calls happen, never values, so the paced jobs have SQL like the rest.
 """
 
 from __future__ import annotations
