@@ -6,21 +6,16 @@ import collections
 import datetime
 import glob
 import hashlib
-import importlib
 import os
 
 import duckdb
 
-PLAN_MODULES = ("articles", "calls", "commits", "files", "monitoring", "outputs", "streams")
+from headwise.cli import jobs
 
 
 def job(name: str):
-    """The job function ``<name>_job`` from the plan modules."""
-    for module in PLAN_MODULES:
-        fn = getattr(importlib.import_module(f"headwise.plans.{module}"), f"{name}_job", None)
-        if fn is not None:
-            return fn
-    raise KeyError(name)
+    """The job function ``<name>_job`` of the plan modules, as the command line finds it."""
+    return jobs()[name]
 
 
 def normalize(value):
