@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwise.llm import bpe, jaccard, language, language_model, mixing, neighbours, toxicity, vector_copies, warc
+from headwise.llm import bpe, chat, jaccard, language, language_model, mixing, neighbours, toxicity, vector_copies, warc
 from headwise.sources.tables import load_table
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -68,6 +68,11 @@ def embedding_copies(spark: SparkSession, folder: str) -> DataFrame:
     return vector_copies.vector_copies(load_table(spark, folder, "embeddings"), cosine=0.93)
 
 
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the turn order of every conversation at least cost and render it for training."""
+    return chat.format_chats(load_table(spark, folder, "conversations"))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity, with labels learned outside a held-out third."""
     documents = load_table(spark, folder, "documents").select("doc_id", "text", held_out(3, 1).alias("held_out"))
