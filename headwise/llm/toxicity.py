@@ -6,10 +6,10 @@ to excuse them. The PU risk estimator subtracts the toxic share, known as the cl
 prior, from the risk on unlabelled text; holding that difference at zero or above
 keeps the classifier from memorising its positives.
 
-A text's features are its distinct word stems, hashed: insults keep their first
-letters when they are inflected or compounded. An L1 penalty sets the weight of
-stems that say nothing to exactly zero, so long clean texts don't add up to a
-high score.
+A text's features are its word stems: insults keep their first letters when they are
+inflected or compounded. Most stems say nothing about toxicity, and a long clean text holds
+thousands of them. Only stems that stand out among the confirmed texts enter the model;
+Spark counts them, so the driver never sees the others.
 """
 
 from __future__ import annotations
@@ -24,58 +24,119 @@ from pyspark.sql import functions as F
 
 from headwise.llm.words import letter_words, text_groups, words_of
 
-FEATURE_BITS = 18
-#: Bytes of a word that make a stem. Shorter words count whole.
+#: Bytes of a word that make a stem. Words shorter than the first count whole.
 STEMS = (4, 6)
+#: A stem that a text repeats this often is a feature of its own: clean texts hold some stems by chance, once.
+TIMES = (1, 2, 4)
+#: A feature must be this many times likelier in a confirmed text than in any text, ...
+LEAST_LIFT = 3.0
+#: ... and exceed its expected number of confirmed texts by this many standard deviations.
+LEAST_DEVIATIONS = 4.0
 
 
 class ToxicityModel(NamedTuple):
+    """Sorted stem hashes with their weights."""
+
+    stems: np.ndarray
     weights: np.ndarray
     bias: float
 
 
-def features(texts, alphabet) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashed stems of each text of a group: ``(row, feature)``."""
-    keys = []
-    for stem in STEMS:
-        words = words_of(texts, alphabet, stem)
-        feature = (words.hash >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
-        keys.append((words.row.astype(np.int64) << FEATURE_BITS) | feature)
-    key = np.unique(np.concatenate(keys))
-    return key >> FEATURE_BITS, key & ((1 << FEATURE_BITS) - 1)
-
-
-def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def stems_of(texts, alphabet, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Stem features of each text of a group, as ``(row, hash)``; with ``known``, as places in it."""
+    if known is not None:
+        roots = np.unique([known - times for times in TIMES])
+    rows, stems, shorter = [], [], 0
+    for length in STEMS:
+        words = words_of(texts, alphabet, length)
+        use = words.end - words.start > shorter
+        shorter = length
+        if known is not None:
+            use &= _found(roots, words.hash.view(np.int64))[0]
+        row, stem = words.row[use], words.hash.view(np.int64)[use]
+        order = np.lexsort((stem, row))
+        row, stem = row[order], stem[order]
+        new = np.ones(len(row), bool)
+        new[1:] = (row[1:] != row[:-1]) | (stem[1:] != stem[:-1])
+        first = np.flatnonzero(new)
+        count = np.diff(np.append(first, len(row)))
+        for times in TIMES:
+            rows.append(row[first[count >= times]])
+            stems.append(stem[first[count >= times]] + times)
+    row, stem = np.concatenate(rows), np.concatenate(stems)
+    if known is not None:
+        found, place = _found(known, stem)
+        row, stem = row[found], place[found]
+    order = np.argsort(row, kind="stable")
+    return row[order], stem[order]
+
+
+def _found(known: np.ndarray, stem: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which stems are in the sorted ``known``, and where."""
+    if not len(known):
+        return np.zeros(len(stem), bool), np.zeros(len(stem), np.int64)
+    place = np.minimum(np.searchsorted(known, stem), len(known) - 1)
+    return known[place] == stem, place
+
+
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of a group each stem occurs."""
     alphabet = letter_words()
     for batch in batches:
         for texts in text_groups(batch.column(0)):
-            n = len(texts.offsets) - 1
-            row, feature = features(texts, alphabet)
-            places = np.r_[0, np.cumsum(np.bincount(row, minlength=n))].astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(places), pa.array(feature.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column(1).slice(texts.first, n), lists], names=["toxic", "stems"])
+            stem, n = np.unique(stems_of(texts, alphabet)[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(stem), pa.array(n.astype(np.int64))], names=["stem", "n"])
+
+
+def _known_stems(known: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        alphabet = letter_words()
+        for batch in batches:
+            for texts in text_groups(batch.column(0)):
+                row, place = stems_of(texts, alphabet, known)
+                ends = np.r_[0, np.cumsum(np.bincount(row, minlength=len(texts.offsets) - 1))].astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(place.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([lists], names=["stems"])
+
+    return run
+
+
+def telling_stems(positive: DataFrame, unlabelled: DataFrame) -> np.ndarray:
+    """Sorted hashes of the features that stand out in ``positive`` texts; both hold ``text``."""
+    p, u = positive.count(), unlabelled.count()
+    if not p or not u:
+        return np.zeros(0, np.int64)
+    count = lambda side: side.select("text").mapInArrow(_count_texts, "stem long, n long")
+    both = count(positive).withColumn("toxic", F.lit(1)).unionAll(count(unlabelled).withColumn("toxic", F.lit(0)))
+    both = both.groupBy("stem").agg(F.sum(F.col("n") * F.col("toxic")).alias("x"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("y"))
+    usual = (F.col("x") + F.col("y")) * (p / (p + u))
+    often = F.col("x") * u >= F.col("y") * (LEAST_LIFT * p)
+    kept = both.where(often & (F.col("x") - usual >= LEAST_DEVIATIONS * F.sqrt(usual + 1)))
+    return np.sort(kept.select("stem").toPandas()["stem"].to_numpy(np.int64))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
-def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, rounds: int = 200, penalty: float = 2e-4) -> ToxicityModel:
+def fit(
+    stems: np.ndarray, positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, rounds: int = 300, penalty: float = 1e-4
+) -> ToxicityModel:
     """Minimise the non-negative PU risk of a logistic model by proximal gradient steps.
 
-    The risk is ``prior * E+[loss(+)] + max(0, Eu[loss(-)] - prior * E+[loss(-)])``. While
+    Texts are lists of places in ``stems``. The risk is
+    ``prior * E+[loss(+)] + max(0, Eu[loss(-)] - prior * E+[loss(-)])``. While
     the bracket is negative the step goes the other way, out of the overfitted region.
     """
-    weights, bias = np.zeros(1 << FEATURE_BITS), float(np.log(prior / (1 - prior)))
-    if not positive or not unlabelled:
-        return ToxicityModel(weights, bias)
+    bias = float(np.log(prior / (1 - prior)))
+    if not positive or not unlabelled or not len(stems):
+        return ToxicityModel(stems[:0], np.zeros(0), bias)
     texts = positive + unlabelled
     p, n = len(positive), len(texts)
     row, stem = np.repeat(np.arange(n), [len(t) for t in texts]), np.concatenate(texts)
-    used, stem = np.unique(stem, return_inverse=True)
-    w, look, speed = np.zeros(len(used)), np.zeros(len(used)), 1.0
+    w, look, speed = np.zeros(len(stems)), np.zeros(len(stems)), 1.0
     # Rare stems get larger steps: each is scaled by how often its feature is set.
-    often = np.bincount(stem, np.where(row < p, prior / p, 1 / (n - p))[row], minlength=len(used))
+    often = np.bincount(stem, np.where(row < p, prior / p, 1 / (n - p)), minlength=len(stems))
     step = 0.5 / (np.sqrt(often * often.max()) + 1e-3)
     for _ in range(rounds):
         score = _sigmoid(np.bincount(row, look[stem], minlength=n) + bias)
@@ -87,7 +148,7 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         else:
             toward[:p] = prior * score[:p] / p
             toward[p:] = -score[p:] / (n - p)
-        moved = look - step * np.bincount(stem, toward[row], minlength=len(used))
+        moved = look - step * np.bincount(stem, toward[row], minlength=len(stems))
         moved = np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0)
         if (look - moved) @ (moved - w) > 0:  # overshot: start gathering speed anew
             speed = 1.0
@@ -95,8 +156,7 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         look = moved + (speed - 1) / faster * (moved - w)
         w, speed = moved, faster
         bias -= toward.sum()
-    weights[used] = w
-    return ToxicityModel(weights, bias)
+    return ToxicityModel(stems, w, bias)
 
 
 def train(documents: DataFrame, positives: int = 4_000, unlabelled: int = 12_000, seed: int = 1) -> ToxicityModel:
@@ -111,12 +171,11 @@ def train(documents: DataFrame, positives: int = 4_000, unlabelled: int = 12_000
     total, labelled, toxic = rows.agg(F.count("*"), F.count("toxic"), F.count_if(F.col("toxic") == 1)).first()
     prior = min(max(toxic / max(labelled, 1), 0.001), 0.5)
     draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
-    sides = []
-    for side, size, wanted in ((rows.where("toxic = 1"), toxic, positives), (rows, total, unlabelled)):
-        sample = side.where(draw < wanted / max(size, 1)).select("text", "toxic")
-        found = sample.mapInArrow(_feature_rows, "toxic int, stems array<int>").select("stems").toPandas()["stems"]
-        sides.append([np.asarray(stems, np.int64) for stems in found])
-    return fit(*sides, prior)
+    positive = rows.where("toxic = 1").where(draw < positives / max(toxic, 1))
+    sample = rows.where(draw < unlabelled / max(total, 1))
+    stems = telling_stems(positive, sample)
+    sides = [side.select("text").mapInArrow(_known_stems(stems), "stems array<int>").toPandas()["stems"] for side in (positive, sample)]
+    return fit(stems, *([np.asarray(text, np.int64) for text in side] for side in sides), prior)
 
 
 def _score(model: ToxicityModel):
@@ -125,8 +184,8 @@ def _score(model: ToxicityModel):
         for batch in batches:
             for texts in text_groups(batch.column(0)):
                 n = len(texts.offsets) - 1
-                row, feature = features(texts, alphabet)
-                score = _sigmoid(np.bincount(row, model.weights[feature], minlength=n) + model.bias)
+                row, place = stems_of(texts, alphabet, model.stems)
+                score = _sigmoid(np.bincount(row, model.weights[place], minlength=n) + model.bias)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(score), *(batch.column(i).slice(texts.first, n) for i in range(1, batch.num_columns))],
                     names=["score", *batch.schema.names[1:]],
