@@ -3,20 +3,20 @@
 Jaccard distance is a metric, so texts can be joined region by region around
 pivots. Unrelated texts all lie at distance one from any pivot, so whole-text
 pivots alone would copy every text into every region. Regions therefore start
-from projections: shingle hashes are cut into a few more ranges than two linked
+from projections: shingle hashes are cut into more ranges than two linked
 sets can differ in, so linked texts agree on at least one whole range. Texts that
 agree on a range form a region, and its smallest id is the pivot.
 
-1. Every text is compared with the pivots of its regions. Most copies link here.
+1. Every text is compared with the nearest pivot of its regions. Most copies link here.
 2. Regions whose members are not yet in one component are cut again into rings of
    distance from the pivot. By the triangle inequality a link spans neighbouring
    rings only, so members are replicated to the rings beside their own and meet
    there when their components differ.
-3. Candidates are verified on their full shingle sets.
+3. Candidates are verified on the full shingle sets of their texts.
 
 Distances in steps 1 and 2 are taken between parity sketches: each shingle flips
-one of 1,024 bits, so sketches never differ in more bits than the sets differ in
-shingles, and no link is lost. Work grows with the number of texts: exact copies
+one of 1,024 bits (more for long texts), so sketches never differ in more bits than the
+sets differ in shingles, and no link is lost. Work grows with the number of texts: exact copies
 count once, and a group of near copies is joined to its pivot, not to itself.
 """
 
@@ -70,22 +70,27 @@ def shingle_sets(texts, size: int, alphabet) -> tuple[np.ndarray, np.ndarray]:
 
 
 def size_classes(percent: int, largest: int = 1 << 31) -> tuple[np.ndarray, np.ndarray]:
-    """Set sizes at which a new class starts, and the number of ranges in each class.
+    """Set sizes at which a new class starts, and in how many shingles its linked pairs can differ at most.
 
-    A pair belongs to the class of its smaller set. The ranges outnumber the
-    shingles in which any linked pair of that class can differ.
+    A pair belongs to the class of its smaller set.
     """
     starts = [1]
     while starts[-1] < largest:
         low = starts[-1]
         starts.append(max(low + 1, low * 3 // 2, -(-low * 100 // percent)))
     top = np.array(starts[1:]) - 1
-    return np.array(starts[:-1]), (100 - percent) * top // percent + 1
+    return np.array(starts[:-1]), (100 - percent) * top // percent
 
 
 def _ranges(row, value, sizes, percent) -> tuple[np.ndarray, np.ndarray]:
-    """``(row, signature)`` of each text's ranges, for every class in which it can link."""
-    starts, ranges = size_classes(percent)
+    """``(row, signature)`` of each text's ranges, for every class in which it can link.
+
+    Ranges are half as many again as the shingles in which a linked pair can differ. A text
+    with more filled ranges than that shares a filled one with every text it links with. Only
+    the others need their empty ranges too, which unrelated texts share by chance.
+    """
+    starts, differ = size_classes(percent)
+    ranges = differ * 3 // 2 + 1
     own = np.searchsorted(starts, sizes, "right") - 1
     below = np.searchsorted(starts, np.maximum(-(-sizes * percent // 100), 1), "right") - 1
     spread = (value >> np.uint64(32)).astype(np.int64)
@@ -97,7 +102,6 @@ def _ranges(row, value, sizes, percent) -> tuple[np.ndarray, np.ndarray]:
         r, v, s = row[use], value[use], spread[use]
         count = ranges[level[r]]
         part = (s * count) >> 32
-        # Every range of a text gets a signature, empty ones too: they can be what two texts share.
         texts = np.flatnonzero(wanted & (sizes > 0))
         counts = ranges[level[texts]]
         base = np.zeros(len(sizes), np.int64)
@@ -110,13 +114,29 @@ def _ranges(row, value, sizes, percent) -> tuple[np.ndarray, np.ndarray]:
         owner = np.repeat(texts, counts)
         number = np.arange(total) - np.repeat(base[texts], counts)
         tag = (level[owner].astype(np.uint64) << np.uint64(32)) + number.astype(np.uint64)
-        found.append((owner, mix(sums[:total] + mix(tag + np.uint64(1)))))
+        filled = np.zeros(total, bool)
+        filled[place[change]] = True
+        enough = np.bincount(owner[filled], minlength=len(sizes)) > differ[level]
+        kept = filled | ~enough[owner]
+        found.append((owner[kept], mix(sums[:total] + mix(tag + np.uint64(1)))[kept]))
     owner = np.concatenate([f[0] for f in found]) if found else np.zeros(0, np.int64)
     signature = np.concatenate([f[1] for f in found]) if found else np.zeros(0, np.uint64)
     order = np.argsort(owner, kind="stable")
     return owner[order], signature[order]
 
 
+def _fine_sketches(row, value, sizes) -> pa.Array:
+    """Parity sketches with a bit or more per shingle for sets that would fill the common one; null for others."""
+    ends = np.cumsum(sizes)
+    out = [None] * len(sizes)
+    for i in np.flatnonzero(sizes > 32 * SKETCH_WORDS):
+        bits = 1 << int(sizes[i]).bit_length()
+        place = value[ends[i] - sizes[i] : ends[i]] % np.uint64(bits)
+        flipped = (np.bincount(place.astype(np.int64), minlength=bits) & 1).astype(np.uint8)
+        out[i] = np.packbits(flipped).view(np.int64)
+    return pa.array(out, pa.list_(pa.int64()))
+
+
 def _names(row, value, n) -> np.ndarray:
     """One number for each text's set; equal sets have equal names."""
     names = np.zeros(n, np.uint64)
@@ -150,15 +170,16 @@ def _summaries(size: int, percent: int):
                         pa.array(names),
                         pa.ListArray.from_arrays(pa.array(places), pa.array(signature.view(np.int64))),
                         *(pa.array(np.ascontiguousarray(sketch[:, i])) for i in range(SKETCH_WORDS)),
+                        _fine_sketches(row, value, sizes),
                     ],
-                    names=["id", "n_shingles", "name", "ranges", *_SKETCH],
+                    names=["id", "n_shingles", "name", "ranges", *_SKETCH, "fine"],
                 )
 
     return run
 
 
-def _full_sets(size: int, known: np.ndarray):
-    """Shingle sets of the texts whose id is marked in the fixed-size bit table ``known``."""
+def _named_texts(size: int, known: np.ndarray):
+    """Texts, with their set's name, whose id is marked in the fixed-size bit table ``known``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alphabet = spaced_words()
@@ -167,10 +188,32 @@ def _full_sets(size: int, known: np.ndarray):
             batch = batch.filter(pa.array((known[bit >> 6] >> (bit & 63)) & 1 == 1))
             for texts in text_groups(batch.column(0)):
                 n = len(texts.offsets) - 1
-                row, value = shingle_sets(texts, size, alphabet)
-                places = np.r_[0, np.cumsum(np.bincount(row, minlength=n))].astype(np.int32)
-                sets = pa.ListArray.from_arrays(pa.array(places), pa.array(value.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(_names(row, value, n)), sets], names=["name", "shingles"])
+                names = _names(*shingle_sets(texts, size, alphabet), n)
+                yield pa.RecordBatch.from_arrays([pa.array(names), batch.column(0).slice(texts.first, n)], names=["name", "text"])
+
+    return run
+
+
+def _linked(size: int, percent: int):
+    """Keep the pairs of texts whose full shingle sets link."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        alphabet = spaced_words()
+        for batch in batches:
+            for a in text_groups(batch.column(2)):
+                n = len(a.offsets) - 1
+                sets = [shingle_sets(a, size, alphabet)]
+                # Candidates are of like size, so the other texts fit in memory as well.
+                for b in text_groups(batch.column(3).slice(a.first, n), limit=1 << 40):
+                    sets.append(shingle_sets(b, size, alphabet))
+                row, value = (np.concatenate(part) for part in zip(*sets))
+                order = np.lexsort((value, row))
+                row, value = row[order], value[order]
+                both = (row[1:] == row[:-1]) & (value[1:] == value[:-1])
+                shared = np.bincount(row[1:][both], minlength=n)
+                link = pa.array(shared * 100 >= (np.bincount(row, minlength=n) - shared) * percent)
+                pairs = [batch.column(i).slice(a.first, n).filter(link) for i in (0, 1)]
+                yield pa.RecordBatch.from_arrays(pairs, names=["x", "y"])
 
     return run
 
@@ -190,7 +233,7 @@ def _marked(ids: DataFrame) -> np.ndarray:
 
 
 def _side(sketches: DataFrame, side: str) -> DataFrame:
-    return sketches.select(*(F.col(c).alias(f"{side}_{c}") for c in ("name", "n_shingles", *_SKETCH)))
+    return sketches.select(*(F.col(c).alias(f"{side}_{c}") for c in ("name", "n_shingles", *_SKETCH, "fine")))
 
 
 def _apart(a: str, b: str) -> Column:
@@ -198,11 +241,21 @@ def _apart(a: str, b: str) -> Column:
     return reduce(Column.__add__, (F.bit_count(F.col(a + w).bitwiseXOR(F.col(b + w))) for w in _SKETCH))
 
 
+def _finely_apart() -> Column:
+    """Differing bits of two fine sketches; the longer one is folded to the length of the other."""
+    fold = lambda a, b: F.when(
+        F.size(a) > F.size(b), F.zip_with(F.slice(a, 1, F.size(b)), F.slice(a, F.size(b) + 1, F.size(b)), lambda x, y: x.bitwiseXOR(y))
+    ).otherwise(F.col(a))
+    differ = F.zip_with(fold("x_fine", "y_fine"), fold("y_fine", "x_fine"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differ, F.lit(0), lambda total, x: total + x)
+
+
 def _may_link(percent: int) -> Column:
     """True for every linked pair: sizes and sketches differ by no more than a link allows."""
     a, b = F.col("x_n_shingles"), F.col("y_n_shingles")
     alike = F.least(a, b) * 100 >= F.greatest(a, b) * percent
-    return alike & (_apart("x_", "y_") * (100 + percent) <= (a + b) * (100 - percent))
+    near = lambda apart: apart * (100 + percent) <= (a + b) * (100 - percent)
+    return alike & near(_apart("x_", "y_")) & F.coalesce(near(_finely_apart()), F.lit(True))
 
 
 def _verified(pairs: DataFrame, summaries: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -211,14 +264,11 @@ def _verified(pairs: DataFrame, summaries: DataFrame, texts: DataFrame, size: in
     names = pairs.select(F.explode(F.array("x", "y")).alias("name")).distinct()
     ids = summaries.select("name", "id").join(names, "name").groupBy("name").agg(F.min("id").alias("id"))
     known = _marked(ids)
-    sets = texts.select("text", _bit("id").alias("bit"))
-    sets = sets.mapInArrow(_full_sets(size, known), "name long, shingles array<long>")
-    sets = stored(sets.join(names, "name", "left_semi").dropDuplicates(["name"]), "shingle-sets")
-    both = pairs.join(sets.select(F.col("name").alias("x"), F.col("shingles").alias("a")), "x")
-    both = both.join(sets.select(F.col("name").alias("y"), F.col("shingles").alias("b")), "y")
-    shared = F.size(F.array_intersect("a", "b"))
-    both = both.where(shared * 100 >= (F.size("a") + F.size("b") - shared) * percent)
-    return stored(both.select("x", "y"), "links")
+    named = texts.select("text", _bit("id").alias("bit")).mapInArrow(_named_texts(size, known), "name long, text string")
+    named = stored(named.join(names, "name", "left_semi").dropDuplicates(["name"]), "candidate-texts")
+    both = pairs.join(named.select(F.col("name").alias("x"), F.col("text").alias("a")), "x")
+    both = both.join(named.select(F.col("name").alias("y"), F.col("text").alias("b")), "y").select("x", "y", "a", "b")
+    return stored(both.mapInArrow(_linked(size, percent), "x long, y long"), "links")
 
 
 def _ring_pairs(members: DataFrame, joined: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -262,7 +312,7 @@ def near_copy_groups(
     id are compared by their own texts. Other columns are ignored.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    schema = "id long, n_shingles long, name long, ranges array<long>, " + ", ".join(f"{w} long" for w in _SKETCH)
+    schema = "id long, n_shingles long, name long, ranges array<long>, " + ", ".join(f"{w} long" for w in _SKETCH) + ", fine array<long>"
     summaries = texts.select("id", "text").mapInArrow(_summaries(size, percent), schema)
     summaries = stored(summaries, "shingle-summaries")
     filled = summaries.where("n_shingles > 0")
@@ -273,12 +323,13 @@ def near_copy_groups(
     regions = stored(regions.where("pivot != last").select("region", "pivot"), "pivots")
     members = stored(ranges.join(regions, "region").distinct(), "regions")
 
-    sketches = filled.select("name", "n_shingles", *_SKETCH).join(members.select("name").distinct(), "name", "left_semi")
+    sketches = filled.select("name", "n_shingles", *_SKETCH, "fine").join(members.select("name").distinct(), "name", "left_semi")
     sketches = stored(sketches.dropDuplicates(["name"]), "sketches")
     near = members.where("name != pivot").select("name", "pivot").distinct()
     near = near.join(_side(sketches, "x"), F.col("name") == F.col("x_name"))
     near = near.join(_side(sketches, "y"), F.col("pivot") == F.col("y_name")).where(_may_link(percent))
-    near = near.select(F.col("name").alias("x"), F.col("pivot").alias("y"))
+    nearest = F.min(F.struct(_apart("x_", "y_").alias("away"), F.col("pivot"))).alias("nearest")
+    near = near.groupBy("name").agg(nearest).select(F.col("name").alias("x"), F.col("nearest.pivot").alias("y"))
     joined = components(_verified(near, summaries, texts, size, percent))
 
     rest = _verified(_ring_pairs(members, joined, sketches, percent), summaries, texts, size, percent)
