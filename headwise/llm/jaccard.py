@@ -82,8 +82,8 @@ def size_classes(percent: int, largest: int = 1 << 31) -> tuple[np.ndarray, np.n
     return np.array(starts[:-1]), (100 - percent) * top // percent
 
 
-def _ranges(row, value, sizes, percent) -> tuple[np.ndarray, np.ndarray]:
-    """``(row, signature)`` of each text's ranges, for every class in which it can link.
+def _ranges(row, value, sizes, percent) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(row, signature)`` of each text's ranges, for every class in which it can link, and how many a link shares at least.
 
     Ranges are half as many again as the shingles in which a linked pair can differ. A text
     with more filled ranges than that shares a filled one with every text it links with. Only
@@ -94,7 +94,7 @@ def _ranges(row, value, sizes, percent) -> tuple[np.ndarray, np.ndarray]:
     own = np.searchsorted(starts, sizes, "right") - 1
     below = np.searchsorted(starts, np.maximum(-(-sizes * percent // 100), 1), "right") - 1
     spread = (value >> np.uint64(32)).astype(np.int64)
-    found = []
+    found, need = [], np.full(len(sizes), np.iinfo(np.int64).max)
     for level, wanted in ((own, np.ones(len(sizes), bool)), (below, below < own)):
         use = wanted[row]
         if not use.any():
@@ -116,13 +116,16 @@ def _ranges(row, value, sizes, percent) -> tuple[np.ndarray, np.ndarray]:
         tag = (level[owner].astype(np.uint64) << np.uint64(32)) + number.astype(np.uint64)
         filled = np.zeros(total, bool)
         filled[place[change]] = True
-        enough = np.bincount(owner[filled], minlength=len(sizes)) > differ[level]
+        full = np.bincount(owner[filled], minlength=len(sizes))
+        enough = full > differ[level]
+        shared = np.where(enough, full, ranges[level]) - differ[level]
+        need[texts] = np.minimum(need, shared)[texts]
         kept = filled | ~enough[owner]
         found.append((owner[kept], mix(sums[:total] + mix(tag + np.uint64(1)))[kept]))
     owner = np.concatenate([f[0] for f in found]) if found else np.zeros(0, np.int64)
     signature = np.concatenate([f[1] for f in found]) if found else np.zeros(0, np.uint64)
     order = np.argsort(owner, kind="stable")
-    return owner[order], signature[order]
+    return owner[order], signature[order], need
 
 
 def _fine_sketches(row, value, sizes) -> pa.Array:
@@ -161,7 +164,7 @@ def _summaries(size: int, percent: int):
                 place = row * bits + (value % np.uint64(bits)).astype(np.int64)
                 flipped = (np.bincount(place, minlength=n * bits) & 1).astype(np.uint8)
                 sketch = np.packbits(flipped.reshape(n, bits), axis=1).view(np.int64)
-                owner, signature = _ranges(row, value, sizes, percent)
+                owner, signature, need = _ranges(row, value, sizes, percent)
                 places = np.r_[0, np.cumsum(np.bincount(owner, minlength=n))].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -171,8 +174,9 @@ def _summaries(size: int, percent: int):
                         pa.ListArray.from_arrays(pa.array(places), pa.array(signature.view(np.int64))),
                         *(pa.array(np.ascontiguousarray(sketch[:, i])) for i in range(SKETCH_WORDS)),
                         _fine_sketches(row, value, sizes),
+                        pa.array(need),
                     ],
-                    names=["id", "n_shingles", "name", "ranges", *_SKETCH, "fine"],
+                    names=["id", "n_shingles", "name", "ranges", *_SKETCH, "fine", "need"],
                 )
 
     return run
@@ -312,16 +316,24 @@ def near_copy_groups(
     id are compared by their own texts. Other columns are ignored.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    schema = "id long, n_shingles long, name long, ranges array<long>, " + ", ".join(f"{w} long" for w in _SKETCH) + ", fine array<long>"
+    schema = "id long, n_shingles long, name long, ranges array<long>, " + ", ".join(f"{w} long" for w in _SKETCH) + ", fine array<long>, need long"
     summaries = texts.select("id", "text").mapInArrow(_summaries(size, percent), schema)
     summaries = stored(summaries, "shingle-summaries")
     filled = summaries.where("n_shingles > 0")
 
     # Regions are ranges that different sets share; equal sets count as one from here on.
-    ranges = filled.select("name", F.explode("ranges").alias("region"))
-    regions = ranges.groupBy("region").agg(F.min("name").alias("pivot"), F.max("name").alias("last"))
-    regions = stored(regions.where("pivot != last").select("region", "pivot"), "pivots")
-    members = stored(ranges.join(regions, "region").distinct(), "regions")
+    ranges = filled.select("name", "need", F.explode("ranges").alias("region"))
+    shared = ranges.groupBy("region").agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a != b")
+    members = stored(ranges.join(stored(shared.select("region"), "shared-ranges"), "region").distinct(), "memberships")
+    # Who shares too few ranges with all others together links with none of them.
+    able = members.groupBy("name").agg(F.count("*").alias("n"), F.max("need").alias("need")).where("n >= need")
+    members = members.select("name", "region").join(able.select("name"), "name", "left_semi")
+    regions = members.groupBy("region").agg(
+        F.min("name").alias("pivot"), F.max("name").alias("last"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("name")).alias("who")
+    )
+    # Copies share many ranges; of regions with the same members one is enough.
+    regions = regions.where("pivot != last").groupBy("pivot", "last", "n", "who").agg(F.min("region").alias("region"))
+    members = stored(members.join(regions.select("region", "pivot"), "region"), "regions")
 
     sketches = filled.select("name", "n_shingles", *_SKETCH, "fine").join(members.select("name").distinct(), "name", "left_semi")
     sketches = stored(sketches.dropDuplicates(["name"]), "sketches")
