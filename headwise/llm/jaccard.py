@@ -8,10 +8,10 @@ sets can differ in, so linked texts agree on at least one whole range. Texts tha
 agree on a range form a region, and its smallest id is the pivot.
 
 1. Every text is compared with the nearest pivot of its regions. Most copies link here.
-2. Regions whose members are not yet in one component are cut again into rings of
-   distance from the pivot. By the triangle inequality a link spans neighbouring
-   rings only, so members are replicated to the rings beside their own and meet
-   there when their components differ.
+2. In regions whose members are not yet in one component, those outside the largest
+   component are compared with all others. Large regions are first cut into rings of
+   distance from a new pivot, and rings that stay large are cut again. By the triangle
+   inequality a link spans neighbouring rings only, so members also visit the ring below their own.
 3. Candidates are verified on the full shingle sets of their texts.
 
 Distances in steps 1 and 2 are taken between parity sketches: each shingle flips
@@ -37,6 +37,12 @@ from headwise.llm.words import mix, spaced_words, text_groups, words_of
 SKETCH_WORDS = 16
 _SKETCH = [f"w{i}" for i in range(SKETCH_WORDS)]
 _KNOWN_BITS = 1 << 24
+#: Groups with more pairs than this are cut into rings, as long as fewer than ``MOST_TRIES`` pivots in a row fail to halve them.
+FEW_PAIRS = 250_000
+MOST_TRIES = 2
+MOST_LEVELS = 40
+#: Members on each side of a comparison within one task.
+BLOCK_MEMBERS = 2_048
 
 
 def shingle_sets(texts, size: int, alphabet) -> tuple[np.ndarray, np.ndarray]:
@@ -275,32 +281,92 @@ def _verified(pairs: DataFrame, summaries: DataFrame, texts: DataFrame, size: in
     return stored(both.mapInArrow(_linked(size, percent), "x long, y long"), "links")
 
 
-def _ring_pairs(members: DataFrame, joined: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs in regions whose members are still in several components."""
-    members = members.join(joined.withColumnRenamed("id", "name"), "name", "left")
-    members = members.withColumn("component", F.coalesce("component", "name"))
-    unsettled = members.groupBy("region").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-    members = members.join(unsettled.where("a != b").select("region"), "region", "left_semi")
-    members = members.join(_side(sketches, "x"), F.col("name") == F.col("x_name"))
-    members = members.join(_side(sketches, "p"), F.col("pivot") == F.col("p_name"))
-    members = members.select(
-        "region", "component", *(c for c in members.columns if c.startswith("x_")), _apart("x_", "p_").alias("away")
+def _unsettled(members: DataFrame) -> DataFrame:
+    """Members of groups that still hold several components, with the group's size ``n``, its largest
+    component ``main`` and how many members the others have (``rest``)."""
+    parts = members.groupBy("group", "component").agg(F.count("*").alias("k"), F.bit_and("guest").alias("guest"))
+    groups = parts.groupBy("group").agg(
+        F.sum("k").alias("n"), F.max(F.struct("k", "component")).alias("main"), F.bit_and("guest").alias("guest")
     )
-    members = stored(members, "unsettled-regions")
-    # No link of the region spans more than ``width``, so it joins the same or neighbouring rings.
-    width = members.groupBy("region").agg(
-        (F.floor(F.max("x_n_shingles") * (100 - percent) / percent) + 1).alias("width")
+    groups = groups.select("group", "n", F.col("main.component").alias("main"), (F.col("n") - F.col("main.k")).alias("rest"), "guest")
+    return members.join(groups.where("rest > 0 and guest = 0").drop("guest"), "group")
+
+
+def _opposed(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two sides to join on ``group, x_block, y_block``: who is outside the largest component, and everyone.
+
+    Members of the largest component never meet each other. Both sides are dealt out in
+    blocks, so no task compares more than a pair of blocks at once.
+    """
+    blocks = lambda count: F.ceil(F.col(count) / BLOCK_MEMBERS).cast("int")
+    own = lambda count: F.pmod(F.xxhash64("name"), blocks(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), blocks(count) - 1))
+    x = members.where("component != main").withColumn("x_block", own("rest")).withColumn("y_block", every("n"))
+    y = members.withColumn("y_block", own("n")).withColumn("x_block", every("rest"))
+    key = ["group", "x_block", "y_block"]
+    x = x.select(*key, "component", "guest", F.col("name").alias("x_name"))
+    return x, y.select(*key, F.col("component").alias("other"), F.col("guest").alias("other_guest"), F.col("name").alias("y_name"), "main")
+
+
+def _opposed_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components in a group whose sketches allow a link."""
+    x, y = _opposed(members)
+    x, y = x.join(_side(sketches, "x"), "x_name"), y.join(_side(sketches, "y"), "y_name")
+    once = (F.col("other") == F.col("main")) | (F.col("x_name") < F.col("y_name"))
+    apart = (F.col("component") != F.col("other")) & (F.col("guest").bitwiseAND(F.col("other_guest")) == 0)
+    pairs = x.join(y, ["group", "x_block", "y_block"]).where(apart & once & _may_link(percent))
+    return pairs.select(F.least("x_name", "y_name").alias("x"), F.greatest("x_name", "y_name").alias("y"))
+
+
+def _rings(members: DataFrame, sketches: DataFrame, percent: int, level: int) -> DataFrame:
+    """Cut every group into rings around a new pivot from outside its largest component.
+
+    No link of a group spans more than ``width``, so it joins the same or neighbouring rings.
+    Each member is at home in its ring and a guest in the one below. Two that are guests of the
+    same level meet at home as well, so bit ``level`` of ``guest`` tells which pairs to leave out.
+    """
+    pivots = members.groupBy("group").agg(
+        F.min(F.when(F.col("component") != F.col("main"), F.struct(F.xxhash64("name", F.lit(level)), "name"))).alias("pivot"),
+        (F.floor(F.max("n_shingles") * (100 - percent) / percent) + 1).alias("width"),
     )
-    members = members.join(width, "region").withColumn("ring", F.floor(F.col("away") / F.col("width")))
-    x = members.drop("away", "width")
-    y = members.select(
-        "region",
-        F.explode(F.expr("sequence(ring - 1, ring + 1)")).alias("ring"),
-        F.col("component").alias("other"),
-        *(F.col(c).alias("y_" + c[2:]) for c in members.columns if c.startswith("x_")),
+    pivots = pivots.select("group", "width", F.col("pivot.name").alias("p_name")).join(_side(sketches, "p").drop("p_n_shingles", "p_fine"), "p_name")
+    rows = members.join(_side(sketches, "x").drop("x_n_shingles", "x_fine"), F.col("name") == F.col("x_name")).join(pivots, "group")
+    ring = F.floor(_apart("x_", "p_") / F.col("width"))
+    rows = rows.select("group", "name", "n_shingles", "component", "guest", "tries", F.col("n").alias("before"), ring.alias("ring"))
+    guest = F.col("guest").bitwiseOR(F.lit(1 << level))
+    places = F.array(F.struct(F.col("ring").alias("at"), F.col("guest").alias("as")), F.struct((F.col("ring") - 1).alias("at"), guest.alias("as")))
+    rows = rows.withColumn("place", F.explode(places)).where("place.at >= 0")
+    return rows.withColumns({"group": F.xxhash64("group", "place.at"), "guest": F.col("place.as")}).drop("place", "ring")
+
+
+def _ring_pairs(members: DataFrame, joined: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs in regions whose members are still in several components.
+
+    Groups with few pairs are compared at once. Larger ones are cut into rings around new
+    pivots, again and again, until they are small or pivots no longer halve them.
+    """
+    members = members.join(joined.withColumnRenamed("id", "name"), "name", "left").join(sketches.select("name", "n_shingles"), "name")
+    members = members.select(
+        F.col("region").alias("group"),
+        "name",
+        "n_shingles",
+        F.coalesce("component", "name").alias("component"),
+        F.lit(0).cast("long").alias("guest"),
+        F.lit(0).alias("tries"),
+        F.lit(None).cast("long").alias("before"),
     )
-    pairs = x.join(y, ["region", "ring"]).where((F.col("component") < F.col("other")) & _may_link(percent))
-    return pairs.select(F.col("x_name").alias("x"), F.col("y_name").alias("y")).distinct()
+    pairs = []
+    for level in range(MOST_LEVELS + 1):
+        members = _unsettled(members)
+        tries = F.when(F.col("n") * 2 > F.col("before"), F.col("tries") + 1).otherwise(0)
+        members = stored(members.withColumn("tries", tries), "unsettled-groups")
+        small = (F.col("n") * F.col("rest") <= FEW_PAIRS) | (F.col("tries") >= MOST_TRIES) | F.lit(level == MOST_LEVELS)
+        pairs.append(_opposed_pairs(members.where(small), sketches, percent))
+        members = members.where(~small)
+        if members.isEmpty():
+            break
+        members = _rings(members, sketches, percent, level)
+    return reduce(DataFrame.unionAll, pairs).distinct()
 
 
 def near_copy_groups(

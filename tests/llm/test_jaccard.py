@@ -86,3 +86,28 @@ def test_documents_table_equals_all_pairs(spark, folder):
     rows = [tuple(r) for r in docs.select("doc_id", "text").collect()]
     found = jaccard.near_copy_groups(docs, size=3, percent=90)
     assert sorted(map(tuple, found.collect())) == brute_force(rows, 3, 90)
+
+
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+def test_regions_cut_by_many_pivots_equal_all_pairs(spark, monkeypatch, size, percent):
+    monkeypatch.setattr(jaccard, "FEW_PAIRS", 3)
+    monkeypatch.setattr(jaccard, "BLOCK_MEMBERS", 2)
+    rng = random.Random(7)
+    base = words(rng, 60)
+    rows = edited_copies(size + 1)
+    # Texts that share much of one passage, at similarities on both sides of the limit.
+    for i in range(60):
+        text = list(base)
+        for at in rng.sample(range(60), rng.randint(0, 4)):
+            text[at] = rng.choice(["new", "other", f"own{i}"])
+        rows.append((1000 + i, " ".join(text)))
+    found = jaccard.near_copy_groups(spark.createDataFrame(rows, SCHEMA), size=size, percent=percent)
+    assert sorted(map(tuple, found.collect())) == brute_force(rows, size, percent)
+
+
+def test_members_of_the_largest_component_never_meet(spark):
+    rows = [(5, i, 10, 0, 0) for i in range(3000)] + [(5, 9000, 10, 9000, 0), (6, 1, 10, 1, 0), (6, 2, 10, 1, 0)]
+    members = spark.createDataFrame(rows, "group long, name long, n_shingles long, component long, guest long")
+    x, y = jaccard._opposed(jaccard._unsettled(members))
+    met = x.join(y, ["group", "x_block", "y_block"])
+    assert met.count() == 3001 and {r[0] for r in met.select("x_name").distinct().collect()} == {9000}
