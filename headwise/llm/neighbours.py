@@ -248,6 +248,13 @@ def nearest(
         blocks = F.sequence(F.lit(0), F.lit(last))
     here = ordered.where("not query").select("curve", block(F.col("place")).alias("block"), "id").join(distinct, "id")
     asks = ordered.where("query").select(F.col("curve").alias("curve"), F.explode(blocks).alias("block"), F.col("id").alias("id"))
-    asks = asks.join(asked, "id")
-    found = asks.groupBy("curve", "block").cogroup(here.groupBy("curve", "block")).applyInPandas(_search(k), _FOUND)
+    # Many queries can ask for one block, so they are split by their own number and each part meets the block.
+    parts = asks.groupBy("curve", "block").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("parts"))
+    parts = stored(parts, "query-parts")
+    here = here.join(parts, ["curve", "block"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    asks = asks.join(parts.select(*(F.col(c).alias(c) for c in parts.columns)), ["curve", "block"])
+    asks = asks.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).join(asked, "id")
+    key = ["curve", "block", "part"]
+    found = asks.select(*key, "id", "vector").groupBy(*key).cogroup(here.select(*key, "vector", "copies").groupBy(*key))
+    found = found.applyInPandas(_search(k), _FOUND)
     return _merged(stored(found, "window-neighbours"), k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

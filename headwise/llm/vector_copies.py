@@ -186,16 +186,18 @@ def vector_copies(
     )
     located = stored(located.withColumn("home", F.element_at("cells", 1)), "located-vectors")
 
-    # Cells above ``block_rows`` are split on both sides, and every block meets every other.
-    cells = located.groupBy("label", F.col("home").alias("cell")).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    cells = stored(cells, "cells")
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    # Residents and visitors of a cell are each split by their own number, and every block meets every other.
+    blocks = lambda name: F.ceil(F.count("*") / block_rows).cast("int").alias(name)
+    cells = located.groupBy("label", F.col("home").alias("cell")).agg(blocks("resident_blocks"))
+    visits = located.select("label", F.explode("cells").alias("cell")).groupBy("label", "cell").agg(blocks("visitor_blocks"))
+    cells = stored(cells.join(visits, ["label", "cell"]), "cells")
+    block = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     residents = located.withColumn("cell", F.col("home")).join(cells, ["label", "cell"])
-    residents = residents.withColumn("to", block).withColumn("from", every)
+    residents = residents.withColumn("to", block("resident_blocks")).withColumn("from", every("visitor_blocks"))
     visitors = located.select(*(F.col(c).alias(c) for c in ("id", "copies", "label", "unit", "home")), F.explode("cells").alias("cell"))
     visitors = visitors.join(cells.select(*(F.col(c).alias(c) for c in cells.columns)), ["label", "cell"])
-    visitors = visitors.withColumn("from", block).withColumn("to", every)
+    visitors = visitors.withColumn("from", block("visitor_blocks")).withColumn("to", every("resident_blocks"))
     key = ["label", "cell", "from", "to"]
     found = visitors.select(*key, "id", "copies", "unit", "home").groupBy(*key).cogroup(
         residents.select(*key, "id", "copies", "unit", "cells").groupBy(*key)

@@ -138,3 +138,45 @@ def test_hilbert_keys_visit_neighbouring_cells():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     path = cells[np.argsort(neighbours.hilbert_keys(cells, 3))]
     assert (np.abs(np.diff(path, axis=0)).sum(1) == 1).all()
+
+
+def bounded(compare, most: int):
+    """Fail when a comparison gets more than ``most`` rows on either side."""
+
+    def make(*args):
+        run = compare(*args)
+
+        def checked(x, y):
+            if max(len(x), len(y)) > most:
+                raise ValueError(f"{len(x)} and {len(y)} rows in one comparison")
+            return run(x, y)
+
+        return checked
+
+    return make
+
+
+def test_visitors_of_sparse_cells_come_in_blocks(spark, monkeypatch):
+    # A dense cluster next to a few lone vectors, in a grid in which every vector visits every cell.
+    rng = np.random.default_rng(4)
+    dense = np.eye(8)[0] + rng.normal(size=(300, 8)) * 0.05
+    rows = [(i, x.tolist(), 1) for i, x in enumerate([*dense, *rng.normal(size=(12, 8))])]
+    fit = vector_copies.fit_grid
+
+    def all_cells(sample, total, cosine):
+        grid = fit(sample, total, cosine, cell_rows=20)
+        return grid._replace(visits=len(grid.left) * len(grid.right))
+
+    monkeypatch.setattr(vector_copies, "fit_grid", all_cells)
+    monkeypatch.setattr(vector_copies, "_compare", bounded(vector_copies._compare, 100))
+    found = vector_copies.vector_copies(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), block_rows=50)
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == linked(rows, 0.93)
+
+
+def test_queries_of_a_curve_block_come_in_parts(spark, monkeypatch):
+    rows = clustered(6, 30)
+    table = spark.createDataFrame(rows, SCHEMA)
+    asked = [(1000 + i, v, label) for i, v, label in clustered(7, 300)]
+    monkeypatch.setattr(neighbours, "_search", bounded(neighbours._search, 100))
+    found = by_query(neighbours.nearest(table, spark.createDataFrame(asked, SCHEMA), k=5, recall=1.0, block_rows=50))
+    assert len(found) == 300 and all(len(near) == 5 for near in found.values())
