@@ -157,25 +157,29 @@ def _reached(chain: DataFrame) -> DataFrame:
         jumps = stored(jumps.join(second, ["file", "to"]).select("file", "link", F.col("last").alias("to"), F.col("end").alias("entry")), "jumps")
 
 
+def _with_offsets(pieces: DataFrame) -> DataFrame:
+    """Add the ``offset`` in the file of the magic before each piece (``file, split, at, length``)."""
+    magic = F.lit(len(MAGIC))
+    sizes = pieces.groupBy("file", "split").agg(F.sum(F.col("length") + magic).alias("size"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("file", "split", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
+    within = Window.partitionBy("file", "split").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.col("length") + magic).over(within), F.lit(0))
+    pieces = pieces.withColumn("within", before).join(starts, ["file", "split"])
+    return pieces.withColumn("offset", F.col("start") + F.col("within") - magic).drop("start", "within")
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read every record that the boundary chain of its file reaches.
 
     Returns one row per record: ``record`` and ``refers_to`` (record ids), ``type``, ``bytes`` and
     ``digest`` of its payload (for a revisit, of the payload that it stands for). Files
     hold uncompressed records with ``\\r\\n`` line ends. A chain ends where a record is cut off or
-    malformed. Records whose payload holds the magic are hashed from their whole
-    file, which must then fit in an executor's memory and be under 2 GB.
+    malformed. A payload that holds the magic is put together again from its pieces.
     """
     found = stored(_candidates(spark, path), "warc-candidates")
-    magic = F.lit(len(MAGIC))
-    sizes = found.groupBy("file", "split").agg(F.sum(F.col("length") + magic).alias("size"))
-    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("file", "split", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
-    within = Window.partitionBy("file", "split").orderBy("at")
-    before = F.coalesce(F.sum(F.col("length") + magic).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    found = found.withColumn("within", before).join(starts, ["file", "split"])
-    # A piece starts behind its magic; the bytes before a file's first magic are no candidate.
-    found = found.withColumn("offset", F.col("start") + F.col("within") - magic).where("offset >= 0")
+    # The bytes before a file's first magic are no candidate.
+    magic, found = F.lit(len(MAGIC)), _with_offsets(found).where("offset >= 0")
     ends = F.when(F.col("type").isNotNull(), F.col("offset") + magic + F.col("block_start") + F.col("block_bytes") + 4)
     found = found.withColumn("successor", ends)
 
@@ -184,7 +188,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     follows = F.coalesce(F.lag("successor").over(by_offset) == F.col("offset"), F.lit(False))
     found = found.withColumn("head", F.when(~follows, F.col("offset")))
     found = found.withColumn("link", F.last("head", ignorenulls=True).over(by_offset)).drop("head")
-    found = stored(found.drop("start", "within", "at", "length"), "warc-chain")
+    found = stored(found.drop("at", "length"), "warc-chain")
     links = found.groupBy("file", "link").agg(F.min("offset").alias("first"), F.max(F.struct("offset", "successor")).alias("last"))
     targets = found.select("file", F.col("offset").alias("next_offset"), F.col("link").alias("next_link"))
     links = links.select("file", "link", "first", F.col("last.successor").alias("next_offset"))
@@ -201,26 +205,38 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         F.when(F.col("type") == "revisit", F.col("stated")).otherwise(F.col("bytes")).alias("bytes"),
         F.when(F.col("type") == "revisit", F.col("declared")).otherwise(F.col("digest")).alias("digest"),
     )
-    return plain.unionByName(_from_whole_files(spark, records.where("not whole")).select(kept))
+    return plain.unionByName(_from_pieces(spark, records.where("not whole")).select(kept))
 
 
-def _from_whole_files(spark: SparkSession, records: DataFrame) -> DataFrame:
-    """Payload size and digest of records that hold the magic themselves, cut from their files."""
-    wanted = records.groupBy("file").agg(
-        F.collect_list(F.struct("record", "refers_to", "type", "offset", "block_start", "block_bytes")).alias("records")
-    )
+def _from_pieces(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """Payload size and digest of records that hold the magic themselves, joined from all their pieces."""
     files = [row[0] for row in records.select("file").distinct().collect()]
     if not files:
         return records
-    content = spark.read.format("binaryFile").load(files).select(F.col("_metadata.file_path").alias("file"), "content")
-    cut = lambda r: F.struct(
-        r["record"].alias("record"),
-        r["refers_to"].alias("refers_to"),
-        r["type"].alias("type"),
-        F.struct(*_payload(F.substring(F.col("content"), (r["offset"] + len(MAGIC) + r["block_start"] + 1).cast("int"), r["block_bytes"].cast("int")))).alias("payload"),
+    pieces = spark.read.option("lineSep", MAGIC).text(files).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"),
+        F.octet_length("value").cast("long").alias("length"),
+        F.col("value").alias("text"),
     )
-    rows = content.join(wanted, "file").select(F.explode(F.transform("records", cut)).alias("r"))
-    return rows.select("r.record", "r.refers_to", "r.type", "r.payload.bytes", "r.payload.digest")
+    pieces = stored(pieces, "payload-pieces")
+    # A piece belongs to the last of the records that starts before it, in its own split or an earlier one.
+    starts = records.select("file", "offset", F.struct("offset", "successor").alias("start"))
+    placed = _with_offsets(pieces.drop("text")).join(starts, ["file", "offset"], "left")
+    so_far = Window.partitionBy("file", "split").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    carried = placed.groupBy("file", "split").agg(F.max("start").alias("last"))
+    carried = carried.select("file", "split", F.last("last", ignorenulls=True).over(earlier).alias("carried"))
+    placed = placed.withColumn("own", F.last("start", ignorenulls=True).over(so_far)).join(carried, ["file", "split"])
+    placed = placed.withColumn("owner", F.coalesce("own", "carried")).where(F.col("offset") < F.col("owner.successor"))
+    placed = placed.select("file", "split", "at", F.col("offset").alias("place"), F.col("owner.offset").alias("offset"))
+    texts = pieces.select("file", "split", "at", "text").join(placed, ["file", "split", "at"]).groupBy("file", "offset")
+    texts = texts.agg(F.array_sort(F.collect_list(F.struct("place", "text"))).alias("parts"))
+    texts = texts.select("file", "offset", F.array_join("parts.text", MAGIC).cast("binary").alias("piece"))
+    rows = records.drop("bytes", "digest", "stated").join(texts, ["file", "offset"], "left")
+    block = F.substring("piece", F.col("block_start").cast("int") + 1, F.least("block_bytes", F.lit(2**31 - 1)).cast("int"))
+    return rows.select("record", "refers_to", "type", *_payload(block))
 
 
 def archive_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:

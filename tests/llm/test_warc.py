@@ -53,6 +53,15 @@ def test_splits_inside_records(spark):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_payloads_that_hold_the_magic_need_no_whole_file(spark):
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    try:
+        pages = [(i, "u", f"{i} " * 300 + "WARC/1.0\r\n" * (i == 7)) for i in range(20)]
+        assert listed(warc.archive_pages(spark.createDataFrame(pages, SCHEMA).coalesce(1))) == expected(pages)
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
 def test_empty_table(spark):
     assert listed(warc.archive_pages(spark.createDataFrame([], SCHEMA))) == []
 
