@@ -22,6 +22,9 @@ from headwise.sources.landed import landed_body
 from headwise.sources.store import read_store, write_table
 from headwise.task import LabelTask
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _run_available(query) -> None:
     query.awaitTermination()
@@ -67,35 +70,38 @@ def stream_call_outcomes(
     replies_stream: DataFrame,
     out_path: str,
     checkpoint_path: str,
-    late_log_delay: str = "1 day",
     trigger: dict | None = None,
 ) -> None:
     """Running counts of distinct calls per (model, status), kept in checkpointed state.
 
-    The log is at least once: a copy of a row is identical to it, logged_at
-    included, so copies are removed with a watermark on logged_at. The dedup
-    state then holds only the call ids of the last ``late_log_delay`` of log
-    time instead of every call id ever seen. Each micro-batch writes the full
-    counts to ``out_path/epoch=<id>``; a replayed epoch rewrites its own folder.
+    The log is at least once and may arrive in any order, so a call counts whenever it comes:
+    the state holds every call id seen, in a store on disk that outgrows memory. Each
+    micro-batch writes the full counts to ``out_path/epoch=<id>``; a replayed epoch rewrites
+    its own folder.
     """
 
     def write_counts(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/epoch={epoch_id}")
 
     counts = (
-        replies_stream.withWatermark("logged_at", late_log_delay)
-        .dropDuplicatesWithinWatermark(["call_id"])
+        replies_stream.dropDuplicates(["call_id"])
         .withColumn("status", call_status("error", "n_choices", "content"))
         .groupBy("model", "status")
         .agg(F.count(F.lit(1)).alias("calls"))
     )
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(write_counts)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    spark = replies_stream.sparkSession
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _DISK_STATE)
+    try:
+        query = (
+            counts.writeStream.outputMode("complete")
+            .foreachBatch(write_counts)
+            .option("checkpointLocation", checkpoint_path)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
+    finally:
+        spark.conf.set(_STATE_STORE, before)
     _run_available(query)
 
 

@@ -93,3 +93,21 @@ def test_call_outcome_stream_keeps_counts_across_restarts(spark, data_dir, scrat
     }
     got = {(r.model, r.status): r.calls for r in latest_epoch(spark, out).collect()}
     assert got == want
+
+
+def test_call_outcome_stream_counts_calls_that_arrive_days_late(spark, scratch):
+    from headwise.streaming.labelling import latest_epoch, stream_call_outcomes
+
+    schema = "call_id string, model string, error string, n_choices int, content string, logged_at timestamp"
+    landing, out, checkpoint = (os.path.join(scratch, name) for name in ("landing", "counts", "checkpoint"))
+    # Made-up calls, the newest day first; each day repeats a call of the day before.
+    for day in (9, 6, 3):
+        rows = spark.range(day * 10, day * 10 + 31).selectExpr(
+            "cast(id as string) call_id", "'m' model", "cast(null as string) error", "1 n_choices", "'x' content",
+            f"timestamp'2024-01-0{day} 00:00:00' logged_at",
+        )
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        stream_call_outcomes(spark.readStream.schema(schema).parquet(landing), out, checkpoint)
+    assert sum(r.calls for r in latest_epoch(spark, out).collect()) == len({c for d in (9, 6, 3) for c in range(d * 10, d * 10 + 31)})
+    offsets = spark.read.text(os.path.join(checkpoint, "offsets"))
+    assert offsets.where("value like '%RocksDBStateStoreProvider%'").count() > 0
