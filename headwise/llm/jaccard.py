@@ -124,7 +124,8 @@ def _ranges(row, value, sizes, percent) -> tuple[np.ndarray, np.ndarray, np.ndar
         filled[place[change]] = True
         full = np.bincount(owner[filled], minlength=len(sizes))
         enough = full > differ[level]
-        shared = np.where(enough, full, ranges[level]) - differ[level]
+        # A partner may give its filled ranges only, and is sure to share one of them.
+        shared = np.where(enough, full - differ[level], 1)
         need[texts] = np.minimum(need, shared)[texts]
         kept = filled | ~enough[owner]
         found.append((owner[kept], mix(sums[:total] + mix(tag + np.uint64(1)))[kept]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from headwise.llm import jaccard
@@ -111,3 +112,16 @@ def test_members_of_the_largest_component_never_meet(spark):
     x, y = jaccard._opposed(jaccard._unsettled(members))
     met = x.join(y, ["group", "x_block", "y_block"])
     assert met.count() == 3001 and {r[0] for r in met.select("x_name").distinct().collect()} == {9000}
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_as_many_ranges_as_each_needs(percent):
+    rng = np.random.default_rng(3)
+    for _ in range(3000):
+        large = rng.integers(1, 2**63, rng.integers(1, 40), dtype=np.uint64) * np.uint64(2)
+        small = large[: -(-len(large) * percent // 100)]
+        row = np.repeat([0, 1], [len(small), len(large)])
+        value = np.concatenate([np.sort(small), np.sort(large)])
+        owner, signature, need = jaccard._ranges(row, value, np.array([len(small), len(large)]), percent)
+        shared = len(np.intersect1d(signature[owner == 0], signature[owner == 1]))
+        assert shared >= need.max()
