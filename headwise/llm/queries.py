@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwise.llm import bpe, chat, jaccard, language, language_model, mixing, neighbours, toxicity, vector_copies, warc
+from headwise.llm import bpe, chat, jaccard, language, language_model, mixing, neighbours, packing, toxicity, vector_copies, warc
 from headwise.sources.tables import load_table
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -99,3 +99,10 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 embeddings with the largest inner product with every twentieth one."""
     table = load_table(spark, folder, "embeddings")
     return neighbours.nearest(table, table.where("vec_id % 20 = 0"), k=20)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents, tokenized and closed with token 0, into sequences of 1,024 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    out = packing.pack(load_table(spark, folder, "documents"), vocabulary, window=1024)
+    return out.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
