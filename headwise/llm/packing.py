@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -56,32 +57,36 @@ class Tokens:
         self.ids, self.first, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.held = 0
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def learn(self, pieces: set[str]) -> None:
         new = [p for p in pieces if p not in self.number]
         if not new:
             return
-        found = self.encode(new)
-        size = np.fromiter(map(len, found), np.int64, len(found))
+        found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+        size = np.bincount(np.array(found.word_ids, np.int64), minlength=len(new))
         self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(size) - size])
         self.size = np.concatenate([self.size, size])
-        self.ids = np.concatenate([self.ids, *found])
+        self.ids = np.concatenate([self.ids, np.array(found.ids, np.uint32)])
         self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
         self.held += sum(map(len, new)) + 100 * len(new)
 
-    def of(self, text: str) -> np.ndarray:
-        if not self.settled(text) or any(s in text for s in self.special):
-            return self.encode([text])[0]
-        pieces = self.cut(text)
+    def of(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
         if self.held > CACHE_BYTES:
             self.forget()
-        self.learn(set(pieces))
-        number = np.fromiter(map(self.number.__getitem__, pieces), np.int64, len(pieces))
-        size = self.size[number]
-        from_here = self.first[number] - np.cumsum(size) + size
-        return self.ids[np.repeat(from_here, size) + np.arange(size.sum())]
+        odd = [i for i, t in enumerate(texts) if not self.settled(t) or any(s in t for s in self.special)]
+        cut = [self.cut(t) for t in texts]
+        for i in odd:
+            cut[i] = []
+        self.learn(set().union(*cut))
+        count = np.fromiter(map(len, cut), np.int64, len(cut))
+        piece = np.fromiter(map(self.number.__getitem__, chain.from_iterable(cut)), np.int64, count.sum())
+        size = self.size[piece]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        ids = self.ids[np.repeat(self.first[piece] - ends[:-1], size) + np.arange(ends[-1])]
+        out = np.split(ids, ends[np.cumsum(count)[:-1]])
+        for i in odd:
+            out[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, np.uint32)
+        return out
 
 
 def _cut(vocabulary, window: int, end: int):
@@ -91,14 +96,14 @@ def _cut(vocabulary, window: int, end: int):
         for batch in batches:
             for low in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(low, _ROWS)
-                ids = [np.concatenate([tokens.of(text or ""), close]) for text in part.column(0).to_pylist()]
-                size = np.fromiter(map(len, ids), np.int64, len(ids))
+                ids = tokens.of([text or "" for text in part.column(0).to_pylist()])
+                size = np.fromiter(map(len, ids), np.int64, len(ids)) + 1
                 pieces = -(-size // window)
                 row = np.repeat(np.arange(len(ids)), pieces)
                 start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * window
                 length = np.minimum(window, size[row] - start)
                 places = np.concatenate([[0], 4 * np.cumsum(length)])
-                data = pa.py_buffer(np.concatenate(ids).astype("<u4").tobytes())
+                data = pa.py_buffer(np.concatenate([part for text in ids for part in (text, close)]).astype("<u4"))
                 cut = pa.Array.from_buffers(pa.large_binary(), len(row), [None, pa.py_buffer(places), data])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(1).take(pa.array(row)), pa.array(start), pa.array(length), pa.array(size[row]), cut.cast(pa.binary())],
@@ -219,9 +224,10 @@ def pack(
     pieces = rows.mapInArrow(_cut(shared, window, end), f"id {kind}, start long, length long, doc_tokens long, ids binary")
     order = F.xxhash64("id", "start", "ids")
     pieces = stored(pieces.withColumn("bucket", F.pmod(order, F.lit(_BUCKETS)).cast("int")), "pieces")
+    full, rest = pieces.where(F.col("length") == window), pieces.where(F.col("length") < window)
 
     # One count for each length and bucket gives both the histogram and the place where a bucket starts.
-    counts = stored(pieces.groupBy("length", "bucket").count(), "piece-counts")
+    counts = stored(rest.groupBy("length", "bucket").count(), "piece-counts")
     histogram = np.zeros(window + 1, np.int64)
     for length, count in counts.groupBy("length").agg(F.sum("count")).collect():
         histogram[length] = count
@@ -229,19 +235,25 @@ def pack(
     starts = counts.select("length", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
     within = Window.partitionBy("length", "bucket").orderBy(order, "id", "start")
     place = F.col("before") + F.row_number().over(within) - 1
-    placed = pieces.join(starts, ["length", "bucket"]).withColumn("place", place)
+    placed = rest.join(starts, ["length", "bucket"]).withColumn("place", place)
 
     # At most a few runs for each length of the window, whatever the size of the table.
     runs = spark.createDataFrame(plan(histogram, window), "run_length long, first long, last long, line long, step long")
     here = (F.col("length") == F.col("run_length")) & (F.col("place") >= F.col("first")) & (F.col("place") < F.col("last"))
     at = F.col("line") + (F.col("place") - F.col("first")) * F.col("step")
     placed = placed.join(F.broadcast(runs), here).withColumn("at", at)
+
+    # Full windows are sequences of their own, after all others.
+    sequences = -(-int(histogram @ np.arange(window + 1)) // window)
+    full = full.withColumn("at", (F.monotonically_increasing_id() + sequences) * window)
+
+    columns = ["id", "start", "length", "doc_tokens", "ids", "at"]
     room = F.lit(window) - F.col("at") % window
     part = lambda skip, length: F.struct(skip.cast("long").alias("skip"), length.cast("long").alias("part"))
     parts = F.when(F.col("length") <= room, F.array(part(F.lit(0), F.col("length")))).otherwise(
         F.array(part(F.lit(0), room), part(room, F.col("length") - room))
     )
-    return placed.select("*", F.inline(parts)).select(
+    return full.select(columns).unionAll(placed.select(columns)).select("*", F.inline(parts)).select(
         F.col("id").alias(id_column),
         (F.col("start") + F.col("skip")).alias("start"),
         F.col("part").alias("length"),

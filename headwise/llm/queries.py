@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwise.llm import bpe, chat, jaccard, language, language_model, mixing, neighbours, packing, toxicity, vector_copies, warc
+from headwise.llm import bpe, chat, jaccard, language, language_model, lexical_search, mixing, neighbours, packing, toxicity, vector_copies, warc
 from headwise.sources.tables import load_table
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -106,3 +106,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     out = packing.pack(load_table(spark, folder, "documents"), vocabulary, window=1024)
     return out.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    items = load_table(spark, folder, "benchmark")
+    return lexical_search.search(load_table(spark, folder, "documents"), items, k=10)

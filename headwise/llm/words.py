@@ -48,6 +48,11 @@ def letter_words() -> Alphabet:
     return _alphabet(b for b in range(128) if not chr(b).isalpha())
 
 
+def plain_words() -> Alphabet:
+    """Words are runs of ASCII letters, ASCII digits and non-ASCII characters; A-Z count as a-z."""
+    return _alphabet(b for b in range(128) if not chr(b).isalnum())
+
+
 class Texts(NamedTuple):
     """Neighbouring rows of a batch: their bytes, and where each row's text starts and ends."""
 
