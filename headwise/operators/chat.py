@@ -12,7 +12,8 @@ Paid calls must happen once per row. A ``mapInArrow`` step is evaluated once
 per action, never per consumer, but Spark re-runs it for a second action, for
 range sampling before a global sort, and for task retries. Callers therefore
 write replies to storage once and derive everything else from the stored copy
-(see ``headwise.sources.store``).
+(see ``headwise.sources.store``). With a ``journal`` each task also saves every
+reply as it arrives, and a retried task repeats only the calls in flight.
 
 Pacing (``rate_per_second``) holds the whole job, across all parallel tasks, to
 a shared request budget. Call slots lie on one clock-aligned grid: slot ``m``
@@ -37,6 +38,7 @@ from pyspark.sql import types as T
 
 from headwise.backends import BackendFactory
 from headwise.runtime import ship_code
+from headwise.sources.journal import Journal, TaskJournal
 
 CALL_COLUMNS = T.StructType(
     [
@@ -149,6 +151,7 @@ def _partition_caller(
     policy: CallPolicy,
     clock: Callable[[], float],
     sleep: Callable[[float], None],
+    journal: Journal | None = None,
 ):
     def call_with_retries(backend, value) -> tuple:
         """One row on a worker thread: its attempts, each retry after ``retry_wait``."""
@@ -172,16 +175,20 @@ def _partition_caller(
         backend = backend_factory()
         pacer = _Pacer(policy, slot, clock, sleep)
         pool = ThreadPoolExecutor(max_workers=policy.concurrency) if policy.threaded else None
+        saved = journal.task(slot) if journal is not None else None
         try:
             for batch in batches:
-                yield call_batch(batch, backend, pacer, pool)
+                yield call_batch(batch, backend, pacer, pool, saved)
         finally:
             if pool is not None:
                 pool.shutdown(wait=True)
+            if saved is not None:
+                saved.close()
 
-    def call_batch(batch: pa.RecordBatch, backend, pacer, pool) -> pa.RecordBatch:
+    def call_batch(batch: pa.RecordBatch, backend, pacer, pool, saved: TaskJournal | None) -> pa.RecordBatch:
         msgs = batch.column(batch.schema.get_field_index(messages_col)).to_pylist()
         n = len(msgs)
+        ids = batch.column(batch.schema.get_field_index(journal.id_column)).to_pylist() if saved is not None else None
         replies: list = [None] * n
         statuses: list = [None] * n
         attempts = [0] * n
@@ -190,8 +197,18 @@ def _partition_caller(
         started: list = [None] * n
         latencies: list = [None] * n
         if pool is not None:
+
+            def answer(i: int) -> tuple:
+                if saved is None:
+                    return call_with_retries(backend, msgs[i])
+                out = saved.answer(ids[i])
+                if out is None:
+                    out = call_with_retries(backend, msgs[i])
+                    saved.save(ids[i], out)
+                return out
+
             rows = [i for i in range(n) if msgs[i] is not None]
-            for i, out in zip(rows, pool.map(lambda i: call_with_retries(backend, msgs[i]), rows)):
+            for i, out in zip(rows, pool.map(answer, rows)):
                 replies[i], statuses[i], attempts[i], errors[i], n_choices[i], started[i], latencies[i] = out
         else:
             # Rows whose call raised wait in a heap until their pause is over, while the
@@ -215,6 +232,10 @@ def _partition_caller(
                     if msgs[i] is None:
                         statuses[i] = None
                         continue
+                    out = saved.answer(ids[i]) if saved is not None else None
+                    if out is not None:
+                        replies[i], statuses[i], attempts[i], errors[i], n_choices[i], started[i], latencies[i] = out
+                        continue
                 start = pacer.wait_turn()
                 reply, status, err, nc = _call_once(backend, model, _messages_of(msgs[i]))
                 end = clock()
@@ -226,6 +247,9 @@ def _partition_caller(
                     pacer.after_error()
                     if attempts[i] < policy.max_attempts:
                         heapq.heappush(retry_heap, (end + policy.retry_wait, i))
+                        continue
+                if saved is not None:
+                    saved.save(ids[i], (reply, status, attempts[i], err, nc, started[i], latencies[i]))
         extra = [
             pa.array(replies, pa.string()),
             pa.array(statuses, pa.string()),
@@ -251,11 +275,13 @@ def complete_chat(
     policy: CallPolicy = CallPolicy(),
     clock: Callable[[], float] = time.time,
     sleep: Callable[[float], None] = time.sleep,
+    journal: Journal | None = None,
 ) -> DataFrame:
     """Call the model once per row with the row's messages; append reply columns.
 
     Rows with null messages are not called (status null). Filter incomplete rows
-    out before this step: Spark does not push a later filter below it.
+    out before this step: Spark does not push a later filter below it. With a
+    ``journal`` every reply is saved as it arrives, under the row's id column.
     """
     ship_code()
     if df.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
@@ -269,7 +295,7 @@ def complete_chat(
         df = df.drop(*clash)
     schema = T.StructType(list(df.schema.fields) + list(CALL_COLUMNS.fields))
     return df.mapInArrow(
-        _partition_caller(backend_factory, model, messages_col, policy, clock, sleep), schema
+        _partition_caller(backend_factory, model, messages_col, policy, clock, sleep, journal), schema
     )
 
 

@@ -36,10 +36,22 @@ def require_columns(df: DataFrame, required: Sequence[str] = ("title", "link", "
 
 
 def ensure_label_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Append each absent label column as empty text; existing ones keep place and values."""
-    have = set(df.columns)
-    add = {c: F.lit("") for c in columns if c not in have}
-    return df.withColumns(add) if add else df
+    """Append each absent label column as empty text; existing ones keep place and values.
+
+    Names match case-sensitively. A column such as ``Reason`` beside the label ``reason`` is
+    possible only where ``spark.sql.caseSensitive`` is on; elsewhere Spark can't tell the two
+    apart, so the input is refused instead of overwritten.
+    """
+    add = [c for c in columns if c not in df.columns]
+    if df.sparkSession.conf.get("spark.sql.caseSensitive") != "true":
+        alike = {c.lower(): c for c in df.columns}
+        clash = next((c for c in add if c.lower() in alike), None)
+        if clash is not None:
+            raise ValueError(
+                f"column {alike[clash.lower()]!r} differs from the label column {clash!r} only by case; "
+                "rename it, or set spark.sql.caseSensitive to true"
+            )
+    return df.select("*", *(F.lit("").alias(c) for c in add)) if add else df
 
 
 def check_same_columns(existing: Sequence[str], incoming: Sequence[str]) -> None:

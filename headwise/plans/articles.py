@@ -201,7 +201,7 @@ def paced_completion_job(spark: SparkSession, folder: str) -> DataFrame:
     task = clickbait_task(spark, folder)
     out = labelled_run(
         spark, folder, task=task, rate_per_second=task.rate_per_second,
-        error_pause=task.error_pause_seconds, keep_call_log=True,
+        error_pause=task.error_pause_seconds, keep_call_log=True, save_replies=True,
     )
     return out.select("row_id", "reply", "status")
 
@@ -211,7 +211,7 @@ def paced_label_articles_job(spark: SparkSession, folder: str) -> DataFrame:
     task = clickbait_task(spark, folder)
     out = labelled_run(
         spark, folder, task=task, rate_per_second=task.rate_per_second,
-        error_pause=task.error_pause_seconds,
+        error_pause=task.error_pause_seconds, save_replies=True,
     )
     return out.select(*OUTPUT)
 

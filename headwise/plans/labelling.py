@@ -22,18 +22,20 @@ from __future__ import annotations
 
 import math
 import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headwise.backends import BackendFactory
 from headwise.functions.messages import chat_messages, request_md5, user_message
-from headwise.operators.chat import CallPolicy, complete_chat
+from headwise.operators.chat import CALL_COLUMNS, CallPolicy, complete_chat
 from headwise.operators.labels import attach_labels
 from headwise.operators.missing import filter_complete
 from headwise.operators.schema import ensure_label_columns, require_columns
+from headwise.sources.journal import Journal, read_journal
 from headwise.sources.store import commit_in_chunks, new_run_id, new_work_dir, read_store
 from headwise.plans.common import join_checked
 from headwise.task import LabelTask
@@ -61,6 +63,7 @@ def call_and_label(
     policy: CallPolicy | None = None,
     partitions: int | None = None,
     keep_call_log: bool = False,
+    journal: Journal | None = None,
 ) -> DataFrame:
     """Call the model for each request row and overwrite its label columns.
 
@@ -88,10 +91,19 @@ def call_and_label(
     spread = tasks.withColumn(
         "_messages", chat_messages(F.lit(task.system_prompt), user_message(task))
     )
-    called = complete_chat(spread, backend_factory, task.model, "_messages", policy)
+    called = complete_chat(spread, backend_factory, task.model, "_messages", policy, journal=journal)
+    return labels_of(called.drop("_messages"), task, keep_call_log)
+
+
+def labels_of(called: DataFrame, task: LabelTask, keep_call_log: bool = False) -> DataFrame:
+    """Overwrite the label columns of called rows, and drop the call log unless it is wanted."""
     labelled = attach_labels(called, task, processed="status", reply_col="reply")
-    drop = ["_messages"] + ([] if keep_call_log else list(CALL_LOG_COLUMNS))
-    return labelled.drop(*drop)
+    return labelled if keep_call_log else labelled.drop(*CALL_LOG_COLUMNS)
+
+
+def request_id(keys: Sequence[str]) -> Column:
+    """Tells a row's request apart from all others: its key, message and model."""
+    return F.md5(F.to_json(F.struct(*keys, "request_md5", "model")).cast("binary"))
 
 
 def call_tasks(spark, rate_per_second: float | None, latency_allowance: float = 30.0) -> int:
@@ -145,6 +157,7 @@ def label_articles(
     concurrency: int = 1,
     resume_run: str | None = None,
     redo_failed: bool = False,
+    save_replies: bool = False,
 ) -> DataFrame:
     """Label every complete row once and return the rows this run committed.
 
@@ -160,6 +173,9 @@ def label_articles(
     reads little more than that run's files however large the store grows.
     ``redo_failed`` makes a resume count only successful commits as done, so a
     follow-up run calls again for rows whose committed call failed.
+    ``save_replies`` keeps every reply from the moment it arrives, in the folder
+    ``<store_path>.replies``. A retried task then repeats only its calls in flight, and so does a
+    run that resumes after a crash: it commits the saved replies first.
     """
     keys = [key] if isinstance(key, str) else list(key)
     spark = df.sparkSession
@@ -177,11 +193,29 @@ def label_articles(
                 done.select(*keys, "request_md5"), [*keys, "request_md5"], "left_anti"
             ).select(*requests.columns)
     policy = run_policy(rate_per_second, error_pause, max_attempts, retry_delay, concurrency)
+    replies_path = f"{store_path.rstrip('/')}.replies"
+
+    def in_store_order(out: DataFrame) -> DataFrame:
+        out = out.drop("_request_id")
+        return out.select(*[c for c in out.columns if c not in STORE_TAIL], *STORE_TAIL)
+
+    if save_replies:
+        requests = requests.withColumn("_request_id", request_id(keys))
+        saved = read_journal(spark, replies_path) if resume else None
+        if saved is not None:
+            saved = saved.where("status = 'ok'") if redo_failed else saved
+            answered = requests.join(saved.withColumnRenamed("id", "_request_id"), "_request_id")
+            answered = answered.select(*requests.columns, *[f.name for f in CALL_COLUMNS])
+            commit_in_chunks(
+                spark, answered, lambda chunk: in_store_order(labels_of(chunk, task, keep_call_log)),
+                store_path, key=keys, run_id=run_id,
+            )
+            requests = requests.join(saved.select(F.col("id").alias("_request_id")), "_request_id", "left_anti")
 
     def process(chunk: DataFrame) -> DataFrame:
-        out = call_and_label(chunk, task, backend_factory, policy, partitions, keep_call_log)
-        ordered = [c for c in out.columns if c not in STORE_TAIL]
-        return out.select(*ordered, *STORE_TAIL)
+        # Task numbers repeat from chunk to chunk, so each chunk saves to a folder of its own.
+        journal = Journal(f"{replies_path}/{run_id}/{uuid.uuid4().hex}") if save_replies else None
+        return in_store_order(call_and_label(chunk, task, backend_factory, policy, partitions, keep_call_log, journal))
 
     commit_in_chunks(spark, requests, process, store_path, key=keys, chunks=chunks,
                      run_id=run_id, fail_after=fail_after)

@@ -19,7 +19,7 @@ from headwise.operators.schema import check_same_columns
 from headwise.plans.articles import articles, labelled_run
 from headwise.plans.common import LABELS
 from headwise.sources.csv_output import dataset_exists, dataset_schema, read_csv_dataset, write_csv_dataset
-from headwise.sources.store import chunk_of, new_work_dir, plan_chunks, read_store
+from headwise.sources.store import new_work_dir, plan_chunks, read_store, stage
 
 
 def write_snapshot(df: DataFrame, path: str, part: str | None = None) -> bool:
@@ -45,9 +45,9 @@ def append_results(
     ``headwise.sources.csv_output`` (one BOM header, exact round trip).
 
     The batch's column names and order must equal the store's; a batch that
-    differs is refused before anything is written. Rows are split into chunks
-    by a hash of ``key``; each chunk is its own write, so a crash keeps every
-    chunk committed before it. ``chunks=None`` sizes chunks near
+    differs is refused before anything is written. The batch is evaluated once and
+    staged by a hash of ``key``; each chunk of it is its own write, so a crash keeps
+    every chunk committed before it. ``chunks=None`` sizes chunks near
     ``rows_per_chunk`` rows. ``fail_after`` stops after that many chunks, to
     exercise recovery.
     """
@@ -60,13 +60,13 @@ def append_results(
         if existing is not None:
             check_same_columns(existing.columns, batch.columns)
     keys = [key] if isinstance(key, str) else list(key)
+    staged = stage(batch, new_work_dir(spark, "append"), keys, chunks=chunks)
     if chunks is None:
-        chunks = plan_chunks(batch.count(), rows_per_chunk, 64)
-    tagged = batch.withColumn("_chunk", chunk_of(keys, chunks))
+        chunks = min(plan_chunks(staged.rows.count(), rows_per_chunk), staged.buckets)
     for k in range(chunks):
         if fail_after is not None and k >= fail_after:
             raise RuntimeError(f"stopped after {fail_after} committed chunks")
-        part = tagged.where(F.col("_chunk") == k).drop("_chunk")
+        part = staged.chunk(k, chunks)
         if fmt == "csv":
             write_csv_dataset(part, path)
         else:

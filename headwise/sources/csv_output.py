@@ -18,6 +18,8 @@ leading or trailing spaces survive; timestamps keep microseconds.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -41,16 +43,10 @@ WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
-# The reader maps an unquoted empty field to its nullValue and a quoted "" to
-# emptyValue, then turns nullValue into null. A sentinel that never occurs as
-# data (a private-use character) keeps "" and null apart.
-NULL_SENTINEL = "\ue000"
-
 READ_OPTIONS = {
     "header": "false",
     "multiLine": "true",
     "escape": '"',
-    "nullValue": NULL_SENTINEL,
     "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
@@ -105,27 +101,39 @@ def dataset_schema(spark: SparkSession, path: str) -> T.StructType:
 def write_csv_dataset(df: DataFrame, path: str, part: str | None = None, if_exists: str = "append") -> bool:
     """Write ``df`` into the CSV data set at ``path``; return whether anything was written.
 
-    A new data set gets its header and schema files first. An existing one
-    takes the rows only if their column names and order match its header;
-    ``if_exists="ignore"`` leaves an existing data set untouched instead.
-    ``part`` names a subfolder such as ``copy=labelled`` for rows of one kind.
+    A new data set gets its rows first and its header last. Only the header makes it exist, so
+    a write that failed is made good by the next one: rows that Spark had committed in full
+    are kept, and otherwise they are written again. An existing data set takes the rows only
+    if their column names and order match its header; ``if_exists="ignore"`` leaves it untouched
+    instead. ``part`` names a subfolder such as ``copy=labelled`` for rows of one kind.
     """
     spark = df.sparkSession
     root = path.rstrip("/")
+    target = f"{root}/{part}" if part else root
     if dataset_exists(spark, root):
         if if_exists == "ignore":
             return False
         check_same_columns(dataset_schema(spark, root).fieldNames(), df.columns)
-    else:
+        df.write.mode("append").options(**WRITE_OPTIONS).csv(target)
+        return True
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        fs, jpath = _fs(spark, f"{target}/part-*")
+        if fs.globStatus(jpath):
+            raise FileExistsError(f"{target} holds a part of an earlier write; use another folder or clear it")
+        df.write.mode("append").options(**WRITE_OPTIONS).csv(target)
+    if not path_exists(spark, f"{root}/{SCHEMA_FILE}"):
         ddl = ",".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         write_small_file(spark, f"{root}/{SCHEMA_FILE}", ddl)
-        write_small_file(spark, f"{root}/{HEADER_FILE}", header_text(df.columns))
-    target = f"{root}/{part}" if part else root
-    df.write.mode("append").options(**WRITE_OPTIONS).csv(target)
+    check_same_columns(dataset_schema(spark, root).fieldNames(), df.columns)
+    write_small_file(spark, f"{root}/{HEADER_FILE}", header_text(df.columns))
     return True
 
 
 def read_csv_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV data set back with its own schema; subfolders become columns."""
+    """Read a CSV data set back with its own schema; subfolders become columns.
+
+    The reader turns an unquoted empty field into its ``nullValue`` and then, like any value
+    equal to it, into null. A new random one for each read equals no value of the data.
+    """
     schema = dataset_schema(spark, path)
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**READ_OPTIONS, nullValue=f"null-{uuid.uuid4().hex}").schema(schema).csv(path)

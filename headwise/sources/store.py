@@ -26,7 +26,9 @@ import math
 import time
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,9 +67,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_store(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None when nothing was committed there yet.
+
+    A first write that failed leaves a folder without data files behind.
+    """
     if not path_exists(spark, path):
         return None
-    return spark.read.format(fmt).load(path)
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
@@ -88,25 +99,72 @@ def append_checked(spark: SparkSession, batch: DataFrame, path: str, fmt: str =
     batch.write.mode("append").format(fmt).save(path)
 
 
-def plan_chunks(rows: int, rows_per_chunk: int, max_chunks: int) -> int:
-    """Number of commit chunks for ``rows`` requests: enough to keep each near
-    ``rows_per_chunk``, at least one, at most ``max_chunks``."""
-    return max(1, min(max_chunks, math.ceil(rows / max(rows_per_chunk, 1))))
+def plan_chunks(rows: int, rows_per_chunk: int) -> int:
+    """Number of commit chunks for ``rows`` requests: enough to keep each near ``rows_per_chunk``."""
+    return max(1, math.ceil(rows / max(rows_per_chunk, 1)))
 
 
-STAGE_BUCKETS = 1024
+FILE_BUCKETS = 1024
 STAGE_FILE_BYTES = 256 * 1024 * 1024
+_UNKNOWN_BYTES = 1 << 62
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan (from file sizes; an upper bound after filters)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) if isinstance(size, int) else int(size.toString())
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The size of all inputs of a plan, from their files; None where Spark knows no size.
+
+    Catalyst's own estimate of a join is the product of both sides, far too much here.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    total = sum(sizes)
+    return total if total < _UNKNOWN_BYTES else None
 
 
 def stage_files(df: DataFrame, bytes_per_file: int = STAGE_FILE_BYTES) -> int:
-    """Number of staging files: about ``bytes_per_file`` each, at most one per bucket."""
-    return max(1, min(STAGE_BUCKETS, math.ceil(estimated_bytes(df) / bytes_per_file)))
+    """Number of staging files: about ``bytes_per_file`` each, however large the input."""
+    return max(1, math.ceil((estimated_bytes(df) or 0) / bytes_per_file))
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Rows written once, each in a hash bucket, so that a range of buckets can be read alone."""
+
+    rows: DataFrame
+    buckets: int
+    files: int
+
+    def chunk(self, k: int, chunks: int) -> DataFrame:
+        """Chunk ``k`` of ``chunks``: a range of buckets, read from the folders that hold it."""
+        part = self.rows
+        if chunks > 1:
+            first, last = k * self.buckets // chunks, (k + 1) * self.buckets // chunks - 1
+            part = part.where(F.col("bucket").between(first, last))
+            if self.files > 1:
+                part = part.where(F.col("part").between(*(b * self.files // self.buckets for b in (first, last))))
+        return part.drop("bucket", "part")
+
+
+def stage(df: DataFrame, path: str, keys: Sequence[str], file_bytes: int = STAGE_FILE_BYTES, chunks: int | None = None) -> Staged:
+    """Write ``df`` once at ``path``, bucketed by a hash of ``keys``.
+
+    A large input is dealt out to files of about ``file_bytes`` by the number of the file that
+    a row's bucket belongs to. That takes one shuffle and, unlike a range shuffle, no pass
+    over the input to sample it. Every file holds many buckets, so chunks can be smaller than files.
+    """
+    spark = df.sparkSession
+    files = stage_files(df, file_bytes)
+    buckets = max(FILE_BUCKETS * files, chunks or 1)
+    bucketed = df.withColumn("bucket", chunk_of(keys, buckets))
+    if files > 1:
+        bucketed = bucketed.withColumn("part", F.expr(f"int(bucket * bigint({files}) div {buckets})"))
+        bucketed = bucketed.repartitionById(files, "part").sortWithinPartitions("bucket")
+        bucketed.write.mode("errorifexists").partitionBy("part").parquet(path)
+    else:
+        # A small input stays in its scan partitions: no shuffle and no part folders.
+        bucketed = bucketed.sortWithinPartitions("bucket")
+        bucketed.write.mode("errorifexists").parquet(path)
+    # Read with the known schema: an empty request set may write no files at all.
+    return Staged(spark.read.schema(bucketed.schema).parquet(path), buckets, files)
 
 
 def commit_in_chunks(
@@ -124,19 +182,14 @@ def commit_in_chunks(
 ) -> str:
     """Run ``process`` (for example, the model call) chunk by chunk, committing each.
 
-    Staging: ``requests`` gets a ``bucket`` column, a hash of ``key`` into
-    ``STAGE_BUCKETS`` values, and is written once, range-partitioned by bucket
-    into evenly sized files (about 256 MB each, from Catalyst's size estimate)
-    under ``part=`` folders that each hold a contiguous bucket range. The
-    input is scanned once, row ids and messages are fixed before any call, and
-    every file holds a narrow bucket range; keys are hashed, so no file is hot.
+    Staging: ``requests`` is written once (see ``stage``), so row ids and messages are
+    fixed before any call, and every file holds a narrow range of hash buckets. Keys are
+    hashed, so no file is hot.
 
     Chunks: with ``chunks=None`` their number follows the staged row count
     (read from Parquet metadata): about ``rows_per_chunk`` rows each, so a crash
-    loses at most that much paid work while a small run is a single job. Chunk
-    ``k`` is a contiguous bucket range; its ``part`` range prunes whole folders
-    when the files are listed, so a chunk job schedules only the files it
-    needs, and the bucket filter skips row groups within them.
+    loses at most that much paid work while a small run is a single job. A chunk
+    reads only the folders and row groups of its buckets.
 
     ``process`` receives one chunk and returns the rows to store; ``run_id``,
     ``chunk`` and ``committed_at`` are added to them. The store's columns are
@@ -145,25 +198,10 @@ def commit_in_chunks(
     """
     run_id = run_id or new_run_id()
     stage_path = stage_path or new_work_dir(spark, "requests")
-    files = stage_files(requests, stage_file_bytes)
-    bucketed = requests.withColumn("bucket", chunk_of(key, STAGE_BUCKETS))
-    if files > 1:
-        bucketed = (
-            bucketed.repartitionByRange(files, "bucket")
-            .sortWithinPartitions("bucket")
-            .withColumn("part", (F.col("bucket") * F.lit(files) / F.lit(STAGE_BUCKETS)).cast("int"))
-        )
-        bucketed.write.mode("errorifexists").partitionBy("part").parquet(stage_path)
-    else:
-        # A small input stays in its scan partitions: no shuffle and no part folders.
-        bucketed = bucketed.sortWithinPartitions("bucket")
-        bucketed.write.mode("errorifexists").parquet(stage_path)
-    # Read with the known schema: an empty request set may write no files at all.
-    staged = spark.read.schema(bucketed.schema).parquet(stage_path)
-    bookkeeping = ["bucket", "part"] if files > 1 else ["bucket"]
+    keys = [key] if isinstance(key, str) else list(key)
+    staged = stage(requests, stage_path, keys, stage_file_bytes, chunks)
     if chunks is None:
-        chunks = plan_chunks(staged.count(), rows_per_chunk, STAGE_BUCKETS)
-    chunks = max(1, min(chunks, STAGE_BUCKETS))
+        chunks = min(plan_chunks(staged.rows.count(), rows_per_chunk), staged.buckets)
 
     def committed(part: DataFrame, k: int) -> DataFrame:
         return process(part).withColumns(
@@ -172,18 +210,9 @@ def commit_in_chunks(
 
     existing = read_store(spark, store_path)
     if existing is not None:
-        check_same_columns(
-            existing.columns, committed(staged.drop(*bookkeeping).limit(0), 0).columns
-        )
+        check_same_columns(existing.columns, committed(staged.chunk(0, 1).limit(0), 0).columns)
     for k in range(chunks):
         if fail_after is not None and k >= fail_after:
             raise RuntimeError(f"stopped after {fail_after} committed chunks")
-        lo, hi = k * STAGE_BUCKETS // chunks, (k + 1) * STAGE_BUCKETS // chunks
-        part = staged
-        if chunks > 1:
-            part = staged.where((F.col("bucket") >= lo) & (F.col("bucket") < hi))
-            if files > 1:
-                first_part, last_part = lo * files // STAGE_BUCKETS, (hi - 1) * files // STAGE_BUCKETS
-                part = part.where(F.col("part").between(first_part, last_part))
-        committed(part.drop(*bookkeeping), k).write.mode("append").parquet(store_path)
+        committed(staged.chunk(k, chunks), k).write.mode("append").parquet(store_path)
     return run_id

@@ -22,6 +22,8 @@ from headwise.sources.landed import landed_body
 from headwise.sources.store import read_store, write_table
 from headwise.task import LabelTask
 
+#: Input of one micro-batch: enough small files to keep a cluster busy.
+BATCH_BYTES = 1 << 30
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -139,11 +141,12 @@ def stream_label_files(
         )
         seen = read_store(spark, landings_path)
         landed_now = keyed.select("content_key", "file_id", F.lit(epoch_id).alias("epoch"))
-        if seen is not None:
-            landed_now = landed_now.join(seen, ["content_key", "file_id"], "left_anti")
         fresh = keyed
         if seen is not None:
-            fresh = fresh.join(seen.select("content_key"), "content_key", "left_anti")
+            landed_now = landed_now.join(seen, ["content_key", "file_id"], "left_anti")
+            # A replayed batch must not take its own landings for earlier ones.
+            earlier = seen.where(F.col("epoch") != epoch_id).select("content_key")
+            fresh = fresh.join(earlier, "content_key", "left_anti")
         first = fresh.groupBy("content_key").agg(F.min("file_id").alias("file_id"))
         fresh = fresh.join(first, ["content_key", "file_id"], "left_semi")
         write_table(quarantine(fresh), f"{work}/quarantine/epoch={epoch_id}", mode="overwrite")
@@ -182,12 +185,12 @@ def stream_results(spark: SparkSession, work: str) -> DataFrame:
     return store.drop("file_id").join(owner, "content_key").withColumnRenamed("owner_id", "file_id")
 
 
-def landed_files_stream(spark: SparkSession, landing: str, files_per_trigger: int = 32) -> DataFrame:
-    """Files of a landing folder as a stream of (file_id, body), oldest first."""
+def landed_files_stream(spark: SparkSession, landing: str, bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """Files of a landing folder as a stream of (file_id, body), oldest first, in batches of a size."""
     return (
         spark.readStream.format("text")
         .option("wholetext", True)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .load(landing)
         .select(
             F.regexp_extract(F.col("_metadata.file_path"), r"/file_id=(\d+)/", 1)

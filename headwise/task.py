@@ -6,6 +6,7 @@ tasks come from a table with the same columns (see ``tasks_from_table``).
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -78,11 +79,12 @@ class LabelTask:
         return replace(self, columns=dict(columns))
 
     def placeholders(self) -> tuple[str, ...]:
-        """Columns named as ``{name}`` placeholders in the user template, in order."""
-        import re
+        """Columns named as ``{name}`` placeholders in the user template, in order.
 
+        A name holds only letters, digits and underscores, so a JSON example in a prompt is plain text.
+        """
         seen: list[str] = []
-        for name in re.findall(r"\{([^{}]+)\}", self.user_template):
+        for name in re.findall(r"\{(\w+)\}", self.user_template):
             if name not in seen:
                 seen.append(name)
         return tuple(seen)
