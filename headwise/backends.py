@@ -92,14 +92,19 @@ class OpenAICompatibleBackend:
         if not raw:
             return []
         reply = json.loads(raw.decode("utf-8"))
+        if reply.get("error"):
+            raise RuntimeError(f"the endpoint answered with an error: {reply['error']}")
         choices = reply.get("choices") or []
         return [((c or {}).get("message") or {}).get("content") for c in choices]
 
 
 @dataclass
 class OpenAICompatibleFactory:
+    """Builds the HTTP backend in each task; ``transport`` must be picklable."""
+
     base_url: str
     api_key_env: str = "CHAT_API_KEY"
+    transport: Transport = urllib_transport
 
     def __call__(self) -> ChatBackend:
-        return OpenAICompatibleBackend(self.base_url, self.api_key_env)
+        return OpenAICompatibleBackend(self.base_url, self.api_key_env, self.transport)

@@ -15,7 +15,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwise.backends import BackendFactory, OpenAICompatibleFactory, digest_stub_factory
+from headwise.backends import (
+    BackendFactory,
+    OpenAICompatibleFactory,
+    Transport,
+    digest_stub_factory,
+    urllib_transport,
+)
 from headwise.functions.messages import chat_messages, render_template, request_md5, user_message
 from headwise.functions.text import is_missing, is_present
 from headwise.operators.chat import complete_chat
@@ -317,6 +323,7 @@ def label_articles_live(
     system_prompt: str,
     task: LabelTask | None = None,
     api_key_env: str = "CHAT_API_KEY",
+    transport: Transport = urllib_transport,
     **options,
 ) -> DataFrame:
     """The flagship against a hosted chat model with a caller's system prompt.
@@ -324,11 +331,14 @@ def label_articles_live(
     The model is reached over HTTP by an OpenAI-style chat-completions
     endpoint at ``base_url``. Each executor reads the key from its own
     environment variable ``api_key_env``; the key never travels with the task.
+    ``transport`` sends one request body and returns the response body, for endpoints
+    behind a proxy or a client of their own. Replies are saved as they arrive.
     ``options`` are those of ``label_articles`` (budget, error pause, retries,
     chunks, store path, resume).
     """
     task = replace(task or clickbait_task(df.sparkSession), system_prompt=system_prompt)
-    return label_articles(df, OpenAICompatibleFactory(base_url, api_key_env), task, **options)
+    options.setdefault("save_replies", True)
+    return label_articles(df, OpenAICompatibleFactory(base_url, api_key_env, transport), task, **options)
 
 
 def label_articles_live_job(spark: SparkSession, folder: str, system_prompt: str = "\n\n") -> DataFrame:
