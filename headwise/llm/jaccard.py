@@ -9,7 +9,8 @@ agree on a range form a region, and its smallest id is the pivot.
 
 1. Every text is compared with the nearest pivot of its regions. Most copies link here.
 2. In regions whose members are not yet in one component, those outside the largest
-   component are compared with all others. Large regions are first cut into rings of
+   component are compared with all others. Texts that share many regions first meet in one of
+   them, and don't meet again in the others. Large regions are first cut into rings of
    distance from a new pivot, and rings that stay large are cut again. By the triangle
    inequality a link spans neighbouring rings only, so members also visit the ring below their own.
 3. Candidates are verified on the full shingle sets of their texts.
@@ -283,79 +284,117 @@ def _verified(pairs: DataFrame, summaries: DataFrame, texts: DataFrame, size: in
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """Members of groups that still hold several components, with the group's size ``n``, its largest
-    component ``main`` and how many members the others have (``rest``)."""
-    parts = members.groupBy("group", "component").agg(F.count("*").alias("k"), F.bit_and("guest").alias("guest"))
-    groups = parts.groupBy("group").agg(
-        F.sum("k").alias("n"), F.max(F.struct("k", "component")).alias("main"), F.bit_and("guest").alias("guest")
-    )
-    groups = groups.select("group", "n", F.col("main.component").alias("main"), (F.col("n") - F.col("main.k")).alias("rest"), "guest")
-    return members.join(groups.where("rest > 0 and guest = 0").drop("guest"), "group")
+    """Members of groups that may still hold a link between two components.
+
+    Members of one component need no link, and those with the same ``home`` have met before.
+    A group is split by whichever of the two leaves fewer members outside its largest ``part``.
+    Adds ``part``, the group's size ``n``, its largest part ``main`` and how many members are
+    outside it (``rest``).
+    """
+    largest = []
+    for by in ("component", "home"):
+        parts = members.groupBy("group", by).agg(F.count("*").alias("k"), F.bit_and("guest").alias("guest"))
+        groups = parts.groupBy("group").agg(
+            F.sum("k").alias("n"), F.max(F.struct("k", F.col(by).alias("part"))).alias(by), F.bit_and("guest").alias("guest")
+        )
+        largest.append(groups.where((F.col("n") > F.col(f"{by}.k")) & (F.col("guest") == 0)).drop("guest"))
+    groups = largest[0].join(largest[1].drop("n"), "group")
+    by_home = F.col("home.k") > F.col("component.k")
+    main = F.when(by_home, F.col("home")).otherwise(F.col("component"))
+    groups = groups.select("group", "n", by_home.alias("by_home"), main.alias("most"))
+    groups = groups.select("group", "n", "by_home", F.col("most.part").alias("main"), (F.col("n") - F.col("most.k")).alias("rest"))
+    return members.join(groups, "group").withColumn("part", F.when(F.col("by_home"), F.col("home")).otherwise(F.col("component"))).drop("by_home")
 
 
 def _opposed(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Two sides to join on ``group, x_block, y_block``: who is outside the largest component, and everyone.
+    """Two sides to join on ``group, x_block, y_block``: who is outside the largest part, and everyone.
 
-    Members of the largest component never meet each other. Both sides are dealt out in
+    Members of the largest part never meet each other. Both sides are dealt out in
     blocks, so no task compares more than a pair of blocks at once.
     """
     blocks = lambda count: F.ceil(F.col(count) / BLOCK_MEMBERS).cast("int")
     own = lambda count: F.pmod(F.xxhash64("name"), blocks(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), blocks(count) - 1))
-    x = members.where("component != main").withColumn("x_block", own("rest")).withColumn("y_block", every("n"))
+    x = members.where("part != main").withColumn("x_block", own("rest")).withColumn("y_block", every("n"))
     y = members.withColumn("y_block", own("n")).withColumn("x_block", every("rest"))
     key = ["group", "x_block", "y_block"]
-    x = x.select(*key, "component", "guest", F.col("name").alias("x_name"))
-    return x, y.select(*key, F.col("component").alias("other"), F.col("guest").alias("other_guest"), F.col("name").alias("y_name"), "main")
+    x = x.select(*key, "component", "home", "guest", F.col("name").alias("x_name"))
+    y = y.select(
+        *key, F.col("component").alias("other"), F.col("home").alias("other_home"), F.col("guest").alias("other_guest"),
+        F.col("name").alias("y_name"), (F.col("part") == F.col("main")).alias("inside"),
+    )
+    return x, y
 
 
 def _opposed_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components in a group whose sketches allow a link."""
     x, y = _opposed(members)
     x, y = x.join(_side(sketches, "x"), "x_name"), y.join(_side(sketches, "y"), "y_name")
-    once = (F.col("other") == F.col("main")) | (F.col("x_name") < F.col("y_name"))
-    apart = (F.col("component") != F.col("other")) & (F.col("guest").bitwiseAND(F.col("other_guest")) == 0)
+    once = F.col("inside") | (F.col("x_name") < F.col("y_name"))
+    apart = (F.col("component") != F.col("other")) & (F.col("home") != F.col("other_home")) & (F.col("guest").bitwiseAND(F.col("other_guest")) == 0)
     pairs = x.join(y, ["group", "x_block", "y_block"]).where(apart & once & _may_link(percent))
     return pairs.select(F.least("x_name", "y_name").alias("x"), F.greatest("x_name", "y_name").alias("y"))
 
 
 def _rings(members: DataFrame, sketches: DataFrame, percent: int, level: int) -> DataFrame:
-    """Cut every group into rings around a new pivot from outside its largest component.
+    """Cut every group into rings around a new pivot from outside its largest part.
 
     No link of a group spans more than ``width``, so it joins the same or neighbouring rings.
     Each member is at home in its ring and a guest in the one below. Two that are guests of the
     same level meet at home as well, so bit ``level`` of ``guest`` tells which pairs to leave out.
     """
     pivots = members.groupBy("group").agg(
-        F.min(F.when(F.col("component") != F.col("main"), F.struct(F.xxhash64("name", F.lit(level)), "name"))).alias("pivot"),
+        F.min(F.when(F.col("part") != F.col("main"), F.struct(F.xxhash64("name", F.lit(level)), "name"))).alias("pivot"),
         (F.floor(F.max("n_shingles") * (100 - percent) / percent) + 1).alias("width"),
     )
     pivots = pivots.select("group", "width", F.col("pivot.name").alias("p_name")).join(_side(sketches, "p").drop("p_n_shingles", "p_fine"), "p_name")
     rows = members.join(_side(sketches, "x").drop("x_n_shingles", "x_fine"), F.col("name") == F.col("x_name")).join(pivots, "group")
     ring = F.floor(_apart("x_", "p_") / F.col("width"))
-    rows = rows.select("group", "name", "n_shingles", "component", "guest", "tries", F.col("n").alias("before"), ring.alias("ring"))
+    rows = rows.select("group", "name", "n_shingles", "component", "home", "guest", "tries", F.col("n").alias("before"), ring.alias("ring"))
     guest = F.col("guest").bitwiseOR(F.lit(1 << level))
     places = F.array(F.struct(F.col("ring").alias("at"), F.col("guest").alias("as")), F.struct((F.col("ring") - 1).alias("at"), guest.alias("as")))
     rows = rows.withColumn("place", F.explode(places)).where("place.at >= 0")
     return rows.withColumns({"group": F.xxhash64("group", "place.at"), "guest": F.col("place.as")}).drop("place", "ring")
 
 
-def _ring_pairs(members: DataFrame, joined: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs in regions whose members are still in several components.
+def _grouped(members: DataFrame, joined: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Members of regions as members of groups, each with its component so far.
 
-    Groups with few pairs are compared at once. Larger ones are cut into rings around new
-    pivots, again and again, until they are small or pivots no longer halve them.
+    ``home`` is the region in which a text has met all others of the same home, or its own name.
     """
+    if "home" not in members.columns:
+        members = members.withColumn("home", F.col("name"))
     members = members.join(joined.withColumnRenamed("id", "name"), "name", "left").join(sketches.select("name", "n_shingles"), "name")
-    members = members.select(
+    return members.select(
         F.col("region").alias("group"),
         "name",
         "n_shingles",
         F.coalesce("component", "name").alias("component"),
+        "home",
         F.lit(0).cast("long").alias("guest"),
         F.lit(0).alias("tries"),
         F.lit(None).cast("long").alias("before"),
     )
+
+
+def _gathered(members: DataFrame, joined: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Each text of an unsettled region in the largest of them only.
+
+    Near copies share many regions. Here they meet in one, so that a pair isn't found
+    again in each of the others.
+    """
+    members = _unsettled(_grouped(members, joined, sketches))
+    largest = members.groupBy("name").agg(F.max(F.struct("n", "group")).alias("at"))
+    return stored(largest.select("name", F.col("at.group").alias("region")), "gathered")
+
+
+def _ring_pairs(members: DataFrame, joined: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs in regions whose members are still in several components.
+
+    Groups with few pairs are compared at once. Larger ones are cut into rings around new
+    pivots, again and again, until they are small or pivots no longer halve them.
+    """
+    members = _grouped(members, joined, sketches)
     pairs = []
     for level in range(MOST_LEVELS + 1):
         members = _unsettled(members)
@@ -411,9 +450,15 @@ def near_copy_groups(
     near = near.groupBy("name").agg(nearest).select(F.col("name").alias("x"), F.col("nearest.pivot").alias("y"))
     joined = components(_verified(near, summaries, texts, size, percent))
 
-    rest = _verified(_ring_pairs(members, joined, sketches, percent), summaries, texts, size, percent)
-    if not rest.isEmpty():
-        joined = components(joined.unionAll(rest))
+    def joined_within(members: DataFrame) -> DataFrame:
+        pairs = _ring_pairs(members, joined, sketches, percent)
+        rest = _verified(pairs, summaries, texts, size, percent)
+        return joined if rest.isEmpty() else components(joined.unionAll(rest))
+
+    gathered = _gathered(members, joined, sketches)
+    joined = joined_within(gathered)
+    homes = members.join(gathered.select("name", F.col("region").alias("home")), "name", "left")
+    joined = joined_within(homes.withColumn("home", F.coalesce("home", "name")))
 
     rows = summaries.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("name")).alias("name"))
     rows = rows.join(joined.withColumnRenamed("id", "name"), "name", "left")

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from headwise.llm import jaccard
 from headwise.sources.tables import load_table
@@ -108,7 +109,7 @@ def test_regions_cut_by_many_pivots_equal_all_pairs(spark, monkeypatch, size, pe
 
 def test_members_of_the_largest_component_never_meet(spark):
     rows = [(5, i, 10, 0, 0) for i in range(3000)] + [(5, 9000, 10, 9000, 0), (6, 1, 10, 1, 0), (6, 2, 10, 1, 0)]
-    members = spark.createDataFrame(rows, "group long, name long, n_shingles long, component long, guest long")
+    members = spark.createDataFrame(rows, "group long, name long, n_shingles long, component long, guest long").withColumn("home", F.col("name"))
     x, y = jaccard._opposed(jaccard._unsettled(members))
     met = x.join(y, ["group", "x_block", "y_block"])
     assert met.count() == 3001 and {r[0] for r in met.select("x_name").distinct().collect()} == {9000}
