@@ -273,6 +273,8 @@ def _may_link(percent: int) -> Column:
 def _verified(pairs: DataFrame, summaries: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``(x, y)`` of set names whose full sets link."""
     pairs = stored(pairs, "candidates")
+    if pairs.isEmpty():
+        return pairs
     names = pairs.select(F.explode(F.array("x", "y")).alias("name")).distinct()
     ids = summaries.select("name", "id").join(names, "name").groupBy("name").agg(F.min("id").alias("id"))
     known = _marked(ids)
@@ -378,14 +380,17 @@ def _grouped(members: DataFrame, joined: DataFrame, sketches: DataFrame) -> Data
 
 
 def _gathered(members: DataFrame, joined: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Each text of an unsettled region in the largest of them only.
+    """Each text of an unsettled region in one region only, together with most of its neighbours.
 
-    Near copies share many regions. Here they meet in one, so that a pair isn't found
-    again in each of the others.
+    Near copies share many regions. Here they meet once, so that a pair isn't found again in
+    each of the others. Texts first choose their largest region. Then every region goes
+    with the choice of most of its members, and takes those who chose it along.
     """
-    members = _unsettled(_grouped(members, joined, sketches))
-    largest = members.groupBy("name").agg(F.max(F.struct("n", "group")).alias("at"))
-    return stored(largest.select("name", F.col("at.group").alias("region")), "gathered")
+    members = stored(_unsettled(_grouped(members, joined, sketches)).select("group", "name", "n"), "unsettled-regions")
+    chosen = members.groupBy("name").agg(F.max(F.struct("n", "group")).alias("at")).select("name", F.col("at.group").alias("group"))
+    votes = members.select("name", F.col("group").alias("region")).join(chosen, "name").groupBy("region", "group").agg(F.count("*").alias("k"))
+    leads = votes.groupBy("region").agg(F.max(F.struct("k", "group")).alias("to")).select(F.col("region").alias("group"), F.col("to.group").alias("region"))
+    return stored(chosen.join(leads, "group").select("name", "region"), "gathered")
 
 
 def _ring_pairs(members: DataFrame, joined: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
