@@ -424,10 +424,11 @@ def near_copy_groups(
     of ``documents``: the id, ``n_shingles`` (distinct) and ``component_id``, the
     smallest id reachable by links, itself included. Texts that are null, empty
     or white space have no shingles and link with nothing. Rows that repeat an
-    id are compared by their own texts. Other columns are ignored.
+    id are compared by their own texts. Ids are numbers or text. Other columns are ignored.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    schema = "id long, n_shingles long, name long, ranges array<long>, " + ", ".join(f"{w} long" for w in _SKETCH) + ", fine array<long>, need long"
+    kind = "string" if dict(documents.dtypes)[id_column] == "string" else "long"
+    texts = documents.select(F.col(id_column).cast(kind).alias("id"), F.col(text_column).cast("string").alias("text"))
+    schema = f"id {kind}, n_shingles long, name long, ranges array<long>, " + ", ".join(f"{w} long" for w in _SKETCH) + ", fine array<long>, need long"
     summaries = texts.select("id", "text").mapInArrow(_summaries(size, percent), schema)
     summaries = stored(summaries, "shingle-summaries")
     filled = summaries.where("n_shingles > 0")

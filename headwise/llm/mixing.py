@@ -139,9 +139,6 @@ def mix(
     )
 
 
-def repeated_text(text: str, size: str, taken: str) -> Column:
-    """The copies of a document that a mixture takes: whole texts, then its first words where a part is left."""
-    words = F.col(taken) % F.col(size)
-    whole = F.array_repeat(F.col(text), F.floor(F.col(taken) / F.col(size)).cast("int"))
-    cut = F.array_join(F.slice(F.regexp_extract_all(F.col(text), F.lit("(" + WORD + ")")), 1, words.cast("int")), " ")
-    return F.when(F.col(taken) <= 0, F.array().cast("array<string>")).when(words > 0, F.array_append(whole, cut)).otherwise(whole)
+def whole_copies(size: str, taken: str) -> Column:
+    """How often a mixture repeats a document if it takes whole texts only: the nearest whole number."""
+    return F.when(F.col(size) > 0, F.round(F.col(taken) / F.col(size))).otherwise(0).cast("int")

@@ -76,17 +76,11 @@ def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity, with labels learned outside a held-out third."""
     documents = load_table(spark, folder, "documents").select("doc_id", "text", held_out(3, 1).alias("held_out"))
-    model = toxicity.train(with_labels(spark, folder, documents).where("not held_out"))
+    model = toxicity.train(documents.where("not held_out"), load_table(spark, folder, "labels"))
     out = toxicity.toxicity(documents, model, keep=("doc_id", "held_out"))
     return out.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
-def with_labels(spark: SparkSession, folder: str, documents: DataFrame) -> DataFrame:
-    """Texts with their ``toxic`` label, null where there is none."""
-    labels = load_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return documents.join(labels, "doc_id", "left")
-
-
 def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document to byte-level BPE tokens and decode them again, with a digest of both."""
     vocabulary = bpe.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headwise.llm.scratch import stored
 from headwise.llm.words import letter_words, text_groups, words_of
 
 #: Bytes of a word that make a stem. Words shorter than the first count whole.
@@ -159,23 +160,54 @@ def fit(
     return ToxicityModel(stems, w, bias)
 
 
-def train(documents: DataFrame, positives: int = 4_000, unlabelled: int = 12_000, seed: int = 1) -> ToxicityModel:
-    """Train on ``documents`` with columns ``text`` and ``toxic`` (1, 0, or null where not labelled).
+def _labelled(documents: DataFrame, labels: DataFrame, id_column: str) -> DataFrame:
+    """One row per labelled document: its id and whether it is toxic. No text is read for this."""
+    labels = labels.select(F.col(id_column).alias("id"), F.col("toxic").cast("int").alias("toxic")).where("toxic is not null")
+    labels = labels.groupBy("id").agg(F.max("toxic").alias("toxic"))
+    return stored(labels.join(documents.select(F.col(id_column).alias("id")), "id", "left_semi"), "toxicity-labels")
 
-    Confirmed toxic texts are the positives; the unlabelled side is drawn from all
-    texts and ignores their labels. Both are samples of about the given number of rows, drawn by a
-    hash of the text. The class prior is the share of toxic texts among the labelled
-    ones. Without labels every text gets the same low score.
+
+def train(
+    documents: DataFrame,
+    labels: DataFrame | None = None,
+    positives: int = 4_000,
+    unlabelled: int = 12_000,
+    seed: int = 1,
+    id_column: str = "doc_id",
+) -> ToxicityModel:
+    """Train on the texts of ``documents``, labelled toxic (1), clean (0) or not at all.
+
+    ``labels`` holds ids and ``toxic``; where an id has several labels the largest counts.
+    Without it, ``documents`` has a ``toxic`` column itself. Confirmed toxic texts are the
+    positives; the unlabelled side is drawn from all texts and ignores their labels. Both are
+    samples of about the given number of rows, drawn by a hash, and only their texts are
+    gathered. The class prior is the share of toxic texts among the labelled ones. Without
+    labels every text gets the same low score.
     """
-    rows = documents.select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    total, labelled, toxic = rows.agg(F.count("*"), F.count("toxic"), F.count_if(F.col("toxic") == 1)).first()
+    text = F.col("text").cast("string")
+    part = lambda *of: F.pmod(F.xxhash64(*of, F.lit(seed)), F.lit(1_000_000)) / 1_000_000
+    sample = lambda rows, *of: rows.where(part(*of) < unlabelled / max(total, 1))
+    if labels is None:
+        rows = documents.select(text.alias("text"), F.col("toxic").cast("int").alias("toxic"))
+        total, labelled, toxic = rows.agg(F.count("*"), F.count("toxic"), F.count_if(F.col("toxic") == 1)).first()
+        positive = rows.where("toxic = 1").where(part("text") < positives / max(toxic, 1))
+        drawn = sample(rows, "text")
+    else:
+        known = _labelled(documents, labels, id_column)
+        total = documents.count()
+        labelled, toxic = known.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+        chosen = known.where("toxic = 1").where(part("id") < positives / max(toxic, 1)).select("id")
+        rows = documents.select(F.col(id_column).alias("id"), text.alias("text"))
+        # About ``positives`` ids at most, however many documents there are.
+        positive = rows.join(F.broadcast(chosen), "id", "left_semi")
+        drawn = sample(rows, "id", "text")
     prior = min(max(toxic / max(labelled, 1), 0.001), 0.5)
-    draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
-    positive = rows.where("toxic = 1").where(draw < positives / max(toxic, 1))
-    sample = rows.where(draw < unlabelled / max(total, 1))
-    stems = telling_stems(positive, sample)
-    sides = [side.select("text").mapInArrow(_known_stems(stems), "stems array<int>").toPandas()["stems"] for side in (positive, sample)]
-    return fit(stems, *([np.asarray(text, np.int64) for text in side] for side in sides), prior)
+    sides = positive.select("text", F.lit(True).alias("toxic")).unionAll(drawn.select("text", F.lit(False).alias("toxic")))
+    sides = stored(sides, "toxicity-sample")
+    positive, drawn = sides.where("toxic"), sides.where("not toxic")
+    stems = telling_stems(positive, drawn)
+    texts = [side.select("text").mapInArrow(_known_stems(stems), "stems array<int>").toPandas()["stems"] for side in (positive, drawn)]
+    return fit(stems, *([np.asarray(text, np.int64) for text in side] for side in texts), prior)
 
 
 def _score(model: ToxicityModel):

@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from headwise.llm import mixing
 from headwise.sources.tables import load_table
@@ -71,8 +72,7 @@ def test_documents_table(spark, folder):
     check([tuple(r) for r in docs.collect()], mixing.mix(docs, mixing.cyclic_weights(docs, WEIGHTS)).collect())
 
 
-def test_repeated_text_holds_the_words_taken(spark):
-    rows = [("a b c", 3, 7), ("a b c", 3, 6), ("a b c", 3, 2), ("a b c", 3, 0)]
-    df = spark.createDataFrame(rows, "text string, size long, taken long")
-    found = [r[0] for r in df.select(mixing.repeated_text("text", "size", "taken")).collect()]
-    assert found == [["a b c", "a b c", "a"], ["a b c", "a b c"], ["a b"], []]
+def test_whole_copies(spark):
+    rows = [(3, 7, 2), (3, 8, 3), (3, 6, 2), (3, 1, 0), (3, 0, 0), (0, 0, 0)]
+    df = spark.createDataFrame(rows, "size long, taken long, wanted int")
+    assert df.where(mixing.whole_copies("size", "taken") != F.col("wanted")).count() == 0

@@ -33,3 +33,24 @@ def test_odd_documents(spark, folder, rows):
     for name, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, folder), name)
     assert docs.count() <= len(rows) * 3
+
+
+def test_null_and_repeated_ids_keep_their_documents(spark, folder):
+    """Made-up rows: which of them leave the near-copy and mixing stages, and with what text."""
+    story = " ".join(f"word{i}" for i in range(40))
+    other = "\n".join(f"line {i} of another text" for i in range(20))
+    rows = [
+        (None, story, None, "web", 1),
+        (7, story, None, "web", 1),
+        (7, story, None, "web", 1),
+        (7, other, None, "web", 2),
+        (None, "quite a different\n\ntext", None, "web", 3),
+        (None, None, None, "web", None),
+    ]
+    stages = dict(corpus_pipeline.STAGES)
+    docs = stored(spark.createDataFrame(rows, SCHEMA), "documents")
+    kept = stored(stages["near_copies"](spark, docs, folder), "kept")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], *rows[3:]], key=str)
+    mixed = [tuple(r) for r in stages["mixing"](spark, kept, folder).collect()]
+    # One source alone has itself as its target: every document with words once, as it was.
+    assert sorted(mixed, key=str) == sorted([rows[1], *rows[3:5]], key=str)
