@@ -5,7 +5,8 @@
 
 Each stage takes the documents that the stage before it kept, as
 ``(spark, docs, folder)``, and is stored before the next one starts. All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``. Values may be null, ids may be missing or repeated,
+and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwise.llm import bpe, jaccard, language, mixing, toxicity
-from headwise.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, with_labels
+from headwise.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM
+from headwise.llm.rows import KEY, with_row_keys
 from headwise.llm.scratch import stored
 from headwise.sources.tables import load_table
 
@@ -30,8 +32,8 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the toxicity model scores at 0.7 or more."""
-    model = toxicity.train(with_labels(spark, folder, docs.select("doc_id", "text")))
+    """Drop documents that the toxicity model scores at 0.7 or more; those without text stay."""
+    model = toxicity.train(docs, load_table(spark, folder, "labels"))
     return toxicity.toxicity(_whole_rows(docs), model, keep=("document",)).where(F.col("score") < TOXIC_FROM).select("document.*")
 
 
@@ -43,18 +45,23 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies (five-word shingles, 0.8)."""
-    groups = jaccard.near_copy_groups(docs, size=5, percent=80)
-    copies = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies (five-word shingles, 0.8).
+
+    Of equal rows one stays. Documents without words have no copies and all stay.
+    """
+    keyed = with_row_keys(docs)
+    groups = jaccard.near_copy_groups(keyed, id_column=KEY, size=5, percent=80)
+    copies = stored(groups.where(F.col(KEY) != F.col("component_id")).select(KEY), "copies")
+    return keyed.join(copies, KEY, "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat, cut or leave out documents so that sources meet their target weights."""
-    mixed = mixing.mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS)).where("taken > 0")
-    mixed = mixed.select("doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken")).dropDuplicates(["doc_id"])
-    rows = docs.join(mixed, "doc_id").withColumn("text", F.explode(mixing.repeated_text("text", "_size", "_taken")))
-    return rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Repeat or leave out whole documents so that sources come near their target weights."""
+    keyed = with_row_keys(docs)
+    mixed = mixing.mix(keyed, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), id_column=KEY)
+    copies = mixed.select(KEY, mixing.whole_copies("size", "taken").alias("copies")).where("copies > 0")
+    copies = copies.select(KEY, F.explode(F.sequence(F.lit(1), "copies")))
+    return keyed.join(copies.select(KEY), KEY).select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
