@@ -38,12 +38,12 @@ from headwise.llm.words import mix, spaced_words, text_groups, words_of
 SKETCH_WORDS = 16
 _SKETCH = [f"w{i}" for i in range(SKETCH_WORDS)]
 _KNOWN_BITS = 1 << 24
-#: Groups with more pairs than this are cut into rings, as long as fewer than ``MOST_TRIES`` pivots in a row fail to halve them.
-FEW_PAIRS = 250_000
+#: Groups with more pairs than one task compares in about a second are cut into rings, as long as fewer than ``MOST_TRIES`` pivots in a row fail to halve them.
+FEW_PAIRS = 8_000_000
 MOST_TRIES = 2
 MOST_LEVELS = 40
 #: Members on each side of a comparison within one task.
-BLOCK_MEMBERS = 2_048
+BLOCK_MEMBERS = 4_096
 
 
 def shingle_sets(texts, size: int, alphabet) -> tuple[np.ndarray, np.ndarray]:
