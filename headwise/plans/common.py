@@ -58,14 +58,19 @@ def join_checked(
     on,
     how: str = "inner",
     max_broadcast_rows: int = 2_000_000,
+    max_broadcast_bytes: int = 128 << 20,
 ) -> DataFrame:
-    """Join, broadcasting ``small`` only when a count proves it small enough.
+    """Join, broadcasting ``small`` only when its measured size proves it small enough.
 
-    ``small`` should be cheap to count (a stored table or a narrow projection of
-    one). At or under ``max_broadcast_rows`` rows it is broadcast, so a key
-    that holds a third of ``big`` is joined where its rows already sit. Above
-    it, the join shuffles both sides and adaptive execution splits skewed keys.
+    ``small`` should be cheap to read (a stored table or a narrow projection of
+    one). With at most ``max_broadcast_rows`` rows and ``max_broadcast_bytes`` bytes, free text
+    counted in full, it is broadcast, so a key that holds a third of ``big`` is joined where
+    its rows already sit. Above that, the join shuffles both sides and adaptive execution
+    splits skewed keys.
     """
-    if small.count() <= max_broadcast_rows:
+    texts = [F.coalesce(F.octet_length(f"`{name}`"), F.lit(0)) for name, kind in small.dtypes if kind == "string"]
+    text = F.coalesce(F.sum(sum(texts, F.lit(0)).cast("long")), F.lit(0))
+    rows, size = small.agg(F.count(F.lit(1)), text + F.count(F.lit(1)) * 16 * len(small.columns)).first()
+    if rows <= max_broadcast_rows and size <= max_broadcast_bytes:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

@@ -37,6 +37,14 @@ def test_join_checked_both_paths(spark, max_rows):
     assert counts == {"hot": 1000, "cold": 2000}
 
 
+def test_long_texts_are_not_broadcast(spark):
+    big = spark.range(10).select(F.col("id").alias("k"))
+    small = spark.createDataFrame([(1, "é" * 300), (2, None)], "k long, reason string")
+    hinted = lambda limit: "broadcast" in join_checked(big, small, "k", max_broadcast_bytes=limit)._jdf.queryExecution().analyzed().toString()
+    # Two rows of two columns at 16 bytes each, and 600 bytes of text.
+    assert hinted(664) and not hinted(663)
+
+
 def test_hot_message_is_paid_once_and_shared(spark, scratch):
     df = skewed_articles(spark)
     factory = CountingFactory(os.path.join(scratch, "calls.log"))
