@@ -68,8 +68,9 @@ def suspect_labels(labelled: DataFrame, title: str = "title", label: str = "coar
         labels = model.stages[-1].getLabels()
         scored = model.transform(_pieces(rows.where(fold == k), title))
         probability = vector_to_array("_probability")
-        own = F.coalesce(F.try_element_at(probability, F.array_position(F.array(*map(F.lit, labels)), F.col(label)).cast("int")), F.lit(0.0)) \
-            if len(labels) else F.lit(0.0)
+        place = F.array_position(F.array(*map(F.lit, labels)), F.col(label)).cast("int")
+        # A label that the other folds don't know has no probability at all.
+        own = F.when(place > 0, F.try_element_at(probability, place)).otherwise(0.0)
         part = scored.where(F.col("_name") != F.col(label)).select(
             *labelled.columns, F.col("_name").alias("suggested"), (1 - own).alias("doubt")
         )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from headwise.functions.replies import entry_value, reply_entries
 from headwise.functions.text import WHITESPACE_CLASS, strip_unicode
 from headwise.plans.calls import calls
-from headwise.plans.commits import ORDER, commits, current_requests
+from headwise.plans.commits import commits, current_requests
 from headwise.plans.common import LABELS, with_share
 from headwise.plans.labelling import latest_valid_commits
 from headwise.sources.tables import load_table, spread
