@@ -1,16 +1,15 @@
 """Language-model scores from a hashed maximum-entropy model with a class-factored softmax.
 
-The probability of a word is that of its class, given the words before it, times that
-of the word within its class. Classes are hashes of a word's last letters, which tell
-languages, inflections and marks apart. A softmax over hashed features of the context predicts the class:
-the class of the previous word (n-gram), of the one before (skip), and of both
-together. Within a class, words count as often as in the training texts, and unseen words
-share the mass that Good and Turing's estimate leaves them.
-
-Word counts cover every training text. Words that are frequent enough to own a slot
+The probability of a word is a product of choices, each a softmax given the words before it:
+first the word's class, then its group within the class. Classes are hashes of a word's last letters,
+which tell languages, inflections and marks apart; groups split a class by the whole word. The
+features of both choices are word n-grams and skips: the previous word, the one before it, and both
+together, hashed into one table of weights. Words that share a group are told apart by how often each
+occurs in the training texts, and unseen words share the mass that Good and Turing's estimate leaves them.
+
+All statistics cover every training text. Words that are frequent enough to own a slot
 of a fixed-size table are looked up where the text is; the rest meet their counts
-in a join. The softmax is trained on the counts of all contexts by gradient steps whose sums are
-computed in Spark.
+in a join. The weights are trained by gradient steps over all tokens, whose sums Spark adds up block by block.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,130 +25,234 @@ from pyspark.sql import functions as F
 from headwise.llm.scratch import stored
 from headwise.llm.words import Texts, mix, spaced_words, text_groups, words_of
 
-WORD_CLASSES = 62
-END_CLASS, START_CLASS = WORD_CLASSES, WORD_CLASSES + 1
-CLASSES = WORD_CLASSES + 2
-PAIR_BUCKETS = 4096
-#: Feature rows: bias, previous class, class before it, hashed pair of both.
-FEATURES = 1 + 2 * CLASSES + PAIR_BUCKETS
+#: Outcomes of each choice; the last class holds only the end of a text.
+CLASSES = 64
+END_CLASS = CLASSES - 1
+LEAVES = CLASSES * CLASSES
+FEATURE_BITS = 16
+#: Features that are active at each choice.
+ACTIVE = 4
+#: Imaginary occurrences of each feature that agree with the model, which hold back rare ones.
+PRIOR = 30.0
+BLOCK_ROWS = 1024
+SLAB = 16_384
 SLOT_BITS = 19
-END = np.uint64(0x1D8E4E27C47D124F)
+#: Key of the end of a text, which also stands before its first word.
+END = np.uint64(0x1D8E4E27C47D127F)
+ONES = np.ones(CLASSES, np.float32)
+ONES_OF = np.ones(SLAB, np.float32)
+
+
+class Choices(NamedTuple):
+    """Log shares of each node's outcomes, and the weights of hashed features.
+
+    Node 0 chooses a class; node ``1 + class`` chooses a group within it.
+    """
+
+    shares: np.ndarray
+    weights: np.ndarray
 
 
 class WordModel(NamedTuple):
-    """Class log probabilities by context, per-class counts, and the table of frequent words."""
+    """The trained choices, counts per group of words, and the table of frequent words."""
 
-    context: np.ndarray
-    class_tokens: np.ndarray
-    class_once: np.ndarray
+    shares: np.ndarray
+    weights: np.ndarray
+    leaf_tokens: np.ndarray
+    leaf_once: np.ndarray
     tokens: int
     distinct: int
     slot_word: np.ndarray
     slot_count: np.ndarray
 
 
-def tokens_of(texts: Texts, alphabet) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of a group in order, one end behind each text: ``(row, word, class, context)``."""
+class Tokens(NamedTuple):
+    """Tokens of a group of texts in order, one end behind each text.
+
+    The lowest six bits of a ``key`` are the word's class, the next six its group.
+    """
+
+    row: np.ndarray
+    key: np.ndarray
+    before: np.ndarray
+    skipped: np.ndarray
+
+
+def tokens_of(texts: Texts, alphabet) -> Tokens:
     words = words_of(texts, alphabet)
     n = len(texts.offsets) - 1
     letters = alphabet.value[texts.data[words.end - 1]] if len(words.end) else words.hash
     second = np.maximum(words.end - 2, words.start)
     letters = letters * np.uint64(3) + (alphabet.value[texts.data[second]] if len(second) else letters)
-    kind = (mix(letters) % np.uint64(WORD_CLASSES)).astype(np.int64)
     count = np.bincount(words.row, minlength=n)
     ends = np.cumsum(count + 1) - 1
-    total = len(words.row) + n
-    at = np.arange(len(words.row)) + words.row
-    row, word, klass = np.repeat(np.arange(n), count + 1), np.full(total, END), np.full(total, END_CLASS)
-    word[at], klass[at] = words.hash, kind
+    key = np.full(len(words.row) + n, END)
+    key[np.arange(len(words.row)) + words.row] = words.hash & ~np.uint64(63) | mix(letters) % np.uint64(END_CLASS)
     first = np.r_[0, ends[:-1] + 1]
-    before = np.r_[START_CLASS, klass[:-1]]
-    before[first] = START_CLASS
-    skipped = np.r_[START_CLASS, before[:-1]]
-    skipped[first] = START_CLASS
-    return row, word, klass, skipped * CLASSES + before
+    before = np.r_[END, key[:-1]]
+    before[first] = END
+    skipped = np.r_[END, before[:-1]]
+    skipped[first] = END
+    return Tokens(np.repeat(np.arange(n), count + 1), key, before, skipped)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (``kind`` 0) and of classes by context (``kind`` 1), summed over each batch."""
+    """Counts of words, summed over each batch."""
     alphabet = spaced_words()
     for batch in batches:
-        words, classes = [], np.zeros(CLASSES**3, np.int64)
-        for texts in text_groups(batch.column(0)):
-            _, word, klass, context = tokens_of(texts, alphabet)
-            # The class travels in the lowest six bits of the word's key.
-            words.append(word & ~np.uint64(63) | klass.astype(np.uint64))
-            classes += np.bincount(context * CLASSES + klass, minlength=len(classes))
-        found, n = np.unique(np.concatenate(words), return_counts=True) if words else (np.zeros(0, np.uint64),) * 2
-        some = np.flatnonzero(classes)
-        for kind, keys, sums in ((0, found.view(np.int64), n), (1, some, classes[some])):
-            for low in range(0, len(keys), 100_000):
-                k = keys[low : low + 100_000]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(k), kind, np.int8)), pa.array(k), pa.array(sums[low : low + 100_000].astype(np.int64))],
-                    names=["kind", "key", "n"],
-                )
-
-
-def _feature_rows(context: np.ndarray) -> tuple[np.ndarray, ...]:
-    skipped, before = context // CLASSES, context % CLASSES
-    pair = (mix(context.astype(np.uint64) + np.uint64(1)) % np.uint64(PAIR_BUCKETS)).astype(np.int64)
-    return np.zeros_like(context), 1 + before, 1 + CLASSES + skipped, 1 + 2 * CLASSES + pair
-
-
-def _log_softmax(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
-    logits = sum(weights[rows] for rows in _feature_rows(context))
-    logits = logits - logits.max(1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(1, keepdims=True))
+        keys = [tokens_of(texts, alphabet).key for texts in text_groups(batch.column(0))]
+        found, n = np.unique(np.concatenate(keys), return_counts=True) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        for low in range(0, len(found), 100_000):
+            part = slice(low, low + 100_000)
+            yield pa.RecordBatch.from_arrays([pa.array(found[part].view(np.int64)), pa.array(n[part].astype(np.int64))], names=["key", "n"])
+
+
+def _slabs(tokens: Tokens) -> Iterator[tuple[np.ndarray, ...]]:
+    """Every choice behind the tokens, in slabs: ``(token, node, outcome, feature rows)``."""
+    klass = (tokens.key & np.uint64(63)).astype(np.int64)
+    group = (tokens.key >> np.uint64(6) & np.uint64(63)).astype(np.int64)
+    words = np.flatnonzero(klass != END_CLASS)
+    pair = mix(tokens.before) + tokens.skipped
+    kinds = (tokens.before & np.uint64(63)) * np.uint64(CLASSES) + (tokens.skipped & np.uint64(63))
+    for chosen, nodes, outcomes in ((np.arange(len(klass)), np.zeros_like(klass), klass), (words, 1 + klass, group)):
+        for low in range(0, len(chosen), SLAB):
+            at = chosen[low : low + SLAB]
+            node = nodes[at]
+            salt = node.astype(np.uint64) * np.uint64(ACTIVE)
+            rows = [
+                (mix(context[at] ^ mix(salt + np.uint64(kind + 1))) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
+                for kind, context in enumerate((tokens.before, tokens.skipped, pair, kinds))
+            ]
+            yield at, node, outcomes[at], rows
+
+
+def _logits(choices: Choices, node: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
+    logits = choices.shares[node]
+    for each in rows:
+        logits += np.take(choices.weights, each, axis=0)
+    return logits
+
+
+def token_logs(choices: Choices, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probabilities given the words before: of each token's class, and of its group in the class."""
+    logs = np.zeros((2, len(tokens.key)))
+    for at, node, outcome, rows in _slabs(tokens):
+        logits = _logits(choices, node, rows)
+        chosen = logits[np.arange(len(at)), outcome]
+        logs[min(node[0], 1), at] = chosen - np.log(np.exp(logits, out=logits) @ ONES)
+    return tuple(logs / np.log(10))
+
+
+def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """``table[places] += rows`` where places repeat: long runs are summed first, short ones added in turn."""
+    order = np.argsort(places)
+    places = places[order]
+    start = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
+    length = np.diff(np.r_[start, len(places)])
+    for low, size in zip(start[length > 8], length[length > 8]):
+        table[places[low]] += ONES_OF[:size] @ rows[order[low : low + size]]
+    start, length = start[length <= 8], length[length <= 8]
+    for turn in range(length.max(initial=0)):
+        at = start[length > turn] + turn
+        table[places[at]] += np.take(rows, order[at], axis=0)
+
+
+def add_sums(choices: Choices | None, tokens: Tokens, seen: np.ndarray, expected: np.ndarray) -> None:
+    """Add how often each feature saw each outcome, and how often the model expects it to.
+
+    Before the first step no weight is known and chances depend on the node alone. ``expected`` then
+    counts how often each feature met each node, which is much faster and gives the same sums later.
+    """
+    for _, node, outcome, rows in _slabs(tokens):
+        if choices:
+            chance = _logits(choices, node, rows)
+            np.exp(chance, out=chance)
+            chance /= (chance @ ONES)[:, None]
+        for each in rows:
+            np.add.at(seen.reshape(-1), each * CLASSES + outcome, np.float32(1))
+            if choices:
+                _add_rows(expected, each, chance)
+            else:
+                np.add.at(expected.reshape(-1), each * CLASSES + node, np.float32(1))
+
+
+def _feature_sums(shared):
+    """The sums of a partition's texts, as blocks of feature rows."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        choices, alphabet = shared and Choices(*shared.value), spaced_words()
+        seen, expected = (np.zeros((1 << FEATURE_BITS, CLASSES), np.float32) for _ in range(2))
+        for batch in batches:
+            for texts in text_groups(batch.column(0)):
+                add_sums(choices, tokens_of(texts, alphabet), seen, expected)
+        for low in range(0, len(seen), BLOCK_ROWS):
+            part = slice(low, low + BLOCK_ROWS)
+            if seen[part].any():
+                yield _block(low // BLOCK_ROWS, np.stack([seen[part], expected[part]]))
 
-def _gradient(weights: np.ndarray):
-    """Observed minus expected class counts of a partition's contexts, summed by feature."""
+    return run
 
-    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros_like(weights)
-        for part in parts:
-            context, place = np.unique(part["key"].to_numpy() // CLASSES, return_inverse=True)
-            seen = np.zeros((len(context), CLASSES))
-            np.add.at(seen, (place, part["key"].to_numpy() % CLASSES), part["n"].to_numpy())
-            wrong = seen - np.exp(_log_softmax(weights, context)) * seen.sum(1, keepdims=True)
-            for rows in _feature_rows(context):
-                np.add.at(total, rows, wrong)
-        rows = np.flatnonzero(np.abs(total).sum(1))
-        yield pd.DataFrame({"feature": rows, "sums": list(total[rows])})
 
-    return run
+def _block(number: int, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([sums.tobytes()])], names=["block", "sums"])
 
 
-def _train_classes(contexts: DataFrame, rounds: int) -> np.ndarray:
-    """Fit the class softmax; each round sums gradients in Spark and takes one scaled step."""
-    weights = np.zeros((FEATURES, CLASSES))
-    squares = np.zeros_like(weights)
-    total = contexts.agg(F.sum("n")).first()[0]
-    for _ in range(rounds if total else 0):
-        sums = np.zeros_like(weights)
-        parts = contexts.mapInPandas(_gradient(weights), "feature long, sums array<double>").toPandas()
-        for feature, part in zip(parts["feature"], parts["sums"]):
-            sums[feature] += part
-        sums = sums / total - 1e-7 * weights
-        squares += sums * sums
-        weights += 0.5 * sums / (np.sqrt(squares) + 1e-8)
+def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum equal blocks; a task holds each of its blocks once."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for number, sums in zip(batch.column(0).to_pylist(), batch.column(1)):
+            part = np.frombuffer(sums.as_buffer(), np.float32)
+            total[number] = total[number] + part if number in total else part.astype(np.float64)
+    for number, sums in total.items():
+        yield _block(number, sums.astype(np.float32))
+
+
+def stepped(weights: np.ndarray, seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """One step of iterative scaling: move each weight by its share of the log ratio of seen to expected."""
+    prior = PRIOR * expected / np.maximum(expected.sum(1, keepdims=True), 1e-9) + 1e-9
+    return (weights + np.log((seen + prior) / (expected + prior)) / ACTIVE).astype(np.float32)
+
+
+def log_shares(leaf_tokens: np.ndarray) -> np.ndarray:
+    """Smoothed log shares of the classes, then of the groups within each class."""
+    groups = leaf_tokens.reshape(CLASSES, CLASSES).T
+    counts = np.vstack([groups.sum(1), groups[:END_CLASS]]) + 0.5
+    return np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)
+
+
+def _train_weights(texts: DataFrame, shares: np.ndarray, steps: int) -> np.ndarray:
+    """Fit the feature weights; each step sums over every token in Spark and reaches the driver as one table."""
+    weights = np.zeros((1 << FEATURE_BITS, CLASSES), np.float32)
+    for step in range(steps):
+        shared = texts.sparkSession.sparkContext.broadcast((shares, weights)) if step else None
+        blocks = texts.mapInArrow(_feature_sums(shared), "block int, sums binary")
+        blocks = blocks.repartition("block").mapInArrow(_add_blocks, "block int, sums binary").toPandas()
+        seen, expected = np.zeros_like(weights), np.zeros_like(weights)
+        for number, sums in zip(blocks["block"], blocks["sums"]):
+            part = slice(number * BLOCK_ROWS, (number + 1) * BLOCK_ROWS)
+            seen[part], expected[part] = np.frombuffer(sums, np.float32).reshape(2, BLOCK_ROWS, CLASSES)
+        if step == 0:
+            expected = expected @ np.exp(shares)
+        else:
+            shared.destroy()
+        weights = stepped(weights, seen, expected)
     return weights
 
 
-def train(documents: DataFrame, text_column: str = "text", rounds: int = 12) -> tuple[WordModel, DataFrame]:
+def train(documents: DataFrame, text_column: str = "text", steps: int = 2) -> tuple[WordModel, DataFrame]:
     """Count and fit over every text. Returns the model and the counts of all words (``key, n``).
 
-    Null texts count as empty: they hold one token, the end.
+    Null texts count as empty: they hold one token, the end. Without any text all classes and groups
+    are equally likely and every word is unseen.
     """
     texts = documents.select(F.col(text_column).cast("string").alias("text"))
-    counts = texts.mapInArrow(_counts, "kind byte, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
-    counts = stored(counts, "token-counts")
-    words = counts.where("kind = 0").select("key", "n")
-    klass = F.col("key").bitwiseAND(F.lit(63))
-    sums = words.groupBy(klass.alias("class")).agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once"), F.count("*").alias("distinct"))
+    words = texts.mapInArrow(_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    words = stored(words, "token-counts")
+    leaf = F.col("key").bitwiseAND(F.lit(LEAVES - 1))
+    sums = words.groupBy(leaf.alias("leaf")).agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once"), F.count("*").alias("distinct"))
     sums = sums.toPandas()
-    of_class = lambda column: np.bincount(sums["class"].astype(np.int64), sums[column], CLASSES)
+    of_leaf = lambda column: np.bincount(sums["leaf"].astype(np.int64), sums[column], LEAVES)
     # The most frequent word of every slot is looked up without a join.
     slot = F.shiftrightunsigned("key", 64 - SLOT_BITS)
     top = words.groupBy(slot.alias("slot")).agg(F.max(F.struct("n", "key")).alias("top")).where("top.n > 1")
@@ -158,22 +260,22 @@ def train(documents: DataFrame, text_column: str = "text", rounds: int = 12) ->
     slot_word, slot_count = np.zeros(1 << SLOT_BITS, np.int64), np.zeros(1 << SLOT_BITS, np.int64)
     slot_word[top["slot"]], slot_count[top["slot"]] = top["key"], top["n"]
 
-    weights = _train_classes(counts.where("kind = 1").select("key", "n"), rounds)
-    context = _log_softmax(weights, np.arange(CLASSES * CLASSES)) / np.log(10)
+    shares = log_shares(of_leaf("n"))
     model = WordModel(
-        context, of_class("n"), of_class("once"), int(sums["n"].sum()), int(sums["distinct"].sum()), slot_word, slot_count
+        shares, _train_weights(texts, shares, steps), of_leaf("n"), of_leaf("once"),
+        int(sums["n"].sum()), int(sums["distinct"].sum()), slot_word, slot_count,
     )
     return model, words
 
 
-def within_class(model: WordModel) -> tuple[np.ndarray, np.ndarray]:
-    """Log10 probabilities within each class: of an unseen word, and of a seen one per occurrence."""
-    unseen = (model.class_once + 0.5) / (model.class_tokens + 1)
-    unseen[model.class_tokens == 0] = 1.0
-    if model.class_tokens[END_CLASS]:
+def within_group(model: WordModel) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probabilities: of an unseen word by class, and of a seen one by group, per occurrence."""
+    tokens, once = (counts.reshape(CLASSES, CLASSES).sum(0) for counts in (model.leaf_tokens, model.leaf_once))
+    unseen = np.where(tokens > 0, (once + 0.5) / (tokens + 1), 1.0)
+    if tokens[END_CLASS]:
         unseen[END_CLASS] = 0.0
     with np.errstate(divide="ignore"):
-        return np.log10(unseen), np.log10(1 - unseen) - np.log10(np.maximum(model.class_tokens, 1))
+        return np.log10(unseen), np.tile(np.log10(1 - unseen), CLASSES) - np.log10(np.maximum(model.leaf_tokens, 1))
 
 
 def _score(shared):
@@ -181,16 +283,18 @@ def _score(shared):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, alphabet = WordModel(*shared.value), spaced_words()
-        _, seen = within_class(model)
+        choices, (_, seen) = Choices(model.shares, model.weights), within_group(model)
         shift = np.uint64(64 - SLOT_BITS)
         for batch in batches:
             for texts in text_groups(batch.column(0)):
                 n = len(texts.offsets) - 1
-                row, word, klass, context = tokens_of(texts, alphabet)
-                key = word & ~np.uint64(63) | klass.astype(np.uint64)
+                tokens = tokens_of(texts, alphabet)
+                row, key = tokens.row, tokens.key
+                leaf = (key & np.uint64(LEAVES - 1)).astype(np.int64)
                 slot = (key >> shift).astype(np.int64)
                 count = np.where(model.slot_word[slot] == key.view(np.int64), model.slot_count[slot], 0)
                 known = count > 0
+                of_class, of_group = token_logs(choices, tokens)
                 logs = np.log10(np.maximum(count, 1))
                 sums = lambda values: np.bincount(row, np.where(known, values, 0.0), minlength=n)
                 place = np.flatnonzero(~known)
@@ -203,12 +307,13 @@ def _score(shared):
                         pa.array(np.bincount(row, minlength=n)),
                         pa.array(np.bincount(row, known, minlength=n).astype(np.int64)),
                         pa.array(sums(np.log10(count + 1.0))),
-                        pa.array(np.bincount(row, model.context[context, klass], minlength=n) + sums(np.where(known, logs + seen[klass], 0.0))),
+                        pa.array(np.bincount(row, of_class, minlength=n) + sums(np.where(known, of_group + logs + seen[leaf], 0.0))),
                         pa.ListArray.from_arrays(places, pa.array(key[order][new].view(np.int64))),
                         pa.ListArray.from_arrays(places, pa.array(times)),
+                        pa.ListArray.from_arrays(places, pa.array(np.add.reduceat(of_group[order], new).astype(np.float32) if len(new) else np.zeros(0, np.float32))),
                         *(batch.column(i).slice(texts.first, n) for i in range(1, batch.num_columns)),
                     ],
-                    names=["n_tokens", "n_known", "count_logs", "score", "keys", "times", *batch.schema.names[1:]],
+                    names=["n_tokens", "n_known", "count_logs", "score", "keys", "times", "groups", *batch.schema.names[1:]],
                 )
 
     return run
@@ -227,20 +332,24 @@ def score(
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
     rows = documents.select(F.col(text_column).cast("string").alias("_text"), *keep)
     types = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[1:])
-    schema = "n_tokens long, n_known long, count_logs double, score double, keys array<long>, times array<int>" + types
+    schema = "n_tokens long, n_known long, count_logs double, score double, keys array<long>, times array<int>, groups array<float>" + types
     rows = stored(rows.mapInArrow(_score(shared), schema).withColumn("_row", F.monotonically_increasing_id()), "text-scores")
 
-    rare = rows.select("_row", F.explode(F.arrays_zip("keys", "times")).alias("w")).select("_row", "w.keys", "w.times")
+    rare = rows.select("_row", F.explode(F.arrays_zip("keys", "times", "groups")).alias("w")).select("_row", "w.*")
     rare = rare.join(words, F.col("keys") == F.col("key"), "left")
-    unseen, seen = (F.array(*map(F.lit, np.maximum(values, -1e9).tolist())) for values in within_class(model))
-    klass = F.col("keys").bitwiseAND(F.lit(63)).cast("int") + 1
-    inner = F.when(F.col("n").isNull(), F.element_at(unseen, klass)).otherwise(F.log10("n") + F.element_at(seen, klass))
+    # One number per class or group, as a constant array that Spark reads once.
+    unseen, seen = (
+        F.split(F.lit(",".join(map(repr, np.maximum(values, -1e9).tolist()))), ",").cast("array<double>") for values in within_group(model)
+    )
+    of = lambda values, count: F.element_at(values, F.col("keys").bitwiseAND(F.lit(count - 1)).cast("int") + 1)
+    known = F.col("groups") + F.col("times") * (F.log10("n") + of(seen, LEAVES))
+    inner = F.when(F.col("n").isNull(), F.col("times") * of(unseen, CLASSES)).otherwise(known)
     rare = rare.groupBy("_row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("r_known"),
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("r_logs"),
-        F.sum(F.col("times") * inner).alias("r_score"),
+        F.sum(inner).alias("r_score"),
     )
-    rows = rows.drop("keys", "times").join(rare, "_row", "left")
+    rows = rows.drop("keys", "times", "groups").join(rare, "_row", "left")
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
     each = float(np.log10(model.tokens + model.distinct + 1))
     return rows.select(

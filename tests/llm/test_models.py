@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from headwise.llm import language, language_model, queries, toxicity
+from headwise.llm.words import spaced_words, text_groups
 from headwise.sources.tables import load_table
 
 
@@ -71,6 +73,79 @@ def test_base_scores_equal_plain_counts(spark, folder):
     assert sum(better) > 0
 
 
+def plain_scores(training: list[str], texts: list[str], steps: int) -> list[float]:
+    """The maximum-entropy model in plain Python, with features told apart by name instead of hashed."""
+    alphabet, end = spaced_words(), ("\n", language_model.END_CLASS, 0)
+
+    def word(token: str) -> tuple[str, int, int]:
+        if token == "\n":
+            return end
+        key = int(language_model.tokens_of(next(text_groups(pa.array([token]))), alphabet).key[0])
+        return token, key & 63, key >> 6 & 63
+
+    def choices(text: str):
+        """Per token its word, and each choice as (node, outcome, features)."""
+        last = [end, end]
+        for w in map(word, tokens(text)):
+            (a, b), made = last, []
+            for node, outcome in [("class", w[1]), (w[1], w[2])][: 1 if w == end else 2]:
+                made.append((node, outcome, [(node, 0, b[0]), (node, 1, a[0]), (node, 2, b[0], a[0]), (node, 3, b[1], a[1])]))
+            yield w, made
+            last = [b, w]
+
+    learned = [c for text in training for c in choices(text)]
+    words, outcomes = Counter(w for w, _ in learned), Counter((node, o) for _, made in learned for node, o, _ in made)
+    weights: dict = defaultdict(lambda: [0.0] * 64)
+
+    def chances(node, features) -> list[float]:
+        each = [(outcomes[node, o] + 0.5) * math.exp(sum(weights[f][o] for f in features)) for o in range(64)]
+        return [e / sum(each) for e in each]
+
+    for _ in range(steps):
+        seen, expected = (defaultdict(lambda: [0.0] * 64) for _ in range(2))
+        for _, made in learned:
+            for node, outcome, features in made:
+                chance = chances(node, features)
+                for f in features:
+                    seen[f][outcome] += 1
+                    expected[f] = [a + b for a, b in zip(expected[f], chance)]
+        for f in seen:
+            for o in range(64):
+                prior = language_model.PRIOR * expected[f][o] / sum(expected[f])
+                weights[f][o] += math.log((seen[f][o] + prior) / (expected[f][o] + prior)) / 4
+
+    def log_probability(w, made) -> float:
+        of_class = [n for v, n in words.items() if v[1] == w[1]]
+        unseen = (of_class.count(1) + 0.5) / (sum(of_class) + 1) if of_class else 1.0
+        unseen = 0.0 if w == end else unseen
+        if w not in words:
+            return math.log10(chances(made[0][0], made[0][2])[made[0][1]] * unseen)
+        share = words[w] / sum(n for v, n in words.items() if v[1:] == w[1:])
+        return math.log10(math.prod(chances(node, f)[o] for node, o, f in made) * (1 - unseen) * share)
+
+    return [sum(log_probability(w, made) for w, made in choices(text)) for text in texts]
+
+
+def test_scores_equal_a_plain_model(spark):
+    # Made-up sentences, few enough that no two features share a row of the table.
+    training = ["the cat sat", "The dog sat", "a dog", ""] * 3 + ["one hat"]
+    texts = ["the cat sat", "a cat unknown hat", "", "dog", "sat cat the", "one zebra"]
+    model, words = language_model.train(spark.createDataFrame([(t,) for t in training], "text string"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    found = {r.id: r.score for r in language_model.score(docs, model, words, keep=("id",)).collect()}
+    assert [found[i] for i in range(len(texts))] == pytest.approx(plain_scores(training, texts, steps=2), abs=1e-3)
+    assert found[0] > found[4]  # the same kind of words, in an order that was never seen
+
+
+def test_runs_of_equal_features_are_summed_whole():
+    rng = np.random.default_rng(3)
+    places, rows = rng.integers(0, 40, 900) ** 2 // 40, rng.random((900, 64), dtype=np.float32)
+    table, plain = np.zeros((40, 64), np.float32), np.zeros((40, 64))
+    language_model._add_rows(table, places, rows)
+    np.add.at(plain, places, rows)
+    assert table == pytest.approx(plain, rel=1e-4)
+
+
 def test_scores_of_odd_texts(spark, odd_texts):
     docs = spark.createDataFrame(list(enumerate(odd_texts)), "doc_id long, text string").selectExpr("*", "1 n_tokens", "2 keys")
     model, words = language_model.train(docs)
