@@ -35,10 +35,14 @@ ACTIVE = 4
 #: Imaginary occurrences of each feature that agree with the model, which hold back rare ones.
 PRIOR = 30.0
 BLOCK_ROWS = 1024
-SLAB = 16_384
+SLAB = 4096
+#: Every task of a step writes a whole table of sums, so tasks are merged until each has this many tokens.
+TASK_TOKENS = 20_000_000
 SLOT_BITS = 19
 #: Key of the end of a text, which also stands before its first word.
 END = np.uint64(0x1D8E4E27C47D127F)
+#: Tells the features of each kind and node apart.
+SALTS = mix(np.arange(1, 1 + ACTIVE * CLASSES, dtype=np.uint64)).reshape(ACTIVE, CLASSES)
 ONES = np.ones(CLASSES, np.float32)
 ONES_OF = np.ones(SLAB, np.float32)
 
@@ -118,9 +122,8 @@ def _slabs(tokens: Tokens) -> Iterator[tuple[np.ndarray, ...]]:
         for low in range(0, len(chosen), SLAB):
             at = chosen[low : low + SLAB]
             node = nodes[at]
-            salt = node.astype(np.uint64) * np.uint64(ACTIVE)
             rows = [
-                (mix(context[at] ^ mix(salt + np.uint64(kind + 1))) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
+                (mix(context[at] ^ SALTS[kind][node]) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
                 for kind, context in enumerate((tokens.before, tokens.skipped, pair, kinds))
             ]
             yield at, node, outcomes[at], rows
@@ -221,11 +224,13 @@ def log_shares(leaf_tokens: np.ndarray) -> np.ndarray:
     return np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)
 
 
-def _train_weights(texts: DataFrame, shares: np.ndarray, steps: int) -> np.ndarray:
+def _train_weights(texts: DataFrame, shares: np.ndarray, tokens: int, steps: int) -> np.ndarray:
     """Fit the feature weights; each step sums over every token in Spark and reaches the driver as one table."""
     weights = np.zeros((1 << FEATURE_BITS, CLASSES), np.float32)
+    context = texts.sparkSession.sparkContext
+    texts = texts.coalesce(max(context.defaultParallelism, tokens // TASK_TOKENS))
     for step in range(steps):
-        shared = texts.sparkSession.sparkContext.broadcast((shares, weights)) if step else None
+        shared = context.broadcast((shares, weights)) if step else None
         blocks = texts.mapInArrow(_feature_sums(shared), "block int, sums binary")
         blocks = blocks.repartition("block").mapInArrow(_add_blocks, "block int, sums binary").toPandas()
         seen, expected = np.zeros_like(weights), np.zeros_like(weights)
@@ -260,10 +265,10 @@ def train(documents: DataFrame, text_column: str = "text", steps: int = 2) -> tu
     slot_word, slot_count = np.zeros(1 << SLOT_BITS, np.int64), np.zeros(1 << SLOT_BITS, np.int64)
     slot_word[top["slot"]], slot_count[top["slot"]] = top["key"], top["n"]
 
-    shares = log_shares(of_leaf("n"))
+    shares, tokens = log_shares(of_leaf("n")), int(sums["n"].sum())
+    weights = _train_weights(texts, shares, tokens, steps)
     model = WordModel(
-        shares, _train_weights(texts, shares, steps), of_leaf("n"), of_leaf("once"),
-        int(sums["n"].sum()), int(sums["distinct"].sum()), slot_word, slot_count,
+        shares, weights, of_leaf("n"), of_leaf("once"), tokens, int(sums["distinct"].sum()), slot_word, slot_count
     )
     return model, words
 
