@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from headwise.sources.store import commit_in_chunks
+from headwise.sources.store import commit_in_chunks, stage
 
 
 def requests(spark, n=2000):
@@ -79,3 +79,18 @@ def test_call_step_shuffles_only_small_chunks(spark, scratch):
         assert "RoundRobinPartitioning" not in call_plan(20_000)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_large_folder_is_written_by_several_tasks(spark, scratch):
+    """Compressed input can hold far more than its files suggest."""
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20000")
+    try:
+        rows = spark.range(0, 20_000, 1, 8).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+        staged = stage(rows, os.path.join(scratch, "staged"), ["id"], file_bytes=100_000)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert staged.files == 2
+    files = staged.rows.groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 8 and max(r["count"] for r in files) < 5_000
+    assert staged.rows.select("id").distinct().count() == staged.rows.count() == 20_000
