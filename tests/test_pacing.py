@@ -102,6 +102,25 @@ def test_retries_are_spaced_and_only_for_raising_calls():
     assert out["status"] == ["call_error", "ok", "ok"]
 
 
+def test_a_task_waits_for_retries_only_after_its_last_batch():
+    clock = FakeClock()
+    backend = ScriptedBackend(clock)
+    policy = CallPolicy(max_attempts=3, retry_delay=5.0)
+    caller = _partition_caller(lambda: backend, "m", "messages", policy, clock, clock.sleep)
+    batches = [batch_of([f"x{i}", f"a{i}", f"b{i}"]) for i in range(6)]
+    rows = [row for out in caller(iter(batches)) for row in out.to_pylist()]
+    found = {row["messages"][1]["content"]: (row["status"], row["attempts"]) for row in rows}
+    assert len(rows) == 18
+    assert found == {
+        **{f"x{i}": ("call_error", 3) for i in range(6)}, **{f"{c}{i}": ("ok", 1) for c in "ab" for i in range(6)}
+    }
+    for i in range(6):
+        times = [t for t, m in backend.log if m == f"x{i}"]
+        assert len(times) == 3 and all(b - a >= 5.0 for a, b in zip(times, times[1:]))
+    # 30 calls of 0.2 s and two waits of 5 s, not two for each batch.
+    assert clock.t - 1000.0 < 20.0
+
+
 def test_paced_run_end_to_end(spark, data_dir, scratch):
     df = spark.read.parquet(os.path.join(data_dir, "sf0.001", "articles.parquet"))
     rate = 40.0
