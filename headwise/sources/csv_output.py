@@ -41,6 +41,8 @@ WRITE_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
     "lineSep": "\n",
+    # A file with quoted line ends is read by one task, so no part may be large.
+    "maxRecordsPerFile": "50000",
 }
 
 READ_OPTIONS = {

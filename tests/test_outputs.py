@@ -78,3 +78,10 @@ def test_append_results_to_a_csv_data_set(spark, scratch):
     assert sorted(back.collect()) == sorted(df.collect() + df.collect())
     with pytest.raises(ValueError, match="column mismatch"):
         append_results(df.drop("title"), path, fmt="csv")
+
+
+def test_one_task_writes_parts_that_several_can_read(spark, scratch):
+    path = os.path.join(scratch, "out")
+    write_csv_dataset(spark.range(0, 120_000, 1, 1), path)
+    assert len(glob.glob(os.path.join(path, "part-*"))) == 3
+    assert read_csv_dataset(spark, path).distinct().count() == 120_000
