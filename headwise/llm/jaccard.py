@@ -8,14 +8,16 @@ sets can differ in, so linked texts agree on at least one whole range. Texts tha
 agree on a range form a region, and its smallest id is the pivot.
 
 1. Every text is compared with the nearest pivot of its regions. Most copies link here.
-2. In regions whose members are not yet in one component, those outside the largest
+2. In large regions, members compare with a small sample first, then those still apart with a
+   larger one. Most of a group of near copies is one component after that, without a pair for each link.
+3. In regions whose members are not yet in one component, those outside the largest
    component are compared with all others. Texts that share many regions first meet in one of
    them, and don't meet again in the others. Large regions are first cut into rings of
    distance from a new pivot, and rings that stay large are cut again. By the triangle
    inequality a link spans neighbouring rings only, so members also visit the ring below their own.
-3. Candidates are verified on the full shingle sets of their texts.
+4. Candidates are verified on the full shingle sets of their texts.
 
-Distances in steps 1 and 2 are taken between parity sketches: each shingle flips
+Distances in steps 1 to 3 are taken between parity sketches: each shingle flips
 one of 1,024 bits (more for long texts), so sketches never differ in more bits than the
 sets differ in shingles, and no link is lost. Work grows with the number of texts: exact copies
 count once, and a group of near copies is joined to its pivot, not to itself.
@@ -42,6 +44,10 @@ _KNOWN_BITS = 1 << 24
 FEW_PAIRS = 8_000_000
 MOST_TRIES = 2
 MOST_LEVELS = 40
+#: Regions with more members than this compare with samples first. Each next sample is ``SAMPLE_GROWTH`` times as large.
+LARGE_REGION = 512
+FIRST_SAMPLE = 64
+SAMPLE_GROWTH = 16
 #: Members on each side of a comparison within one task.
 BLOCK_MEMBERS = 4_096
 
@@ -328,11 +334,17 @@ def _opposed(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return x, y
 
 
-def _opposed_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components in a group whose sketches allow a link."""
+def _opposed_pairs(members: DataFrame, sketches: DataFrame, percent: int, sample: int | None = None) -> DataFrame:
+    """Pairs of different components in a group whose sketches allow a link.
+
+    With ``sample``, members meet only about that many others of their group, the same for all.
+    """
     x, y = _opposed(members)
+    if sample:
+        sampled = members.where(F.pmod(F.xxhash64("name", F.lit(sample)), "n") < sample)
+        y = y.join(sampled.select("group", F.col("name").alias("y_name")), ["group", "y_name"], "left_semi")
     x, y = x.join(_side(sketches, "x"), "x_name"), y.join(_side(sketches, "y"), "y_name")
-    once = F.col("inside") | (F.col("x_name") < F.col("y_name"))
+    once = F.col("inside") | (F.col("x_name") < F.col("y_name")) | F.lit(sample is not None)
     apart = (F.col("component") != F.col("other")) & (F.col("home") != F.col("other_home")) & (F.col("guest").bitwiseAND(F.col("other_guest")) == 0)
     pairs = x.join(y, ["group", "x_block", "y_block"]).where(apart & once & _may_link(percent))
     return pairs.select(F.least("x_name", "y_name").alias("x"), F.greatest("x_name", "y_name").alias("y"))
@@ -414,6 +426,13 @@ def _ring_pairs(members: DataFrame, joined: DataFrame, sketches: DataFrame, perc
     return reduce(DataFrame.unionAll, pairs).distinct()
 
 
+def _sample_pairs(members: DataFrame, joined: DataFrame, sketches: DataFrame, percent: int, sample: int) -> DataFrame | None:
+    """Candidate pairs of unsettled members with a sample of their region, or None if no region is large enough."""
+    large = F.col("n") > max(LARGE_REGION, 4 * sample)
+    members = stored(_unsettled(_grouped(members, joined, sketches)).where(large), "large-regions")
+    return None if members.isEmpty() else _opposed_pairs(members, sketches, percent, sample).distinct()
+
+
 def near_copy_groups(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -456,15 +475,17 @@ def near_copy_groups(
     near = near.groupBy("name").agg(nearest).select(F.col("name").alias("x"), F.col("nearest.pivot").alias("y"))
     joined = components(_verified(near, summaries, texts, size, percent))
 
-    def joined_within(members: DataFrame) -> DataFrame:
-        pairs = _ring_pairs(members, joined, sketches, percent)
+    def joined_by(pairs: DataFrame) -> DataFrame:
         rest = _verified(pairs, summaries, texts, size, percent)
         return joined if rest.isEmpty() else components(joined.unionAll(rest))
 
-    gathered = _gathered(members, joined, sketches)
-    joined = joined_within(gathered)
+    gathered, sample = _gathered(members, joined, sketches), FIRST_SAMPLE
+    while (pairs := _sample_pairs(gathered, joined, sketches, percent, sample)) is not None:
+        joined, sample = joined_by(pairs), sample * SAMPLE_GROWTH
+    joined = joined_by(_ring_pairs(gathered, joined, sketches, percent))
     homes = members.join(gathered.select("name", F.col("region").alias("home")), "name", "left")
-    joined = joined_within(homes.withColumn("home", F.coalesce("home", "name")))
+    homes = homes.withColumn("home", F.coalesce("home", "name"))
+    joined = joined_by(_ring_pairs(homes, joined, sketches, percent))
 
     rows = summaries.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("name")).alias("name"))
     rows = rows.join(joined.withColumnRenamed("id", "name"), "name", "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -107,6 +108,23 @@ def test_regions_cut_by_many_pivots_equal_all_pairs(spark, monkeypatch, size, pe
     assert sorted(map(tuple, found.collect())) == brute_force(rows, size, percent)
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    # One to three of 16 words replaced: each text links with up to 45 others, and no text with all.
+    base = words(random.Random(11), 120)
+    changes = [c for k in (1, 2, 3) for c in combinations(range(3, 112, 7), k)]
+    rows = [(i, " ".join("changed" if at in c else word for at, word in enumerate(base))) for i, c in enumerate(changes)]
+    compared, verified = [], jaccard._verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_verified", counted)
+    found = jaccard.near_copy_groups(spark.createDataFrame(rows, SCHEMA), size=3, percent=90)
+    assert {r.component_id for r in found.collect()} == {0} and len(rows) == 696
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_members_of_the_largest_component_never_meet(spark):
     rows = [(5, i, 10, 0, 0) for i in range(3000)] + [(5, 9000, 10, 9000, 0), (6, 1, 10, 1, 0), (6, 2, 10, 1, 0)]
     members = spark.createDataFrame(rows, "group long, name long, n_shingles long, component long, guest long").withColumn("home", F.col("name"))
