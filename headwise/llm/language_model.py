@@ -160,11 +160,12 @@ def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
         table[places[at]] += np.take(rows, order[at], axis=0)
 
 
-def add_sums(choices: Choices | None, tokens: Tokens, seen: np.ndarray, expected: np.ndarray) -> None:
+def add_sums(choices: Choices | None, tokens: Tokens, seen: np.ndarray | None, expected: np.ndarray) -> None:
     """Add how often each feature saw each outcome, and how often the model expects it to.
 
     Before the first step no weight is known and chances depend on the node alone. ``expected`` then
     counts how often each feature met each node, which is much faster and gives the same sums later.
+    What was seen is the same at every step, so later ones leave it out.
     """
     for _, node, outcome, rows in _slabs(tokens):
         if choices:
@@ -172,32 +173,38 @@ def add_sums(choices: Choices | None, tokens: Tokens, seen: np.ndarray, expected
             np.exp(chance, out=chance)
             chance /= (chance @ ONES)[:, None]
         for each in rows:
-            np.add.at(seen.reshape(-1), each * CLASSES + outcome, np.float32(1))
             if choices:
                 _add_rows(expected, each, chance)
             else:
+                np.add.at(seen.reshape(-1), each * CLASSES + outcome, np.float32(1))
                 np.add.at(expected.reshape(-1), each * CLASSES + node, np.float32(1))
 
 
 def _feature_sums(shared):
-    """The sums of a partition's texts, as blocks of feature rows."""
+    """The sums of a partition's texts, as blocks of feature rows: seen and expected at the first step, then expected alone."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         choices, alphabet = shared and Choices(*shared.value), spaced_words()
-        seen, expected = (np.zeros((1 << FEATURE_BITS, CLASSES), np.float32) for _ in range(2))
+        sums = np.zeros((1 if choices else 2, 1 << FEATURE_BITS, CLASSES), np.float32)
         for batch in batches:
             for texts in text_groups(batch.column(0)):
-                add_sums(choices, tokens_of(texts, alphabet), seen, expected)
-        for low in range(0, len(seen), BLOCK_ROWS):
-            part = slice(low, low + BLOCK_ROWS)
-            if seen[part].any():
-                yield _block(low // BLOCK_ROWS, np.stack([seen[part], expected[part]]))
+                add_sums(choices, tokens_of(texts, alphabet), None if choices else sums[0], sums[-1])
+        for low in range(0, 1 << FEATURE_BITS, BLOCK_ROWS):
+            part = sums[:, low : low + BLOCK_ROWS]
+            if part.any():
+                yield _block(low // BLOCK_ROWS, part)
 
     return run
 
 
 def _block(number: int, sums: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([sums.tobytes()])], names=["block", "sums"])
+    """Numbers are stored as all their first bytes, then all second ones and so on, which compress far better."""
+    planes = np.ascontiguousarray(sums, np.float32).view(np.uint8).reshape(-1, 4).T
+    return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([planes.tobytes()])], names=["block", "sums"])
+
+
+def _sums_of(block) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(block, np.uint8).reshape(4, -1).T).view(np.float32).reshape(-1)
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +212,7 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for number, sums in zip(batch.column(0).to_pylist(), batch.column(1)):
-            part = np.frombuffer(sums.as_buffer(), np.float32)
+            part = _sums_of(sums.as_buffer())
             total[number] = total[number] + part if number in total else part.astype(np.float64)
     for number, sums in total.items():
         yield _block(number, sums.astype(np.float32))
@@ -226,17 +233,19 @@ def log_shares(leaf_tokens: np.ndarray) -> np.ndarray:
 
 def _train_weights(texts: DataFrame, shares: np.ndarray, tokens: int, steps: int) -> np.ndarray:
     """Fit the feature weights; each step sums over every token in Spark and reaches the driver as one table."""
-    weights = np.zeros((1 << FEATURE_BITS, CLASSES), np.float32)
+    weights, seen = (np.zeros((1 << FEATURE_BITS, CLASSES), np.float32) for _ in range(2))
     context = texts.sparkSession.sparkContext
     texts = texts.coalesce(max(context.defaultParallelism, tokens // TASK_TOKENS))
     for step in range(steps):
         shared = context.broadcast((shares, weights)) if step else None
         blocks = texts.mapInArrow(_feature_sums(shared), "block int, sums binary")
         blocks = blocks.repartition("block").mapInArrow(_add_blocks, "block int, sums binary").toPandas()
-        seen, expected = np.zeros_like(weights), np.zeros_like(weights)
+        expected = np.zeros_like(weights)
         for number, sums in zip(blocks["block"], blocks["sums"]):
             part = slice(number * BLOCK_ROWS, (number + 1) * BLOCK_ROWS)
-            seen[part], expected[part] = np.frombuffer(sums, np.float32).reshape(2, BLOCK_ROWS, CLASSES)
+            *first, expected[part] = _sums_of(sums).reshape(-1, BLOCK_ROWS, CLASSES)
+            if first:
+                seen[part] = first[0]
         if step == 0:
             expected = expected @ np.exp(shares)
         else:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -146,6 +147,18 @@ def test_runs_of_equal_features_are_summed_whole():
     assert table == pytest.approx(plain, rel=1e-4)
 
 
+def test_later_steps_gather_expected_sums_alone():
+    texts = pa.RecordBatch.from_arrays([pa.array(["the cat sat", None])], names=["text"])
+    shares, weights = np.zeros((64, 64), np.float32), np.zeros((1 << language_model.FEATURE_BITS, 64), np.float32)
+    first, later = (
+        {r["block"]: language_model._sums_of(r["sums"]) for b in language_model._feature_sums(shared)(iter([texts])) for r in b.to_pylist()}
+        for shared in (None, SimpleNamespace(value=(shares, weights)))
+    )
+    assert first.keys() == later.keys() and all(len(first[b]) == 2 * len(later[b]) for b in later)
+    # Five tokens, three of them words with a second choice, have four features at each choice.
+    assert sum(s.sum() for s in later.values()) == pytest.approx(4 * (5 + 3), rel=1e-5)
+
+
 def test_scores_of_odd_texts(spark, odd_texts):
     docs = spark.createDataFrame(list(enumerate(odd_texts)), "doc_id long, text string").selectExpr("*", "1 n_tokens", "2 keys")
     model, words = language_model.train(docs)
