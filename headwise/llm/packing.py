@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -28,20 +29,52 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headwise.llm.scratch import stored
+from headwise.llm.words import span_hashes
 
-#: How byte-level BPE cuts text: contractions, words, numbers, other marks, white space.
-PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters whose class is the same in all recent versions of Unicode. Texts with others are left to the tokenizer.
 SETTLED = r"[\x00-ԯ -⁯]*+"
-CACHE_BYTES = 64 << 20
+#: Pieces that a Python worker remembers; each takes about 150 bytes.
+CACHE_PIECES = 1_500_000
 #: The solver stops once a round reduces the squared error by less than this share.
 SETTLED_GAIN = 0.01
-_ROWS = 256
+_ROWS = 512
 _BUCKETS = 4096
+LAST_SETTLED = 0x206F
+LETTER, NUMBER, SPACE = 1, 2, 3
+
+
+def piece_starts(code: np.ndarray, kind: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where byte-level BPE starts a new piece in texts that lie one after another.
+
+    ``code`` and ``kind`` describe their characters, and texts lie between ``bounds``. The pieces are
+    the matches of ``'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+``.
+    """
+    n = len(code)
+    opens = np.zeros(n + 4, bool)
+    opens[bounds] = opens[n:] = True
+    start = opens.copy()
+    start[1:n] |= kind[1:] != kind[:-1]
+    # The last white space before other text stands apart, and a plain space joins what follows.
+    after = 1 + np.flatnonzero((kind[:-1] == SPACE) & (kind[1:] != SPACE) & ~opens[1:n])
+    start[after - 1] = True
+    start[after] = code[after - 1] != ord(" ")
+    # A contraction ends after its letters.
+    mark = np.flatnonzero((code == ord("'")) & start[:n])
+    mark = mark[~opens[mark + 1]]
+    one = np.isin(code[mark + 1], [ord(c) for c in "stmd"])
+    start[mark[one] + 1], start[mark[one] + 2] = False, True
+    mark = mark[~one & ~opens[mark + 2]]
+    pair = code[mark + 1].astype(np.int64) << 32 | code[mark + 2]
+    mark = mark[np.isin(pair, [ord(a) << 32 | ord(b) for a, b in ("re", "ve", "ll")])]
+    start[mark + 1], start[mark + 3] = False, True
+    return np.flatnonzero(start[:n])
 
 
 class Tokens:
-    """Token ids of texts in one task. Pieces of text repeat, so each is tokenized once."""
+    """Token ids of texts. Pieces of text repeat, so each is tokenized once.
+
+    Pieces are cut and told apart by 64-bit hashes in numpy; only new ones become strings.
+    """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -49,49 +82,71 @@ class Tokens:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.cut, self.settled = regex.compile(PIECES).findall, regex.compile(SETTLED).fullmatch
+        self.settled = regex.compile(SETTLED).fullmatch
+        letters = [chr(c) for c in range(LAST_SETTLED + 1)]
+        self.kind = np.zeros(len(letters), np.uint8)
+        for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
+            self.kind[[regex.match(pattern, c) is not None for c in letters]] = kind
+        self.value = np.random.default_rng(len(letters)).integers(1, 2**63, len(letters), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[str, int] = {}
+        self.number: dict[int, int] = {}
         self.ids, self.first, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.held = 0
-
-    def learn(self, pieces: set[str]) -> None:
-        new = [p for p in pieces if p not in self.number]
-        if not new:
-            return
-        found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-        size = np.bincount(np.array(found.word_ids, np.int64), minlength=len(new))
+
+    def learn(self, hashes: list[int], pieces: list[str]) -> None:
+        found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        size = np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))
         self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(size) - size])
         self.size = np.concatenate([self.size, size])
         self.ids = np.concatenate([self.ids, np.array(found.ids, np.uint32)])
-        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-        self.held += sum(map(len, new)) + 100 * len(new)
+        self.number.update(zip(hashes, range(len(self.number), len(self.number) + len(pieces))))
+
+    def numbers(self, text: str, code: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """The number under which each piece's ids are kept; new pieces are tokenized first."""
+        end = np.append(start[1:], len(code))
+        pieces = pa.array(span_hashes(code, self.value, start, end)).dictionary_encode()
+        index, hashes = pieces.indices.to_numpy(), pieces.dictionary.to_numpy().tolist()
+        number = np.fromiter(map(self.number.get, hashes, repeat(-1)), np.int64, len(hashes))
+        new = np.flatnonzero(number < 0)
+        if len(new):
+            example = np.empty(len(hashes), np.int64)
+            example[index] = np.arange(len(index))
+            number[new] = len(self.number) + np.arange(len(new))
+            self.learn([hashes[i] for i in new], [text[a:b] for a, b in zip(start[example[new]].tolist(), end[example[new]].tolist())])
+        return number[index]
 
     def of(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if self.held > CACHE_BYTES:
+        if len(self.number) > CACHE_PIECES:
             self.forget()
-        odd = [i for i, t in enumerate(texts) if not self.settled(t) or any(s in t for s in self.special)]
-        cut = [self.cut(t) for t in texts]
+        odd = [i for i, t in enumerate(texts) if not (t.isascii() or self.settled(t)) or any(s in t for s in self.special)]
+        plain = list(texts)
         for i in odd:
-            cut[i] = []
-        self.learn(set().union(*cut))
-        count = np.fromiter(map(len, cut), np.int64, len(cut))
-        piece = np.fromiter(map(self.number.__getitem__, chain.from_iterable(cut)), np.int64, count.sum())
+            plain[i] = ""
+        text = "".join(plain)
+        bounds = np.cumsum([0, *map(len, plain)])
+        code = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        start = piece_starts(code, self.kind[code], bounds)
+        piece = self.numbers(text, code, start)
         size = self.size[piece]
         ends = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(self.first[piece] - ends[:-1], size) + np.arange(ends[-1])]
-        out = np.split(ids, ends[np.cumsum(count)[:-1]])
+        out = np.split(ids, ends[np.searchsorted(start, bounds[1:-1])])
         for i in odd:
             out[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, np.uint32)
         return out
 
 
+@lru_cache(maxsize=1)
+def shared_tokens(vocabulary: str) -> Tokens:
+    """The tokenizer of a Python worker, which keeps its pieces from one task to the next."""
+    return Tokens(vocabulary)
+
+
 def _cut(vocabulary, window: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = Tokens(vocabulary.value)
+        tokens = shared_tokens(vocabulary.value)
         close = np.array([end], np.uint32)
         for batch in batches:
             for low in range(0, batch.num_rows, _ROWS):

@@ -111,6 +111,28 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def span_hashes(data: np.ndarray, value: np.ndarray, start: np.ndarray, end: np.ndarray, stem: int | None = None) -> np.ndarray:
+    """Hash spans of ``data``, given in order and without overlaps; ``value`` hashes one element.
+
+    With ``stem``, only that many elements from the start of each span are hashed.
+    """
+    hashes = np.empty(len(start), np.uint64)
+    span = 0
+    while span < len(start):  # pieces of whole spans keep the tables small
+        low = start[span]
+        stop = max(span + 1, int(np.searchsorted(end, low + PIECE_BYTES, "right")))
+        high = end[stop - 1]
+        up, down = _power_tables(high - low + 1)
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum(value[data[low:high]] * up[: high - low], out=sums[1:])
+        s, e = start[span:stop] - low, end[span:stop] - low
+        if stem:
+            e = np.minimum(e, s + stem)
+        hashes[span:stop] = mix((sums[e] - sums[s]) * down[s])
+        span = stop
+    return hashes
+
+
 def words_of(texts: Texts, alphabet: Alphabet, stem: int | None = None) -> Words:
     """Hash every word of a group. Equal words have equal hashes wherever they stand.
 
@@ -130,19 +152,6 @@ def words_of(texts: Texts, alphabet: Alphabet, stem: int | None = None) -> Words
     after = np.empty(len(data), bool)
     after[-1], after[:-1] = True, gap[1:]
     end = np.flatnonzero(inside & (after | border[1:])) + 1
-    hashes = np.empty(len(start), np.uint64)
-    word = 0
-    while word < len(start):  # pieces of whole words keep the tables small
-        low = start[word]
-        stop = max(word + 1, int(np.searchsorted(end, low + PIECE_BYTES, "right")))
-        high = end[stop - 1]
-        up, down = _power_tables(high - low + 1)
-        sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(alphabet.value[data[low:high]] * up[: high - low], out=sums[1:])
-        s, e = start[word:stop] - low, end[word:stop] - low
-        if stem:
-            e = np.minimum(e, s + stem)
-        hashes[word:stop] = mix((sums[e] - sums[s]) * down[s])
-        word = stop
+    hashes = span_hashes(data, alphabet.value, start, end, stem)
     row = np.searchsorted(offsets, start, "right") - 1
     return Words(hashes, row, start, end)

@@ -8,9 +8,10 @@ import zlib
 
 import numpy as np
 import pytest
+import regex
 import tokenizers
 
-from headwise.llm import packing
+from headwise.llm import bpe, packing
 from headwise.llm.queries import packed_documents
 from headwise.sources.tables import load_table
 
@@ -60,6 +61,26 @@ def test_odd_texts(spark, path, odd_texts):
         check(found, dict(enumerate(token_ids(path, texts))), window)
 
 
+def test_pieces_equal_the_pattern(path):
+    # Made-up strings of the characters on which the pattern's rules turn.
+    rng, characters = random.Random(5), [*"''", *"  streveldmll\n\t\r!1_S", "'ll", "'re", "a", "é", "я", "²", "٣", "\x1c", "\x85", "\xa0", "\u0300", "\xad"]
+    texts = ["".join(rng.choices(characters, k=rng.randint(0, 30))) for _ in range(5000)]
+    with open(path, encoding="utf-8") as file:
+        tokens = packing.Tokens(file.read())
+    code = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    found = packing.piece_starts(code, tokens.kind[code], np.cumsum([0, *map(len, texts)]))
+    pieces = [p for t in texts for p in regex.findall(bpe.PIECES, t)]
+    assert found.tolist() == np.cumsum([0, *map(len, pieces)])[:-1].tolist()
+    assert [i.tolist() + [0] for i in tokens.of(texts)] == token_ids(path, texts)
+
+
+def test_tasks_of_a_worker_share_their_pieces(path):
+    with open(path, encoding="utf-8") as file:
+        vocabulary = file.read()
+    packing.shared_tokens(vocabulary).of(["one two"])
+    assert len(packing.shared_tokens("".join([vocabulary, ""])).number) >= 2
+
+
 def test_documents_table(spark, path, folder):
     docs = dict(map(tuple, load_table(spark, folder, "documents").select("doc_id", "text").collect()))
     wanted = dict(zip(docs, token_ids(path, list(docs.values()))))
