@@ -35,7 +35,9 @@ ACTIVE = 4
 #: Imaginary occurrences of each feature that agree with the model, which hold back rare ones.
 PRIOR = 30.0
 BLOCK_ROWS = 1024
-SLAB = 4096
+SLAB = 8192
+#: Longer runs of equal places are summed by themselves.
+LONG_RUN = 16
 #: Every task of a step writes a whole table of sums, so tasks are merged until each has this many tokens.
 TASK_TOKENS = 20_000_000
 SLOT_BITS = 19
@@ -111,22 +113,51 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found[part].view(np.int64)), pa.array(n[part].astype(np.int64))], names=["key", "n"])
 
 
-def _slabs(tokens: Tokens) -> Iterator[tuple[np.ndarray, ...]]:
-    """Every choice behind the tokens, in slabs: ``(token, node, outcome, feature rows)``."""
-    klass = (tokens.key & np.uint64(63)).astype(np.int64)
-    group = (tokens.key >> np.uint64(6) & np.uint64(63)).astype(np.int64)
+class Slab(NamedTuple):
+    """Choices that stand in equal contexts side by side, and what each distinct context needs once.
+
+    Choice ``i`` belongs to token ``token[i]``, has ``outcome[i]`` and stands in context ``context[i]``.
+    A context has a ``node``, its ``rows`` of the feature table, and occurs ``times`` times.
+    """
+
+    token: np.ndarray
+    outcome: np.ndarray
+    context: np.ndarray
+    node: np.ndarray
+    times: np.ndarray
+    rows: list[np.ndarray]
+
+
+def _slabs(tokens: Tokens) -> Iterator[Slab]:
+    """Every choice behind the tokens, in slabs of at most ``SLAB`` contexts.
+
+    Chances depend on the context alone, so they are worked out once for all choices that share it.
+    """
+    low6, high26 = np.uint64(63), np.uint64(38)
+    klass = (tokens.key & low6).astype(np.int64)
+    group = (tokens.key >> np.uint64(6) & low6).astype(np.int64)
     words = np.flatnonzero(klass != END_CLASS)
-    pair = mix(tokens.before) + tokens.skipped
-    kinds = (tokens.before & np.uint64(63)) * np.uint64(CLASSES) + (tokens.skipped & np.uint64(63))
-    for chosen, nodes, outcomes in ((np.arange(len(klass)), np.zeros_like(klass), klass), (words, 1 + klass, group)):
-        for low in range(0, len(chosen), SLAB):
-            at = chosen[low : low + SLAB]
-            node = nodes[at]
+    for chosen, nodes, outcomes in ((np.arange(len(klass)), np.zeros_like(klass), klass), (words, 1 + klass[words], group[words])):
+        before, skipped = tokens.before[chosen], tokens.skipped[chosen]
+        # Sorted by parts of what tells contexts apart; where two agree in all parts, one context may come up twice.
+        parts = nodes.astype(np.uint64) << np.uint64(58) | (before & low6) << np.uint64(52)
+        order = np.argsort(parts | before >> high26 << np.uint64(26) | skipped >> high26)
+        chosen, nodes, outcomes, before, skipped = (each[order] for each in (chosen, nodes, outcomes, before, skipped))
+        new = np.ones(len(order), bool)
+        new[1:] = (nodes[1:] != nodes[:-1]) | (before[1:] != before[:-1]) | (skipped[1:] != skipped[:-1])
+        first = np.flatnonzero(new)
+        ends = np.r_[first, len(order)]
+        for low in range(0, len(first), SLAB):
+            at = first[low : low + SLAB]
+            times = np.diff(ends[low : low + SLAB + 1])
+            part = slice(at[0], at[0] + times.sum())
+            a, b, node = before[at], skipped[at], nodes[at]
+            kinds = (a & low6) * np.uint64(CLASSES) + (b & low6)
             rows = [
-                (mix(context[at] ^ SALTS[kind][node]) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
-                for kind, context in enumerate((tokens.before, tokens.skipped, pair, kinds))
+                (mix(context ^ SALTS[kind][node]) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
+                for kind, context in enumerate((a, b, mix(a) + b, kinds))
             ]
-            yield at, node, outcomes[at], rows
+            yield Slab(chosen[part], outcomes[part], np.repeat(np.arange(len(at)), times), node, times.astype(np.float32), rows)
 
 
 def _logits(choices: Choices, node: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
@@ -139,25 +170,27 @@ def _logits(choices: Choices, node: np.ndarray, rows: list[np.ndarray]) -> np.nd
 def token_logs(choices: Choices, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
     """Log10 probabilities given the words before: of each token's class, and of its group in the class."""
     logs = np.zeros((2, len(tokens.key)))
-    for at, node, outcome, rows in _slabs(tokens):
-        logits = _logits(choices, node, rows)
-        chosen = logits[np.arange(len(at)), outcome]
-        logs[min(node[0], 1), at] = chosen - np.log(np.exp(logits, out=logits) @ ONES)
+    for slab in _slabs(tokens):
+        logits = _logits(choices, slab.node, slab.rows)
+        chosen = logits[slab.context, slab.outcome]
+        logs[min(slab.node[0], 1), slab.token] = chosen - np.log(np.exp(logits, out=logits) @ ONES)[slab.context]
     return tuple(logs / np.log(10))
 
 
 def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
     """``table[places] += rows`` where places repeat: long runs are summed first, short ones added in turn."""
-    order = np.argsort(places)
+    order = np.argsort(places.astype(np.uint16), kind="stable")  # as many bits as places have; they sort fastest
     places = places[order]
     start = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
     length = np.diff(np.r_[start, len(places)])
-    for low, size in zip(start[length > 8], length[length > 8]):
+    for low, size in zip(start[length > LONG_RUN], length[length > LONG_RUN]):
         table[places[low]] += ONES_OF[:size] @ rows[order[low : low + size]]
-    start, length = start[length <= 8], length[length <= 8]
+    start, length = start[length <= LONG_RUN], length[length <= LONG_RUN]
     for turn in range(length.max(initial=0)):
         at = start[length > turn] + turn
-        table[places[at]] += np.take(rows, order[at], axis=0)
+        sums = np.take(table, places[at], axis=0)
+        sums += np.take(rows, order[at], axis=0)
+        table[places[at]] = sums
 
 
 def add_sums(choices: Choices | None, tokens: Tokens, seen: np.ndarray | None, expected: np.ndarray) -> None:
@@ -167,17 +200,17 @@ def add_sums(choices: Choices | None, tokens: Tokens, seen: np.ndarray | None, e
     counts how often each feature met each node, which is much faster and gives the same sums later.
     What was seen is the same at every step, so later ones leave it out.
     """
-    for _, node, outcome, rows in _slabs(tokens):
+    for slab in _slabs(tokens):
         if choices:
-            chance = _logits(choices, node, rows)
+            chance = _logits(choices, slab.node, slab.rows)
             np.exp(chance, out=chance)
-            chance /= (chance @ ONES)[:, None]
-        for each in rows:
+            chance *= (slab.times / (chance @ ONES))[:, None]
+        for each in slab.rows:
             if choices:
                 _add_rows(expected, each, chance)
             else:
-                np.add.at(seen.reshape(-1), each * CLASSES + outcome, np.float32(1))
-                np.add.at(expected.reshape(-1), each * CLASSES + node, np.float32(1))
+                np.add.at(seen.reshape(-1), each[slab.context] * CLASSES + slab.outcome, np.float32(1))
+                np.add.at(expected.reshape(-1), each * CLASSES + slab.node, slab.times)
 
 
 def _feature_sums(shared):

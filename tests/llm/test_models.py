@@ -147,6 +147,18 @@ def test_runs_of_equal_features_are_summed_whole():
     assert table == pytest.approx(plain, rel=1e-4)
 
 
+def test_equal_contexts_are_worked_out_once():
+    texts = next(text_groups(pa.array(["the cat sat " * 500, "the dog"])))
+    tokens = language_model.tokens_of(texts, spaced_words())
+    slabs = [*language_model._slabs(tokens)]
+    # The words before a choice: none, "the" first, then three pairs; the last ones also precede the ends.
+    assert sum(len(s.node) for s in slabs) <= 6 + 6
+    assert sum(s.times.sum() for s in slabs) == sum(len(s.token) for s in slabs) == (1502 + 2) + 1502
+    for s in slabs:
+        assert (tokens.key[s.token] & np.uint64(63) == s.outcome).all() or (s.node > 0).all()
+        assert (np.bincount(s.context) == s.times).all()
+
+
 def test_later_steps_gather_expected_sums_alone():
     texts = pa.RecordBatch.from_arrays([pa.array(["the cat sat", None])], names=["text"])
     shares, weights = np.zeros((64, 64), np.float32), np.zeros((1 << language_model.FEATURE_BITS, 64), np.float32)
